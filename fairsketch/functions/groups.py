@@ -20,12 +20,12 @@ TOTALS_SCHEMA = ", ".join([f"{name} bigint" for name in COUNTS] + [f"{name} doub
 
 def in_either_group() -> Column:
     """True for points of group A or B."""
-    return F.col("grp").isin(GROUP_A, GROUP_B)
+    return F.expr(f"grp IN ('{GROUP_A}', '{GROUP_B}')")
 
 
-def group_or(other: str | None) -> Column:
-    """The point's group, with all remaining labels folded into ``other``."""
-    return F.when(in_either_group(), F.col("grp")).otherwise(F.lit(other))
+def group_or_null() -> Column:
+    """The column ``grp`` with all labels outside the two groups set to null."""
+    return F.expr(f"if(grp IN ('{GROUP_A}', '{GROUP_B}'), grp, NULL) AS grp")
 
 
 def group_counts() -> list[Column]:

@@ -1,4 +1,8 @@
-"""The pairwise independent hashes behind the sketches, and the error of an estimate."""
+"""The pairwise independent hashes behind the sketches, and the error of an estimate.
+
+The hashes are SQL text, because a sketch needs dozens of them in one projection. Their arguments
+may be numbers or column names.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +12,22 @@ from pyspark.sql import functions as F
 DEFAULT_PRIME = 8191
 LARGEST_PRIME = 2**31 - 1
 
+Operand = int | str
 
-def linear_hash(item: Column, a: Column | int, b: Column | int, prime: Column | int) -> Column:
-    """``(a * item + b) mod prime``, exact and non-negative for every 64-bit item.
 
-    The item is reduced first, so the product stays below 2**62 for primes up to ``LARGEST_PRIME``.
-    """
-    return (F.pmod(item, prime) * a + b) % prime
+def residue_sql(item: str, prime: Operand) -> str:
+    """``item mod prime``, never negative. Hashing it in place of the item keeps products below 2**62."""
+    return f"pmod(bigint({item}), {prime})"
 
 
-def bucket_hash(item: Column, a: Column | int, b: Column | int, prime: Column | int, width: Column | int) -> Column:
-    """The item's bucket, from 0 to ``width - 1``."""
-    return (linear_hash(item, a, b, prime) % width).cast("int")
+def bucket_sql(residue: str, a: Operand, b: Operand, prime: Operand, width: Operand) -> str:
+    """``((a * item + b) mod prime) mod width``."""
+    return f"int(({residue} * {a} + {b}) % {prime} % {width})"
 
 
-def sign_hash(item: Column, a: Column | int, b: Column | int, prime: Column | int) -> Column:
-    """+1 if the item's hash is even, otherwise -1."""
-    return (1 - 2 * linear_hash(item, a, b, prime).bitwiseAND(1)).cast("int")
+def sign_sql(residue: str, a: Operand, b: Operand, prime: Operand) -> str:
+    """+1 if ``(a * item + b) mod prime`` is even, otherwise -1."""
+    return f"(1 - 2 * {bucket_sql(residue, a, b, prime, 2)})"
 
 
 def relative_error(estimate: str, truth: str) -> Column:

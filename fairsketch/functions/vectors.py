@@ -44,8 +44,9 @@ def euclidean_distance(left: str, right: str) -> Column:
 
 
 def interpolate(start: str, end: str, fraction: str) -> Column:
-    """The point that lies ``fraction`` of the way from ``start`` to ``end``."""
-    return F.expr(f"zip_with({start}, {end}, (u, v) -> u + ({fraction}) * (v - u))")
+    """The point that lies ``fraction`` of the way from ``start`` to ``end``. Null if any of the three is."""
+    between = f"zip_with({start}, {end}, (u, v) -> u + ({fraction}) * (v - u))"
+    return F.expr(f"if(({fraction}) IS NULL, NULL, {between})")
 
 
 def mean_vector(name: str, dim: int) -> Column:

@@ -16,6 +16,8 @@ TRAINING_TIME = "Time to compute {model} centers = {ms} ms"
 SCORING_TIME = "Time to compute objective with {model} centers = {ms} ms"
 
 # The sketch report. HITTER is rendered by Spark, hence its other style.
+PORT = "Port = {}"
+SOURCE = "Source = {}"
 SKETCH_ARGUMENTS = "{source} T = {threshold} D = {depth} W = {width} K = {k}"
 SKETCH_SUMMARY = (
     "Number of processed items = {n_processed}",

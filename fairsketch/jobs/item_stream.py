@@ -6,16 +6,15 @@ run on the same folder again. It also ends when the source does, or after ``time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.jobs import formats
 from fairsketch.operators.accuracy import hitter_errors, mean_errors
 from fairsketch.operators.frequency import summarize_counts
 from fairsketch.operators.sketch_spec import SketchSpec
-from fairsketch.runtime import local_frame, require_at_least
+from fairsketch.runtime import cached, local_frame, require_at_least
 from fairsketch.sources.reports import report_lines, write_listing, write_report
-from fairsketch.sources.tables import write_table
 from fairsketch.streaming.job import Source
 from fairsketch.streaming.threshold import LineCensus
 
@@ -23,6 +22,18 @@ from fairsketch.streaming.threshold import LineCensus
 MAX_LISTED_K = 10
 
 
+def sketch_figures(counts: DataFrame, hitters: DataFrame) -> DataFrame:
+    """One row with the figures of the sketch report, from a histogram and its ``hitter_errors``."""
+    sizes = summarize_counts(counts).selectExpr("struct(n_items AS n_processed, n_distinct)").scalar()
+    errors = hitters.agg(F.count("*").alias("n_hitters"), *mean_errors())
+    return errors.withColumn("sizes", sizes).select("sizes.*", *errors.columns)
+
+
+def sketch_summary(figures: Row) -> list[str]:
+    """The row of ``sketch_figures`` as text."""
+    return [line.format(**figures.asDict()) for line in formats.SKETCH_SUMMARY]
+
+
 def run_sketch_report(
     spark: SparkSession,
     source: Source,
@@ -30,7 +41,7 @@ def run_sketch_report(
     spec: SketchSpec,
     k: int,
     output_dir: str,
-    source_label: str = "Source = stream",
+    source_label: str = formats.SOURCE.format("stream"),
     interval: str | None = None,
     timeout: float | None = None,
 ) -> DataFrame:
@@ -40,19 +51,19 @@ def run_sketch_report(
     """
     require_at_least(1, k=k)
     census = LineCensus(spark, output_dir, threshold, spec).run(source, interval, timeout)
-    hitters = write_table(hitter_errors(census.counts(), census.sketch(), k), f"{output_dir}/hitters")
-    sizes = summarize_counts(census.counts()).selectExpr("n_items AS n_processed", "n_distinct")
-    errors = hitters.agg(F.count("*").alias("n_hitters"), *mean_errors())
-    figures = sizes.first().asDict() | errors.first().asDict()
+    with cached(census.counts()) as counts:
+        hitters = hitter_errors(counts, census.sketch(), k)
+        summary = sketch_figures(counts, hitters)
+        figures = summary.first()
 
     arguments = {"source": source_label, "threshold": threshold, "depth": spec.depth, "width": spec.width, "k": k}
-    lines = [formats.SKETCH_ARGUMENTS.format(**arguments), *(line.format(**figures) for line in formats.SKETCH_SUMMARY)]
+    lines = [formats.SKETCH_ARGUMENTS.format(**arguments), *sketch_summary(figures)]
     if k <= MAX_LISTED_K:
         listing = hitters.select("item", F.format_string(formats.HITTER, "item", "freq", "cm_estimate").alias("line"))
         write_listing(report_lines(spark, [*lines, formats.HITTER_HEADING]), listing, "item", f"{output_dir}/report")
     else:
         write_report(report_lines(spark, lines), f"{output_dir}/report")
-    return hitters.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in sizes.dtypes + errors.dtypes})
+    return hitters.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in summary.dtypes})
 
 
 def run_distinct_report(

@@ -1,7 +1,8 @@
 """How far sketch estimates are from exact counts.
 
 Operators take *counts*, an exact histogram of ``item`` and ``freq``. Heavy hitters come from the
-exact counts, ties included, and errors are averaged over them without weights.
+exact counts, ties included, and errors are averaged over them without weights. A study reads the
+histogram several times, so it caches it and returns its small result already computed.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.functions.hashing import relative_error
+from fairsketch.functions.hashing import relative_error, residue_sql
 from fairsketch.operators.frequency import readable
 from fairsketch.operators.ranking import score_levels, top_k
 from fairsketch.operators.sketch_spec import BOTH, SketchSpec
-from fairsketch.operators.sketches import Sketch, build_cells, look_up
+from fairsketch.operators.sketches import Sketch, build_cells, estimate_by_join
 from fairsketch.runtime import cached, checkpointed, require_at_least
 
 
@@ -32,7 +33,8 @@ def mean_errors() -> list[Column]:
 
 def hitter_errors(counts: DataFrame, sketch: Sketch, k: int) -> DataFrame:
     """The top ``k`` items of each sketched group, with ``rank``, estimates and errors."""
-    return with_errors(sketch.estimate(top_k(counts, k, by=sketch.by)), sketch.spec.kinds)
+    with cached(counts):
+        return checkpointed(with_errors(sketch.estimate(top_k(counts, k, by=sketch.by)), sketch.spec.kinds))
 
 
 def compare_specs(counts: DataFrame, specs: Sequence[SketchSpec], ks: Sequence[int]) -> DataFrame:
@@ -41,37 +43,39 @@ def compare_specs(counts: DataFrame, specs: Sequence[SketchSpec], ks: Sequence[i
     All specs of one prime are built by the same aggregation and read by the same join.
     """
     require_at_least(1, k=min(ks))
-    hitters = top_k(counts, max(ks))
 
     def estimates(prime: int) -> DataFrame:
         numbers = [number for number, spec in enumerate(specs) if spec.prime == prime]
         alike = [specs[number] for number in numbers]
-        estimated = look_up(hitters, build_cells(counts, alike), alike, ["spec_no"])
+        estimated = estimate_by_join(hitters, build_cells(counts, alike, ["spec_no"]), alike, ["spec_no"])
         return estimated.withColumn("spec_no", F.lit(numbers)[F.col("spec_no")])
 
-    estimated = reduce(DataFrame.unionByName, map(estimates, sorted({spec.prime for spec in specs})))
-    largest = [F.max(f"{kind}_error").alias(f"max_{kind}_error") for kind in BOTH]
-    return (
-        with_errors(estimated)
-        .withColumn("k", F.explode(F.lit(sorted(set(ks)))))
-        .where(F.col("rank") <= F.col("k"))
-        .groupBy("spec_no", "k")
-        .agg(F.count("*").alias("n_hitters"), *mean_errors(), *largest)
-    )
+    with cached(counts):
+        hitters = top_k(counts, max(ks))
+        estimated = reduce(DataFrame.unionByName, map(estimates, sorted({spec.prime for spec in specs})))
+        largest = [F.max(f"{kind}_error").alias(f"max_{kind}_error") for kind in BOTH]
+        return checkpointed(
+            with_errors(estimated)
+            .withColumn("k", F.explode(F.lit(sorted(set(ks)))))
+            .where("rank <= k")
+            .groupBy("spec_no", "k")
+            .agg(F.count("*").alias("n_hitters"), *mean_errors(), *largest)
+        )
 
 
 def error_by_frequency(counts: DataFrame, spec: SketchSpec) -> DataFrame:
     """Errors over all items, by ``band``: the number of decimal digits of the true count."""
-    return (
-        with_errors(Sketch.of_counts(counts, spec).estimate(counts))
-        .groupBy(F.length(F.col("freq").cast("string")).alias("band"))
-        .agg(
-            F.count("*").alias("n_items"),
-            *mean_errors(),
-            F.count_if(F.col("cm_estimate") == F.col("freq")).alias("n_cm_exact"),
-            F.count_if(F.col("cs_estimate") < F.col("freq")).alias("n_cs_under"),
+    with cached(counts):
+        return checkpointed(
+            with_errors(Sketch.of_counts(counts, spec).estimate(counts))
+            .groupBy(F.length(F.col("freq").cast("string")).alias("band"))
+            .agg(
+                F.count("*").alias("n_items"),
+                *mean_errors(),
+                F.expr("count_if(cm_estimate = freq) AS n_cm_exact"),
+                F.expr("count_if(cs_estimate < freq) AS n_cs_under"),
+            )
         )
-    )
 
 
 def error_by_threshold(items: DataFrame, spec: SketchSpec, percents: Sequence[int], k: int) -> DataFrame:
@@ -92,15 +96,14 @@ def error_by_threshold(items: DataFrame, spec: SketchSpec, percents: Sequence[in
     last_batches = batches.selectExpr(
         *(f"max(batch_id) FILTER (WHERE 100 * coalesce(before, 0) < {pct} * total)" for pct in percents)
     ).first()
-    prefixes = [
-        F.struct(F.lit(pct).alias("pct"), F.count_if(F.col("batch_id") <= last).alias("freq"))
-        for pct, last in zip(percents, last_batches)
-    ]
-    by_item = readable(items).groupBy("item").agg(F.array(*prefixes).alias("prefixes"))
-    counts = by_item.select("item", F.inline("prefixes")).where(F.col("freq") > 0)
-    sizes = counts.groupBy("pct").agg(F.sum("freq").alias("n_processed"), F.count("*").alias("n_distinct"))
-    hitters = hitter_errors(counts, Sketch.of_counts(counts, spec, ["pct"]), k)
-    return sizes.join(hitters.groupBy("pct").agg(F.count("*").alias("n_hitters"), *mean_errors()), "pct")
+    prefixes = [F.count_if(F.col("batch_id") <= last).alias(f"at_{pct}") for pct, last in zip(percents, last_batches)]
+    with cached(readable(items).groupBy("item").agg(*prefixes)) as by_item:
+        per_percent = ", ".join(f"struct({pct} AS pct, at_{pct} AS freq)" for pct in percents)
+        counts = by_item.selectExpr("item", f"inline(array({per_percent}))").where("freq > 0")
+        sizes = counts.groupBy("pct").agg(F.sum("freq").alias("n_processed"), F.count("*").alias("n_distinct"))
+        hitters = with_errors(Sketch.of_counts(counts, spec, ["pct"]).estimate(top_k(counts, k, by=["pct"])))
+        errors = hitters.groupBy("pct").agg(F.count("*").alias("n_hitters"), *mean_errors())
+        return checkpointed(sizes.join(errors, "pct"))
 
 
 def top_k_recall(counts: DataFrame, spec: SketchSpec, ks: Sequence[int]) -> DataFrame:
@@ -108,7 +111,7 @@ def top_k_recall(counts: DataFrame, spec: SketchSpec, ks: Sequence[int]) -> Data
     require_at_least(1, k=min(ks))
     ks = sorted(set(ks))
     scores = ["freq", *(f"{kind}_estimate" for kind in spec.kinds)]
-    with cached(Sketch.of_counts(counts, spec).estimate(counts).select(*scores)) as scored:
+    with cached(counts), cached(Sketch.of_counts(counts, spec).estimate(counts).select(*scores)) as scored:
         levels = score_levels(scored.unpivot([], scores, "measure", "score"), "score", ["measure"])
         lowest = F.array(*(F.min(F.when(F.col("rank") <= k, F.col("score"))) for k in ks))
         cuts = {measure: dict(zip(ks, values)) for measure, values in levels.groupBy("measure").agg(lowest).collect()}
@@ -133,10 +136,11 @@ def top_k_recall(counts: DataFrame, spec: SketchSpec, ks: Sequence[int]) -> Data
 
 def collision_floor(counts: DataFrame, k: int, prime: int) -> DataFrame:
     """For each hitter, the other items with its residue modulo ``prime``, which no sketch size separates."""
-    residue = F.pmod("item", F.lit(prime)).cast("int").alias("residue")
-    classes = counts.groupBy(residue).agg(F.count("*").alias("class_size"), F.sum("freq").alias("class_freq"))
-    hitters = top_k(counts, k).select("item", "freq", residue)
-    return hitters.join(classes, "residue").selectExpr(
+    residue = F.expr(f"int({residue_sql('item', prime)}) AS residue")
+    with cached(counts):
+        classes = counts.groupBy(residue).agg(F.count("*").alias("class_size"), F.sum("freq").alias("class_freq"))
+        hitters = checkpointed(top_k(counts, k).select("item", "freq", residue).join(classes, "residue"))
+    return hitters.selectExpr(
         "item",
         "freq",
         "residue",

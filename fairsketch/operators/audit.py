@@ -16,7 +16,7 @@ from fairsketch.functions.vectors import planar
 from fairsketch.operators.centers import Centers, centers_frame
 from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.operators.ranking import top_k
-from fairsketch.runtime import local_frame, require_at_least
+from fairsketch.runtime import cached, checkpointed, local_frame, require_at_least
 
 
 def score_models(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
@@ -119,4 +119,5 @@ def busiest_places(points: DataFrame, centers: Centers, k: int, min_freq: int =
     """
     places = points.groupBy(*planar("features")).agg(*group_counts()).withColumnRenamed("n", "freq")
     repeated = places.where(F.col("freq") >= min_freq).withColumn("features", F.array("x", "y"))
-    return top_k(assign(repeated, centers).select("cluster_idx", "x", "y", "freq", "n_a", "n_b"), k, by=["cluster_idx"])
+    with cached(assign(repeated, centers).select("cluster_idx", "x", "y", "freq", "n_a", "n_b")) as assigned:
+        return checkpointed(top_k(assigned, k, by=["cluster_idx"]))

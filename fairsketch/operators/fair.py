@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.functions.groups import GROUP_A, GROUP_B, group_or, in_either_group
+from fairsketch.functions.groups import GROUP_A, GROUP_B, group_or_null, in_either_group
 from fairsketch.functions.vectors import euclidean_distance, interpolate, weighted_mean_vector
 from fairsketch.operators.moments import moment_columns
 
@@ -54,7 +54,7 @@ def cluster_parameters(assigned: DataFrame, dim: int, by: Sequence[str] = ()) ->
     ``fixed_*``, the mean squared distance to the group's own mean, then ``alpha``, ``beta`` and
     ``ell``. Ratios are 0 where the divisor is 0, and ``ell`` is null unless both groups are there.
     """
-    moments = assigned.groupBy(*by, "cluster_idx", group_or(None).alias("grp")).agg(
+    moments = assigned.groupBy(*by, "cluster_idx", group_or_null()).agg(
         *moment_columns(dim), F.expr("sum(sq_dist) AS cost_sum")
     )
     sides = ["sum(n) AS n", "sum(cost_sum) AS cost_sum"]
@@ -80,7 +80,7 @@ def cluster_parameters(assigned: DataFrame, dim: int, by: Sequence[str] = ()) ->
 def solve_each(parameters: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> DataFrame:
     """Add the ``gamma`` that balances each cluster on its own, or null where a group is too small."""
     added_a, added_b = _added_costs("g")
-    solvable = F.least("n_a", "n_b") >= max(min_group_size, 1)
+    solvable = F.expr(f"least(n_a, n_b) >= {max(min_group_size, 1)}")
     gamma = _balancing_weight(f"fixed_a + {added_a}", f"fixed_b + {added_b}")
     return parameters.withColumn("gamma", F.when(solvable, gamma))
 
@@ -111,8 +111,9 @@ def solve_shared(parameters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _fair_center() -> Column:
-    return interpolate("mean_a", "mean_b", _fraction("gamma"))
+def _with_center(solved: DataFrame) -> DataFrame:
+    """Place each centre by its ``gamma``, or at the plain mean if that or a group is missing."""
+    return solved.withColumn("center", F.coalesce(interpolate("mean_a", "mean_b", _fraction("gamma")), "mean"))
 
 
 def fair_step(
@@ -122,11 +123,9 @@ def fair_step(
 
     This looks at one cluster at a time and need not lower the overall fair objective.
     """
-    solved = solve_each(cluster_parameters(assigned, dim, by), min_group_size)
-    return solved.withColumn("center", F.when(F.expr("gamma IS NULL"), F.col("mean")).otherwise(_fair_center()))
+    return _with_center(solve_each(cluster_parameters(assigned, dim, by), min_group_size))
 
 
 def shared_weight_step(assigned: DataFrame, dim: int, by: Sequence[str] = ()) -> DataFrame:
     """The new ``center`` of every cluster with A or B points, balancing the groups' overall costs."""
-    solved = solve_shared(cluster_parameters(assigned.where(in_either_group()), dim, by), by)
-    return solved.withColumn("center", F.when(F.expr("ell IS NULL"), F.col("mean")).otherwise(_fair_center()))
+    return _with_center(solve_shared(cluster_parameters(assigned.where(in_either_group()), dim, by), by))

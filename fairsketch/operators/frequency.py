@@ -21,7 +21,7 @@ DISTINCT_SUMMARY_BITS = 14
 
 def readable(items: DataFrame) -> DataFrame:
     """The rows that hold an item."""
-    return items.where(F.col("item").isNotNull())
+    return items.where("item IS NOT NULL")
 
 
 def histogram(items: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
@@ -29,8 +29,13 @@ def histogram(items: DataFrame, by: Sequence[str] = (), extra: Sequence[Column]
     return readable(items).groupBy(*by, "item").agg(F.count("*").alias("freq"), *extra)
 
 
+def by_frequency(counts: DataFrame) -> DataFrame:
+    """Order by descending count. Breaking ties by item lets the long run of rare items be split over many tasks."""
+    return counts.orderBy(F.desc("freq"), "item")
+
+
 def distinct_items(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each item once. On a stream, an item comes out when it first arrives."""
+    """Each item once."""
     return readable(items).select(*by, "item").dropDuplicates()
 
 

@@ -27,7 +27,11 @@ cloudpickle.register_pickle_by_value(center_search)
 
 def assign(points: DataFrame, centers: Centers, cluster: str = "cluster_idx", cost: str = "sq_dist") -> DataFrame:
     """Add each point's nearest centre and its squared distance to it, under the given names."""
-    return assign_each(points, [centers]).drop("model").withColumnsRenamed({"cluster_idx": cluster, "sq_dist": cost})
+    centers = as_centers(centers)
+    if centers.size > MAX_GENERATED_TERMS:
+        return _unpacked(points.withColumn("_found", _searched(centers)), cluster, cost)
+    with_centers = points.selectExpr("*", _coordinate_rows([centers], len(centers), "_model"))
+    return _by_generated_code(with_centers, *centers.shape, cluster, cost).drop("_model")
 
 
 def assign_each(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
@@ -40,9 +44,9 @@ def assign_each(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
         raise ValueError("all sets of centres must have the same dimension")
     k, dim = max(len(centers) for centers in models), models[0].shape[1]
     if k * dim <= MAX_GENERATED_TERMS:
-        return _by_generated_code(points.selectExpr("*", _coordinate_rows(models, k)), k, dim)
-    found = points.select("*", F.posexplode(F.array(*map(_searched, models))).alias("model", "_found"))
-    return found.selectExpr("* EXCEPT (_found)", "coalesce(_found.cluster_idx, 0) AS cluster_idx", "_found.sq_dist")
+        return _by_generated_code(points.selectExpr("*", _coordinate_rows(models, k, "model")), k, dim)
+    found = points.withColumn("_all", F.array(*map(_searched, models)))
+    return _unpacked(found.selectExpr("* EXCEPT (_all)", "posexplode(_all) AS (model, _found)"))
 
 
 def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:
@@ -50,10 +54,12 @@ def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:
     if k * dim <= MAX_GENERATED_TERMS:
         spelled_out = [f"coalesce(centers[{i}][{j}], 0D) AS _c{i}_{j}" for i in range(k) for j in range(dim)]
         return _by_generated_code(points.selectExpr("* EXCEPT (centers)", *spelled_out), k, dim)
-    return _closest(points, f"transform(centers, c -> {squared_distance_sql('features', 'c')})", ["centers"])
+    candidate = f"struct({squared_distance_sql('features', 'c')} AS sq_dist, i AS cluster_idx)"
+    closest = f"array_min(transform(centers, (c, i) -> {candidate})) AS _found"
+    return _unpacked(points.selectExpr("* EXCEPT (centers)", closest))
 
 
-def _coordinate_rows(models: Sequence[Centers], k: int) -> str:
+def _coordinate_rows(models: Sequence[Centers], k: int, number_as: str) -> str:
     """A generator of one row per model, with coordinate ``j`` of centre ``i`` in the column ``_ci_j``.
 
     As rows, the coordinates are data and not constants in the generated code, so every iteration
@@ -64,26 +70,37 @@ def _coordinate_rows(models: Sequence[Centers], k: int) -> str:
     for model, centers in enumerate(models):
         filled = np.resize(centers, (k, centers.shape[1]))
         fields = ", ".join(f"{float(value)!r}D AS _c{i}_{j}" for (i, j), value in np.ndenumerate(filled))
-        structs.append(f"struct({model} AS model, {fields})")
+        structs.append(f"struct({model} AS {number_as}, {fields})")
     return f"inline(array({', '.join(structs)}))"
 
 
-def _by_generated_code(points: DataFrame, k: int, dim: int) -> DataFrame:
-    # Points hold no nulls. Saying so with coalesce spares the generated code a check per term.
-    unpacked = points.selectExpr("*", *(f"coalesce(features[{j}], 0D) AS _x{j}" for j in range(dim)))
-    distances = (" + ".join(f"(_x{j} - _c{i}_{j}) * (_x{j} - _c{i}_{j})" for j in range(dim)) for i in range(k))
-    helpers = [f"_x{j}" for j in range(dim)] + [f"_c{i}_{j}" for i in range(k) for j in range(dim)]
-    return _closest(unpacked, f"array({', '.join(distances)})", helpers)
+def _by_generated_code(
+    points: DataFrame, k: int, dim: int, cluster: str = "cluster_idx", cost: str = "sq_dist"
+) -> DataFrame:
+    """Differences, distances and their minimum, as projections that compile to local variables."""
+    terms = [(i, j) for i in range(k) for j in range(dim)]
 
+    def without(prefix: str) -> str:
+        return f"* EXCEPT ({', '.join(f'{prefix}{i}_{j}' for i, j in terms)})"
 
-def _closest(points: DataFrame, distances: str, helpers: Sequence[str]) -> DataFrame:
-    return points.selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"{distances} AS _distances").selectExpr(
-        "* EXCEPT (_distances)",
-        "coalesce(int(array_position(_distances, array_min(_distances))) - 1, 0) AS cluster_idx",
-        "array_min(_distances) AS sq_dist",
+    # Points hold no nulls. Saying so with coalesce spares the generated code a check per term.
+    differences = [f"coalesce(features[{j}], 0D) - _c{i}_{j} AS _e{i}_{j}" for i, j in terms]
+    distances = [" + ".join(f"_e{i}_{j} * _e{i}_{j}" for j in range(dim)) + f" AS _d{i}" for i in range(k)]
+    names = ", ".join(f"_d{i}" for i in range(k))
+    first_closest = " ".join(f"WHEN _d{i} = _least THEN {i}" for i in range(k))
+    return (
+        points.selectExpr(without("_c"), *differences)
+        .selectExpr(without("_e"), *distances)
+        .selectExpr("*", f"least({names}, double('Infinity')) AS _least")
+        .selectExpr(f"* EXCEPT ({names}, _least)", f"CASE {first_closest} ELSE 0 END AS {cluster}", f"_least AS {cost}")
     )
 
 
+def _unpacked(points: DataFrame, cluster: str = "cluster_idx", cost: str = "sq_dist") -> DataFrame:
+    # A cluster that cannot be null keeps joins from pushing a filter, and a second search, under this one.
+    return points.selectExpr("* EXCEPT (_found)", f"coalesce(_found.cluster_idx, 0) AS {cluster}", f"_found.sq_dist AS {cost}")
+
+
 def _searched(centers: Centers) -> Column:
     search = center_search.CenterSearch(centers)
     dim = centers.shape[1]

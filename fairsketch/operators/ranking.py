@@ -2,7 +2,7 @@
 
 Ranks are computed on *levels*, one row per distinct score, and joined back. Counts that add up
 to N take fewer than sqrt(2 N) distinct values, so levels are few however many rows tie, and
-however large one group is.
+however large one group is. The rows are read twice, so cache them if they are costly.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.runtime import require_at_least
+from fairsketch.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, require_at_least
 
 
 def score_levels(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
@@ -24,27 +24,24 @@ def score_levels(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -
 
 def with_rank(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` by descending score. Equal scores share a rank, and gaps follow."""
-    return join_null_safe(rows, score_levels(rows, score, by).drop("n_tied"), [*by, score])
+    levels = score_levels(rows, score, by).drop("n_tied")
+    return join_null_safe(rows, broadcast_if_small(levels), [*by, score])
 
 
 def top_k(rows: DataFrame, k: int, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
     """The rows that fewer than ``k`` rows outscore, with their ``rank``.
 
     All rows tied with the k-th are kept, and so is everything where there are fewer than ``k``.
-    At most ``k`` levels per group qualify. With one group they are broadcast; with an unknown
-    number of groups, adaptive execution decides from their measured size.
+    At most ``k`` levels per group qualify, so only the number of groups has to be measured.
     """
     require_at_least(1, k=k)
-    levels = score_levels(rows, score, by).where(F.col("rank") <= k).drop("n_tied")
-    return join_null_safe(rows, levels if by else F.broadcast(levels), [*by, score])
+    levels = score_levels(rows, score, by).where(f"rank <= {k}").drop("n_tied")
+    surely_small = not by and k <= MAX_BROADCAST_ROWS
+    return join_null_safe(rows, F.broadcast(levels) if surely_small else broadcast_if_small(levels), [*by, score])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other, as it is in ``groupBy``.
-
-    It also makes Catalyst infer no null filters, so two sides that derive from the same
-    aggregation keep identical plans and share its shuffle.
-    """
+    """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fairsketch.operators.frequency import readable
 from fairsketch.operators.ranking import top_k
 from fairsketch.operators.sketch_spec import SketchSpec
-from fairsketch.operators.sketches import CELL, Sketch, locate, residue
+from fairsketch.operators.sketches import CELL, Sketch, locate, with_residue
+from fairsketch.runtime import cached, checkpointed
 
 END_OF_STREAM = 2**63 - 1
 
@@ -25,8 +26,10 @@ def largest_changes(items: DataFrame, is_late: Column, spec: SketchSpec, k: int)
         .groupBy("item")
         .agg(F.sum(F.when(is_late, 1).otherwise(-1)).alias("freq"))
     )
-    estimated = Sketch.of_counts(changes, spec).estimate(changes).withColumn("size", F.abs("cs_estimate"))
-    return top_k(estimated, k, "size").selectExpr("item", "cs_estimate AS est_change", "freq AS true_change")
+    with cached(changes):
+        estimated = Sketch.of_counts(changes, spec).estimate(changes)
+        sized = estimated.selectExpr("item", "cs_estimate AS est_change", "freq AS true_change", "abs(cs_estimate) AS size")
+        return checkpointed(top_k(sized, k, "size").drop("size", "rank"))
 
 
 def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:
@@ -47,20 +50,19 @@ def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:
             .agg(*(F.expr(f"sum(l.{name} * r.{name}) AS {name}") for name in values))
         )
 
-    sketch = Sketch.of_counts(counts, spec, [key])
-    # An empty cell that all streams have makes pairs without a common cell come out as 0.
-    common = sketch.cells.groupBy(key, "row_idx").agg(
-        F.lit(-1).alias("bucket"), *((F.max(name) * 0).alias(name) for name in sketch.counters)
-    )
-    per_row = inner_products(sketch.cells.unionByName(common), list(CELL), ["row_idx"], sketch.counters)
-    estimates = per_row.groupBy(first, second).agg(
-        F.min("cm_counter").alias("cm_estimate"),
-        F.sort_array(F.collect_list("cs_counter"))[spec.depth // 2].alias("cs_estimate"),
-    )
-    exact = inner_products(counts, ["item"], [], ["freq"])
-    return estimates.join(exact, [first, second], "left").selectExpr(
-        first, second, "coalesce(freq, 0) AS exact_size", "cm_estimate", "cs_estimate"
-    )
+    with cached(counts):
+        sketch = Sketch.of_counts(counts, spec, [key])
+        cells = checkpointed(sketch.cells)
+        # An empty cell that all streams have makes pairs without a common cell come out as 0.
+        empty = {"bucket": F.lit(-1), **dict.fromkeys(sketch.counters, F.lit(0))}
+        common = cells.select(key, "row_idx").distinct().withColumns(empty)
+        per_row = inner_products(cells.unionByName(common), list(CELL), ["row_idx"], sketch.counters)
+        estimates = per_row.groupBy(first, second).agg(
+            F.min("cm_counter").alias("cm_estimate"),
+            F.sort_array(F.collect_list("cs_counter"))[spec.depth // 2].alias("cs_estimate"),
+        )
+        sizes = checkpointed(estimates.join(inner_products(counts, ["item"], [], ["freq"]), [first, second], "left"))
+    return sizes.selectExpr(first, second, "coalesce(freq, 0) AS exact_size", "cm_estimate", "cs_estimate")
 
 
 def count_min_as_of(items: DataFrame, probes: DataFrame, spec: SketchSpec) -> DataFrame:
@@ -71,7 +73,7 @@ def count_min_as_of(items: DataFrame, probes: DataFrame, spec: SketchSpec) -> Da
     dominant item nor a flood of equal requests makes any window large.
     """
     increments = Sketch.of_items(items, spec, ["batch_id"]).cells.withColumnRenamed("batch_id", "as_of")
-    asked = probes.withColumns({"residue": residue(spec), "as_of": F.coalesce("batch_id", F.lit(END_OF_STREAM))})
+    asked = with_residue(probes, spec).withColumn("as_of", F.coalesce("batch_id", F.lit(END_OF_STREAM)))
     requests = locate(asked.select("residue", "as_of").dropna().distinct(), [spec]).where(F.col("cm_step") == 1)
     up_to_batch = Window.partitionBy(*CELL).orderBy("as_of").rangeBetween(Window.unboundedPreceding, 0)
     answers = (

@@ -7,7 +7,7 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import DEFAULT_PRIME, LARGEST_PRIME
@@ -80,6 +80,14 @@ class SketchSpec:
         if differing:
             raise IncompatibleSketches(f"the sketches differ in {', '.join(differing)}")
 
+    def coefficient_columns(self) -> list[Column]:
+        """Columns such as ``cm_a`` and ``cm_b`` that give the coefficients of each row's ``row_idx``."""
+        return [
+            F.lit(list(values))[F.col("row_idx")].cast("bigint").alias(f"{family}_{name}")
+            for family in ("cm", "cs", "sign")
+            for name, values in zip("ab", zip(*getattr(self, family)))
+        ]
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

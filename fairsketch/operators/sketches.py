@@ -13,11 +13,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import repeat
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.hashing import LARGEST_PRIME, bucket_hash, sign_hash
+from fairsketch.functions.hashing import LARGEST_PRIME, bucket_sql, residue_sql, sign_sql
 from fairsketch.operators.frequency import readable
 from fairsketch.operators.ranking import join_null_safe
 from fairsketch.operators.sketch_spec import COUNT_MIN, COUNT_SKETCH, SketchSpec
@@ -27,18 +29,25 @@ from fairsketch.sources.tables import write_table
 CELL = ("row_idx", "bucket")
 SPEC_FILE = "_spec.json"
 
-MAX_BROADCAST_CELLS = 1_000_000
+# A single sketch of up to this many counters is sent to the tasks as arrays. Others are joined.
+MAX_ARRAY_COUNTERS = 2**18
 
 # Up to this prime, all residues fit in a task's hash table, and items are first counted by residue.
 MAX_FOLDED_PRIME = 2**17
 
 
-def residue(spec: SketchSpec) -> Column:
-    """All that the hash functions see of an ``item``."""
-    item = F.col("item")
-    if spec.scramble_seed is not None:
-        item = F.when(item.isNotNull(), F.xxhash64(F.lit(spec.scramble_seed), item.cast("bigint")))
-    return F.pmod(item.cast("bigint"), F.lit(spec.prime))
+def with_residue(rows: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Add ``residue``, which is all that the hash functions see of an ``item``."""
+    scrambled = f"if(item IS NULL, NULL, xxhash64({spec.scramble_seed}L, bigint(item)))"
+    item = "item" if spec.scramble_seed is None else scrambled
+    return rows.selectExpr("*", f"{residue_sql(item, spec.prime)} AS residue")
+
+
+def _hashes(spec: SketchSpec, kind: str) -> list[tuple[str, str]]:
+    """Per sketch row, SQL for the bucket and the sign of a ``residue``. Count-Min's sign is always 1."""
+    buckets = [bucket_sql("residue", a, b, spec.prime, spec.width) for a, b in getattr(spec, kind)]
+    signs = [sign_sql("residue", a, b, spec.prime) for a, b in spec.sign] if kind == COUNT_SKETCH else repeat("1")
+    return list(zip(buckets, signs))
 
 
 def locate(residues: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
@@ -47,51 +56,63 @@ def locate(residues: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
     Adds ``spec_no``, ``row_idx``, ``bucket``, and ``cm_step`` and ``cs_step``: what one occurrence
     adds to that cell's counters. One of the two is 0.
     """
-    functions = ", ".join(
-        f"struct({spec_no} AS spec_no, {row} AS row_idx, {spec.width} AS _width, {signed} AS _signed,"
-        f" {a}L AS _a, {b}L AS _b, {sign_a}L AS _sign_a, {sign_b}L AS _sign_b)"
+    cells = ", ".join(
+        f"struct({spec_no}, {row}, coalesce({bucket}, -1), {f'{sign}, 0' if kind == COUNT_MIN else f'0, {sign}'})"
         for spec_no, spec in enumerate(specs)
-        for signed, buckets, signs in ((0, spec.cm, spec.cm), (1, spec.cs, spec.sign))
-        for row, ((a, b), (sign_a, sign_b)) in enumerate(zip(buckets, signs))
-    )
-    value, prime = F.col("residue"), F.lit(specs[0].prime)
-    return residues.selectExpr("*", f"inline(array({functions}))").select(
-        *residues.columns,
-        "spec_no",
-        "row_idx",
-        F.coalesce(bucket_hash(value, F.col("_a"), F.col("_b"), prime, F.col("_width")), F.lit(-1)).alias("bucket"),
-        F.expr("1 - _signed AS cm_step"),
-        (sign_hash(value, F.col("_sign_a"), F.col("_sign_b"), prime) * F.col("_signed")).alias("cs_step"),
+        for kind in spec.kinds
+        for row, (bucket, sign) in enumerate(_hashes(spec, kind))
     )
+    return residues.selectExpr("*", f"inline(array({cells})) AS (spec_no, row_idx, bucket, cm_step, cs_step)")
 
 
 def build_cells(counts: DataFrame, specs: Sequence[SketchSpec], by: Sequence[str] = ()) -> DataFrame:
-    """The cells, by ``spec_no``, of sketches of one prime over rows of ``item`` and ``freq``."""
+    """The cells of sketches of one prime over rows of ``item`` and ``freq``. Group several ``by`` ``spec_no``."""
     spec = specs[0]
-    weighted = readable(counts).select(*by, residue(spec).alias("residue"), "freq")
+    weighted = with_residue(readable(counts), spec)
     if spec.prime <= MAX_FOLDED_PRIME:
-        weighted = weighted.groupBy(*by, "residue").agg(F.sum("freq").alias("freq"))
+        keys = [name for name in by if name != "spec_no"]
+        weighted = weighted.groupBy(*keys, "residue").agg(F.expr("sum(freq) AS freq"))
     counters = [F.expr(f"sum(freq * {kind}_step) AS {kind}_counter") for kind in spec.kinds]
-    return locate(weighted, specs).groupBy(*by, "spec_no", *CELL).agg(*counters)
-
-
-def look_up(probes: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], keys: Sequence[str]) -> DataFrame:
-    """One row per different probe row and ``spec_no``, with the estimates from the cells that share its ``keys``."""
-    depth = max(spec.depth for spec in specs)
-    located = locate(probes.withColumn("residue", residue(specs[0])), specs)
-    if keys:
-        readings = join_null_safe(located, cells, [*keys, *CELL], "left")
-    else:
-        readings = located.join(cells, list(CELL), "left")
-    # One aggregate per sketch row keeps this a hash aggregation. Rows that a sketch lacks sort last as null.
-    signed = [f"max(if(row_idx = {row} AND cs_step != 0, cs_step * coalesce(cs_counter, 0), NULL))" for row in range(depth)]
+    return locate(weighted, specs).groupBy(*by, *CELL).agg(*counters)
+
+
+def _upper_median(readings: Sequence[str], last_row: int | str) -> str:
+    """SQL for the middle reading, or the higher of the two in the middle. Nulls sort last."""
+    return f"sort_array(array({', '.join(readings)}), false)[int({last_row} div 2)]"
+
+
+def estimate_by_join(probes: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], by: Sequence[str]) -> DataFrame:
+    """One row per probe and ``spec_no``, with the estimates from the cells that agree with it in ``by``."""
+    readings = join_null_safe(locate(with_residue(probes, specs[0]), specs), cells, [*by, *CELL], "left")
+    # One aggregate per sketch row, instead of a list of readings, keeps this a hash aggregation.
+    signed = [
+        f"max(cs_step * coalesce(cs_counter, 0)) FILTER (WHERE row_idx = {row} AND cs_step != 0)"
+        for row in range(max(spec.depth for spec in specs))
+    ]
     estimators = {
-        COUNT_MIN: "min(if(cm_step = 1 AND residue IS NOT NULL, coalesce(cm_counter, 0), NULL))",
-        COUNT_SKETCH: f"sort_array(array({', '.join(signed)}), false)[int(max(row_idx) div 2)]",
+        COUNT_MIN: "min(coalesce(cm_counter, 0)) FILTER (WHERE cm_step = 1 AND residue IS NOT NULL)",
+        COUNT_SKETCH: _upper_median(signed, "max(row_idx)"),
     }
-    return readings.groupBy(*probes.columns, "spec_no").agg(
-        *(F.expr(f"{estimators[kind]} AS {kind}_estimate") for kind in specs[0].kinds)
-    )
+    estimates = [F.expr(f"{estimators[kind]} AS {kind}_estimate") for kind in specs[0].kinds]
+    return readings.groupBy(*probes.columns, "spec_no").agg(*estimates)
+
+
+def _estimate_by_arrays(probes: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Estimates as a plain projection that indexes constant arrays, with no join and no shuffle."""
+    filled = cells.toArrow()
+    estimates = []
+    for kind in spec.kinds:
+        counters = np.zeros((spec.depth, spec.width), dtype=np.int64)
+        counters[filled["row_idx"].to_numpy(), filled["bucket"].to_numpy()] = filled[f"{kind}_counter"].to_numpy()
+        # Catalyst folds from_json into one array constant, far faster than it analyses thousands of numbers.
+        readings = [
+            f"{sign} * from_json('{row}', 'array<bigint>')[{bucket}]"
+            for row, (bucket, sign) in zip(counters.tolist(), _hashes(spec, kind))
+        ]
+        smallest = f"array_min(array({', '.join(readings)}))"
+        estimator = smallest if kind == COUNT_MIN else _upper_median(readings, spec.depth - 1)
+        estimates.append(f"{estimator} AS {kind}_estimate")
+    return with_residue(probes, spec).selectExpr("* EXCEPT (residue)", *estimates)
 
 
 @dataclass(frozen=True)
@@ -105,25 +126,26 @@ class Sketch:
     @classmethod
     def of_items(cls, items: DataFrame, spec: SketchSpec, by: Sequence[str] = ()) -> Sketch:
         """Sketch rows that are one occurrence each. No per-item counts are formed on the way."""
-        return cls.of_counts(items.withColumn("freq", F.lit(1).cast("bigint")), spec, by)
+        return cls.of_counts(items.selectExpr(*by, "item", "1L AS freq"), spec, by)
 
     @classmethod
     def of_counts(cls, counts: DataFrame, spec: SketchSpec, by: Sequence[str] = ()) -> Sketch:
         """Sketch rows that stand for ``freq`` occurrences each."""
-        return cls(spec, build_cells(counts, [spec], by).drop("spec_no"), tuple(by))
+        return cls(spec, build_cells(counts, [spec], by), tuple(by))
 
     @property
     def counters(self) -> list[str]:
         return [f"{kind}_counter" for kind in self.spec.kinds]
 
     def estimate(self, probes: DataFrame) -> DataFrame:
-        """Add ``cm_estimate`` and ``cs_estimate`` for the ``item`` of each row; equal rows become one.
+        """Add ``cm_estimate`` and ``cs_estimate`` for the ``item`` of each row. No two rows may be equal.
 
         Count-Min takes the item's smallest cell and is never below the true count. Count Sketch
         takes the upper median of sign times cell and may be negative. A null item gets null.
         """
-        small = not self.by and self.spec.depth * min(self.spec.width, self.spec.prime) <= MAX_BROADCAST_CELLS
-        return look_up(probes, F.broadcast(self.cells) if small else self.cells, [self.spec], self.by).drop("spec_no")
+        if not self.by and len(self.counters) * self.spec.depth * self.spec.width <= MAX_ARRAY_COUNTERS:
+            return _estimate_by_arrays(probes, self.cells, self.spec)
+        return estimate_by_join(probes, self.cells, [self.spec], self.by).drop("spec_no")
 
     def dense(self) -> DataFrame:
         """Every cell of a single sketch, untouched ones as 0."""

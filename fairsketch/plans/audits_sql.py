@@ -5,7 +5,7 @@ from fairsketch.plans.inputs_sql import (
     COST_A,
     COST_B,
     DELTA,
-    GROUP_COUNTS,
+    N_A_AND_N_B,
     PHI,
     assigned_pickups,
     assigned_profiles,
@@ -33,7 +33,7 @@ FROM points WHERE grp IS NOT NULL GROUP BY grp
 """
 
 CLUSTER_STATISTICS = f"""
-SELECT cluster_idx, center[1] AS center_x, center[2] AS center_y, count(point_id) AS n, {GROUP_COUNTS},
+SELECT cluster_idx, center[1] AS center_x, center[2] AS center_y, count(point_id) AS n, {N_A_AND_N_B},
        n_b / nullif(n_a + n_b, 0) AS share_b
 FROM {centers("city")} LEFT JOIN {assigned_pickups("city")} USING (cluster_idx) GROUP BY cluster_idx, center
 """
@@ -79,7 +79,7 @@ WHERE o.grp IN ('A', 'B') GROUP BY ALL
 """
 
 BUSIEST_LOCATIONS = f"""
-SELECT cluster_idx, x, y, count(*) AS freq, {GROUP_COUNTS}
+SELECT cluster_idx, x, y, count(*) AS freq, {N_A_AND_N_B}
 FROM {assigned_pickups("city")} GROUP BY cluster_idx, x, y
 QUALIFY rank() OVER (PARTITION BY cluster_idx ORDER BY count(*) DESC) <= 10 AND count(*) >= 2
 """
@@ -93,9 +93,9 @@ SELECT * REPLACE (if(sse < 1e-15, 0, sse) AS sse) FROM (
 
 CLUSTER_REPORT_TEXT = f"""
 WITH points AS {assigned_pickups("city_next")},
-overall AS (SELECT count(*) AS n, {GROUP_COUNTS}, {DELTA} AS delta, {PHI} AS phi FROM points),
+overall AS (SELECT count(*) AS n, {N_A_AND_N_B}, {DELTA} AS delta, {PHI} AS phi FROM points),
 clusters AS (
-    SELECT cluster_idx AS i, center, {GROUP_COUNTS}
+    SELECT cluster_idx AS i, center, {N_A_AND_N_B}
     FROM {centers("city_next")} LEFT JOIN points USING (cluster_idx) GROUP BY cluster_idx, center)
 SELECT 1 AS line_no, printf('N = %d, NA = %d, NB = %d', n, n_a, n_b) AS line FROM overall
 UNION ALL SELECT 2, printf('Delta(U,C) = %.6f', delta) FROM overall

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from fairsketch.operators import frequency
 from fairsketch.operators.ranking import top_k, with_rank
 from fairsketch.plans.inputs import events, feed_counts, item_counts, with_feed
-from fairsketch.runtime import run_dir
+from fairsketch.runtime import cached, checkpointed, run_dir
 from fairsketch.sources.tables import read_table, write_table
 
 
 def item_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exact histogram by descending frequency, with each item's rank, and return it."""
-    ranked = with_rank(item_counts(spark, data_dir)).withColumnRenamed("rank", "freq_rank")
-    # Sorting by item as well lets the long run of equal low counts be split over many tasks.
-    ordered = ranked.orderBy(F.desc("freq"), "item")
-    return write_table(ordered, f"{run_dir(spark, 'item_frequencies', output_dir)}/histogram")
+    with cached(item_counts(spark, data_dir)) as counts:
+        ranked = with_rank(counts).withColumnRenamed("rank", "freq_rank")
+        return write_table(frequency.by_frequency(ranked), f"{run_dir(spark, 'item_frequencies', output_dir)}/histogram")
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,8 @@ def kth_frequency(
 
 def top_k_heavy_hitters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The exact top ``k`` items of every feed, ties included."""
-    hitters = top_k(feed_counts(spark, data_dir), k, by=["feed"])
+    with cached(feed_counts(spark, data_dir)) as counts:
+        hitters = checkpointed(top_k(counts, k, by=["feed"]))
     return hitters.selectExpr("feed", "item", "freq", "int(rank) AS freq_rank")
 
 

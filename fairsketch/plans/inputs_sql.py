@@ -36,7 +36,7 @@ ITEMS = "(SELECT * FROM item_events WHERE item IS NOT NULL)"
 ITEM_COUNTS = f"(SELECT item, count(*) AS freq FROM {ITEMS} GROUP BY item)"
 FEED_COUNTS = f"(SELECT feed, item, count(*) AS freq FROM {ITEMS} WHERE feed IS NOT NULL GROUP BY feed, item)"
 
-GROUP_COUNTS = "count(*) FILTER (grp = 'A') AS n_a, count(*) FILTER (grp = 'B') AS n_b"
+N_A_AND_N_B = "count(*) FILTER (grp = 'A') AS n_a, count(*) FILTER (grp = 'B') AS n_b"
 DELTA = "coalesce(avg(sq_dist), 0)"
 COST_A = "coalesce(avg(sq_dist) FILTER (grp = 'A'), 0)"
 COST_B = "coalesce(avg(sq_dist) FILTER (grp = 'B'), 0)"

@@ -10,7 +10,7 @@ from fairsketch.functions.vectors import planar
 from fairsketch.plans.inputs import PICKUP_DIM, pickups
 from fairsketch.runtime import run_dir
 from fairsketch.sources.lines import accepted, parse_points, rejected
-from fairsketch.sources.points import read_point_lines, write_group_files
+from fairsketch.sources.points import read_points, write_group_files
 from fairsketch.sources.tables import read_table, write_table
 
 
@@ -53,4 +53,4 @@ def split_points_by_group(spark: SparkSession, data_dir: str, output_dir: str |
     """Export the pickups of each group as text files for the clustering jobs, and return them as read back."""
     folder = f"{run_dir(spark, 'split_points_by_group', output_dir)}/groups"
     write_group_files(pickups(spark, data_dir), folder)
-    return parse_points(read_point_lines(spark, folder), PICKUP_DIM).select("grp", *planar("features"))
+    return read_points(spark, folder, PICKUP_DIM).select("grp", *planar("features"))

@@ -24,7 +24,7 @@ def _stored(sketch: Sketch, job: str, output_dir: str | None) -> Sketch:
 
 def _answer_probes(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
     (kind,) = spec.kinds
-    probes = read_table(spark, data_dir, "item_probes").select("probe_id", "item")
+    probes = read_table(spark, data_dir, "item_probes").select("probe_id", "item").distinct()
     estimated = Sketch.of_items(events(spark, data_dir), spec).estimate(probes)
     return estimated.withColumnRenamed(f"{kind}_estimate", "estimate")
 
@@ -80,12 +80,7 @@ def drawn_hash_sketches(
     """Store both sketches under freshly drawn hash functions; return every cell with its row's coefficients."""
     sketch = Sketch.of_items(events(spark, data_dir), SketchSpec.draw(depth, width, seed))
     stored = _stored(sketch, "drawn_hash_sketches", output_dir)
-    coefficients = [
-        F.lit(list(values))[F.col("row_idx")].cast("bigint").alias(f"{family}_{name}")
-        for family in ("cm", "cs", "sign")
-        for name, values in zip("ab", zip(*getattr(stored.spec, family)))
-    ]
-    return stored.dense().select("row_idx", "bucket", *coefficients, "cm_counter", "cs_counter")
+    return stored.dense().select("row_idx", "bucket", *stored.spec.coefficient_columns(), *stored.counters)
 
 
 def merge_feed_sketches(

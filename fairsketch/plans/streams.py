@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.vectors import planar
+from fairsketch.jobs import formats
 from fairsketch.jobs.item_stream import run_distinct_report, run_sketch_report
 from fairsketch.operators.sketch_spec import COUNT_MIN, COUNT_SKETCH, SketchSpec
 from fairsketch.plans.inputs import events, stored_spec, supplied_centers, with_feed
@@ -69,6 +70,12 @@ def stream_batch_sizes(spark: SparkSession, data_dir: str, output_dir: str | Non
     return job.run(stream_table(spark, data_dir, "item_lines")).result()
 
 
+def stream_length(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The number of items that the text stream has delivered, from its ledger."""
+    ledger = stream_batch_sizes(spark, data_dir, output_dir)
+    return ledger.selectExpr("coalesce(sum(batch_size), 0) AS stream_length")
+
+
 def stream_item_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the exact histogram of all events current in a stored table, and return it."""
     job = RunningHistogram(spark, run_dir(spark, "stream_item_frequencies", output_dir))
@@ -160,7 +167,7 @@ def sketch_accuracy_report(
     output = run_dir(spark, "sketch_accuracy_report", output_dir)
     source, threshold = _replayed_lines(spark, data_dir, share, output)
     spec = stored_spec(spark, data_dir, hashes, depth, width)
-    hitters = run_sketch_report(spark, source, threshold, spec, k, output, source_label="Source = item_lines")
+    hitters = run_sketch_report(spark, source, threshold, spec, k, output, formats.SOURCE.format("item_lines"))
     return hitters.drop("rank", "cm_error", "cs_error")
 
 

@@ -23,6 +23,8 @@ SELECT batch_id, min(batch_time) AS batch_time, count(*) AS n_lines, count(item)
 FROM {PARSED_ITEM_LINES} GROUP BY batch_id
 """
 
+STREAM_LENGTH = f"SELECT count(item) AS stream_length FROM {PARSED_ITEM_LINES}"
+
 STREAM_ITEM_FREQUENCIES = f"SELECT item, freq FROM {ITEM_COUNTS}"
 
 STREAM_DISTINCT_ITEMS = f"SELECT DISTINCT feed, item FROM {ITEMS} WHERE feed IS NOT NULL"

@@ -9,10 +9,12 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,6 +48,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a narrow join side now, and mark it for broadcast if it has few enough rows.
+
+    A larger one is joined through a shuffle, in which adaptive execution splits hot keys.
+    """
+    stored = checkpointed(frame)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def is_cached(frame: DataFrame) -> bool:
     level = frame.storageLevel
     return level.useMemory or level.useDisk

@@ -19,28 +19,21 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def partitions(self, column: str, under: str = "") -> list[int]:
-        """The values ``n`` of all subfolders named ``<column>=n``, ascending."""
-        if not self.exists(under):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(under)))
-        return sorted(int(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}="))
-
-    def move(self, source: str, target: str) -> None:
-        """Move a file or folder to a name that is not taken."""
-        destination = self._resolve(target)
-        self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination) or not self._fs.rename(self._resolve(source), destination):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
+    def names(self, prefix: str) -> list[str]:
+        """The names in the folder that start with ``prefix``, sorted."""
+        entries = self._fs.listStatus(self._resolve("")) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file. It appears under its name only once it is complete."""
-        stream = self._fs.create(self._resolve(f"{name}.partial"))
+        partial = self._resolve(f"{name}.partial")
+        stream = self._fs.create(partial)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        self.move(f"{name}.partial", name)
+        if not self._fs.rename(partial, self._resolve(name)):
+            raise OSError(f"cannot create {name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

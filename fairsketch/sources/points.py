@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.groups import GROUP_A, GROUP_B, in_either_group
 from fairsketch.functions.vectors import is_finite_vector, vector_fault
+from fairsketch.sources.lines import accepted, parse_points
 
 
 def valid_points(rows: DataFrame, dim: int) -> DataFrame:
@@ -35,6 +36,11 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def read_points(spark: SparkSession, path: str, dim: int) -> DataFrame:
+    """The points on the valid lines of such files."""
+    return accepted(parse_points(read_point_lines(spark, path), dim)).select("features", "grp")
+
+
 def write_group_files(points: DataFrame, path: str) -> None:
     """Write the points of each group as lines ``x1,...,xd,label`` to ``grp=A`` and ``grp=B``.
 

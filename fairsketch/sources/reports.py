@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.runtime import local_frame
+from fairsketch.sources.files import Folder
 
 
 def report_lines(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
@@ -27,3 +28,10 @@ def write_listing(heading: DataFrame, listing: DataFrame, order_by: str, path: s
     """
     lines = heading.unionByName(listing.select(order_by, "line"), allowMissingColumns=True)
     lines.orderBy(F.asc_nulls_last("line_no"), order_by).select("line").write.mode("overwrite").text(path)
+
+
+def read_report(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a written report, in order and one file at a time."""
+    folder = Folder(spark, path)
+    for name in folder.names("part-"):
+        yield from folder.read_text(name).splitlines()

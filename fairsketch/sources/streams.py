@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -13,6 +14,8 @@ from fairsketch.sources.files import Folder
 from fairsketch.sources.tables import write_table
 
 DELIVERY_ROWS_PER_CORE = 20_000_000
+MAX_DELIVERIES = 16
+RANGES_FILE = "_ranges.json"
 
 
 def is_socket(source: str) -> bool:
@@ -39,36 +42,39 @@ class Replay:
     """A recorded table, delivered to a file stream in ascending ranges of an integer column.
 
     A table's files come in no particular order, but some jobs depend on the order of arrival.
-    The rows are therefore laid out by range in one pass without a shuffle. Iterating moves one
-    range after another into the stream's inbox and yields the stream each time, for a job to
-    catch up on. A replay on the same folder goes on with the ranges not yet delivered.
+    Iterating copies one range after another into the folder ``inbox``, without a shuffle, and yields
+    the stream each time for a job to catch up on. Ranges that the job no longer wants are never
+    read. A replay on the same folder goes on with the ranges not yet delivered.
     """
 
-    def __init__(self, table: DataFrame, order_by: str, path: str, min_deliveries: int = 2):
+    def __init__(self, table: DataFrame, order_by: str, inbox: str, min_deliveries: int = 2):
         self.table = table
         self.order_by = order_by
         self.min_deliveries = min_deliveries
-        self.folder = Folder(table.sparkSession, path)
-        self.inbox = f"{self.folder.path}/inbox"
+        self.inbox = Folder(table.sparkSession, inbox)
 
     def __iter__(self) -> Iterator[DataFrame]:
-        if not self.folder.exists("pending/_SUCCESS"):
-            write_table(self.table.withColumn("delivery", self._delivery()), f"{self.folder.path}/pending", ["delivery"])
-        if self.folder.exists("inbox"):
+        if not self.inbox.exists(RANGES_FILE):
+            self.inbox.create_text(RANGES_FILE, json.dumps(self._ranges()))
+        ranges = json.loads(self.inbox.read_text(RANGES_FILE))
+        pending = [number for number in range(len(ranges)) if not self.inbox.exists(f"delivery-{number}/_SUCCESS")]
+        for number in pending:
+            rows = self.table.where(F.col(self.order_by).between(*ranges[number]))
+            write_table(rows, f"{self.inbox.path}/delivery-{number}")
             yield self.stream()
-        for delivery in self.folder.partitions("delivery", under="pending"):
-            self.folder.move(f"pending/delivery={delivery}", f"inbox/delivery-{delivery}")
+        if ranges and not pending:
             yield self.stream()
 
     def stream(self) -> DataFrame:
         """Everything delivered so far. What a job has not seen yet reaches it as one micro-batch."""
-        return self.table.sparkSession.readStream.schema(self.table.schema).parquet(f"{self.inbox}/*")
+        return self.table.sparkSession.readStream.schema(self.table.schema).parquet(f"{self.inbox.path}/delivery-*")
 
-    def _delivery(self):
-        """The number of a row's range. Ranges are equally wide, and more numerous for a larger table."""
+    def _ranges(self) -> list[tuple[int, int]]:
+        """The first and last value of each delivery. They are equally wide, and more numerous for a larger table."""
         rows, low, high = self.table.agg(F.count("*"), F.min(self.order_by), F.max(self.order_by)).first()
         if not rows:
-            return F.lit(0)
+            return []
         capacity = DELIVERY_ROWS_PER_CORE * self.table.sparkSession.sparkContext.defaultParallelism
-        deliveries = max(self.min_deliveries, math.ceil(rows / capacity))
-        return F.floor((F.col(self.order_by) - float(low)) * (deliveries / (high - low + 1)))
+        deliveries = max(self.min_deliveries, min(math.ceil(rows / capacity), MAX_DELIVERIES))
+        width = (high - low) // deliveries + 1
+        return [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]

@@ -44,6 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the whole content of the Parquet table at ``path``, and return that table."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table.select(*frame.columns) if partition_by else table

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fairsketch.runtime import local_frame
 from fairsketch.sources.files import Folder
+from fairsketch.sources.tables import write_table
 
 
 class VersionedTable:
@@ -29,24 +30,26 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.folder.path}/version={version}"
 
+    def _begun(self) -> list[int]:
+        return sorted(int(name.removeprefix("version=")) for name in self.folder.names("version="))
+
     def has(self, version: int) -> bool:
         """Whether this version was written completely."""
         return self.folder.exists(f"version={version}/_SUCCESS")
 
     def versions(self) -> list[int]:
         """All complete versions, ascending."""
-        return [version for version in self.folder.partitions("version") if self.has(version)]
+        return [version for version in self._begun() if self.has(version)]
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, optionally among those below ``before``."""
         if before is not None and self.has(before - 1):
             return before - 1
-        candidates = (v for v in reversed(self.folder.partitions("version")) if before is None or v < before)
+        candidates = (v for v in reversed(self._begun()) if before is None or v < before)
         return next(filter(self.has, candidates), None)
 
     def write(self, frame: DataFrame, version: int) -> None:
-        writer = frame.select(*self.columns).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(version))
+        write_table(frame.selectExpr(*self.columns), self._path(version))
 
     def read(self, version: int | None) -> DataFrame:
         """The rows of one version, or no rows for ``None``."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fairsketch.operators.frequency import distinct_items, histogram, readable
+from fairsketch.operators.frequency import histogram, readable
 from fairsketch.operators.ranking import top_k
 from fairsketch.runtime import cached, local_frame, require_at_least
 from fairsketch.sources.files import Folder
@@ -17,6 +19,8 @@ from fairsketch.sources.lines import accepted, parse_items, rejected
 from fairsketch.sources.versions import UpsertTable, VersionedTable
 from fairsketch.streaming.job import StreamJob
 
+ARROW_BATCHES_PER_CHUNK = 100
+
 
 def key_schema(by: Sequence[str]) -> str:
     """The start of a table schema for streams that are told apart by the string columns ``by``."""
@@ -105,7 +109,15 @@ class SeenItems(StreamJob):
         self.table = Folder(spark, f"{path}/seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_items(stream, self.by)
+        # On a stream, dropDuplicates has no map-side step and would send every occurrence of a
+        # dominant item to one task. So each task first drops the repeats within a chunk of its rows.
+        def thin_out(batches):
+            while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+                rows = pa.Table.from_batches(chunk)
+                yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+        items = readable(stream).select(*self.by, "item")
+        return items.mapInArrow(thin_out, items.schema).dropDuplicates()
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", self.table.path)

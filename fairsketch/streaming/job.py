@@ -15,8 +15,13 @@ from fairsketch.sources.files import Folder
 # One streaming DataFrame, or a replay that yields the same stream again after each delivery.
 Source = DataFrame | Iterable[DataFrame]
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB keeps state on disk instead of the heap. Counting its rows would cost a lookup per write.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 POLL_SECONDS = 0.05
 SETTINGS_FILE = "settings.json"
 
@@ -31,7 +36,7 @@ class StreamJob:
 
     output_mode = "append"
 
-    # State with a row per distinct item goes to RocksDB, which spills to disk instead of filling the heap.
+    # A job with a state row per distinct item gets LARGE_STATE_SETTINGS, unless the session has its own.
     unbounded_state = False
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,12 +88,13 @@ class StreamJob:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = self.sink(writer.option("checkpointLocation", f"{self.path}/checkpoint"))
-        settings = stream.sparkSession.conf
-        if not self.unbounded_state or STATE_STORE_SETTING in settings.getAll:
-            return writer.start()
+        session = stream.sparkSession.conf
+        added = [key for key in LARGE_STATE_SETTINGS if self.unbounded_state and session.get(key, None) is None]
         # A query copies the session's settings when it starts, so the session can be put back at once.
-        settings.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
         try:
+            for key in added:
+                session.set(key, LARGE_STATE_SETTINGS[key])
             return writer.start()
         finally:
-            settings.unset(STATE_STORE_SETTING)
+            for key in added:
+                session.unset(key)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or, objectives
+from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or_null, objectives
 from fairsketch.operators.centers import Centers, as_centers
 from fairsketch.operators.nearest import assign
 from fairsketch.operators.training import advance, lloyd_step
@@ -40,7 +40,7 @@ class PointScoring(StreamJob):
         with cached(batch):
             self.scored.write(assign(valid_points(batch, dim), self.centers), version)
             self.quarantine.write(unusable_rows(batch, dim), version)
-        arrived = self.scored.read(version).withColumn("grp", group_or("other"))
+        arrived = self.scored.read(version).withColumn("grp", F.coalesce(group_or_null(), F.lit("other")))
         rows = self.totals.snapshot(before=version).unionByName(
             arrived.selectExpr("cluster_idx", "grp", "1L AS n", "sq_dist AS cost_sum", "sq_dist AS max_sq_dist")
         )

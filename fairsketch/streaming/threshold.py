@@ -56,7 +56,7 @@ class ThresholdJob(StreamJob):
         numbered = "batch_id" in batch.columns
         if not numbered:
             batch = batch.withColumn("batch_id", F.lit(version).cast("bigint"))
-        with cached(batch), cached(self._extend_ledger(batch, version, whole_batches=not numbered)) as ledger:
+        with cached(self._extend_ledger(batch, version, whole_batches=not numbered)) as ledger:
             closed = self._all_closed(ledger)
             self.store(batch.join(ledger, [*self.by, "batch_id"], "left_semi"), version)
             # The ledger goes last: a version that has one is complete in all tables.
@@ -142,6 +142,10 @@ class LineCensus(ThresholdJob):
         lines = parse_items(stream.select(*(name for name in ("batch_id", "batch_time", "line") if name in stream.columns)))
         return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
+    def commit(self, batch: DataFrame, version: int) -> None:
+        with cached(batch):
+            super().commit(batch, version)
+
     def store(self, admitted: DataFrame, version: int) -> None:
         self.quarantine.write(rejected(admitted), version)
         self.increments.write(histogram(admitted), version)

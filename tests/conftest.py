@@ -4,17 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from fairsketch.session import session_builder
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
-        .appName("fairsketch-tests")
-        .config("spark.ui.enabled", "false")
+        session_builder("fairsketch-tests")
+        .master("local[4]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

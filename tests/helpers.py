@@ -48,7 +48,7 @@ def assert_rows(frame, expected):
 def assert_matches_sql(frame, data_dir, sql):
     """The frame has the columns, types and rows of the SQL's result, which is not empty."""
     with connect(data_dir) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     assert expected.num_rows > 0
     assert [(f.name, f.type) for f in frame.limit(0).toArrow().schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(frame, [row.values() for row in expected.to_pylist()])
