@@ -71,7 +71,7 @@ def train_per_key(
     ).first()
     keyed = points.dropna(subset=key)
     fits = n_models * _model_bytes(k, dim) <= max_broadcast_bytes
-    layout, attach = _by_broadcast(keyed, key) if fits else _by_shards(keyed, key)
+    layout, attach = _by_broadcast(keyed, key) if fits else shard_by_key(keyed, key)
     with cached(layout):
         for _ in range(iterations):
             moved = step(assign_own(attach(models), k, dim), dim, [key])
@@ -93,7 +93,7 @@ def _by_broadcast(points: DataFrame, key: str) -> Layout:
     return layout, lambda models: layout.join(F.broadcast(models), key)
 
 
-def _by_shards(points: DataFrame, key: str) -> Layout:
+def shard_by_key(points: DataFrame, key: str) -> Layout:
     """Partition points by key and shard. A shard is a fraction of a partition, however large its key."""
     sizes = checkpointed(points.groupBy(key).count())
     total = sizes.agg(F.sum("count")).first()[0] or 1

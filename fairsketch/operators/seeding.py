@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.centers import MAX_CENTERS, Centers, as_centers
+from fairsketch.operators.nearest import assign
 from fairsketch.operators.training import train
 from fairsketch.runtime import cached, collect_at_most, local_frame, require_at_least, spread
 
@@ -56,9 +57,19 @@ def standard_centers(points: DataFrame, k: int, max_iterations: int, seed: int)
         return train(points, [first.features], min(max_iterations, 1))
     estimator = KMeans(k=k, maxIter=max_iterations, initSteps=SEEDING_STEPS, tol=TOLERANCE, seed=seed)
     centers = as_centers(estimator.fit(points.select(array_to_vector("features").alias("features"))).clusterCenters())
-    found = len(np.unique(centers, axis=0))
-    if found < k:
-        raise ValueError(f"cannot choose {k} centres: found only {found} distinct points")
+    distinct = np.unique(centers, axis=0)
+    if len(distinct) == k:
+        return centers
+    return train(points, _topped_up(points, distinct, k), max_iterations)
+
+
+def _topped_up(points: DataFrame, centers: Centers, k: int) -> Centers:
+    """Add the farthest points as centres. Sampling finds too few where a handful of outliers carry all the cost."""
+    available = points.select("features").distinct().limit(k).count()
+    if available < k:
+        raise ValueError(f"cannot choose {k} centres from {available} distinct points")
+    while len(centers) < k:
+        centers = np.vstack([centers, assign(points, centers).orderBy(F.desc("sq_dist"), "features").first().features])
     return centers
 
 

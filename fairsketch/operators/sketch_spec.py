@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -25,6 +26,10 @@ MAX_COEFFICIENT_ROWS = 100_000
 Coefficients = tuple[tuple[int, int], ...]
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 class IncompatibleSketches(ValueError):
     """Counters that were filled through different hash functions cannot be combined."""
 
@@ -49,8 +54,8 @@ class SketchSpec:
         for family in ("cm", "cs", "sign"):
             object.__setattr__(self, family, tuple(map(tuple, getattr(self, family))))
         require_at_least(1, depth=self.depth, width=self.width)
-        if not 2 <= self.prime <= LARGEST_PRIME:
-            raise ValueError(f"prime must be between 2 and {LARGEST_PRIME}, got {self.prime}")
+        if self.prime > LARGEST_PRIME or not _is_prime(self.prime):
+            raise ValueError(f"prime must be a prime number up to {LARGEST_PRIME}, got {self.prime}")
         if len(self.cs) != len(self.sign) or {len(self.cm), len(self.cs)} - {0, self.depth}:
             raise ValueError("every hash family in use needs one pair of coefficients per sketch row")
         if not all(0 < a < self.prime and 0 <= b < self.prime for a, b in self.cm + self.cs + self.sign):

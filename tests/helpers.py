@@ -1,10 +1,14 @@
-"""Comparisons between Spark results and expected rows or DuckDB SQL."""
+"""Small inputs, and comparisons between Spark results and expected rows or DuckDB SQL."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from fairsketch.runtime import local_frame
 from fairsketch.sources.tables import SCHEMAS
 
 
@@ -63,3 +67,43 @@ def executed_plan(frame):
     """The physical plan as it finally ran."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def points_frame(spark, points):
+    """Points from pairs of coordinates and label, with ``point_id`` counting from 0."""
+    rows = [(i, [float(value) for value in features], label) for i, (features, label) in enumerate(points)]
+    return local_frame(spark, rows, "point_id bigint, features array<double>, grp string")
+
+
+def items_frame(spark, items):
+    return local_frame(spark, [(item,) for item in items], "item bigint")
+
+
+class Inbox:
+    """A folder to which a test delivers one Parquet file after another, and the stream that reads it."""
+
+    def __init__(self, spark, folder, schema):
+        self.spark, self.folder, self.schema = spark, Path(folder) / "inbox", schema
+        self.folder.mkdir()
+
+    def deliver(self, rows):
+        file = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(local_frame(self.spark, rows, self.schema).toArrow(), file)
+        return self.stream()
+
+    def stream(self):
+        return self.spark.readStream.schema(self.schema).parquet(str(self.folder))
+
+
+def crash_after_commit(job, stream):
+    """Run one micro-batch so that the job's tables are written but Spark never learns that they were."""
+    commit = job.commit
+
+    def commit_and_crash(batch, version):
+        commit(batch, version)
+        job.finished = False
+        raise RuntimeError("crash for the test")
+
+    job.commit = commit_and_crash
+    with pytest.raises(StreamingQueryException, match="crash for the test"):
+        job.run(stream)
