@@ -50,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False, parents=[common])
     stream.add_argument("source", help="tcp://host:port, or a folder of text files, with one integer per line")
     stream.add_argument("threshold", metavar="T", type=_at_least(1), help="stop once this many items are in")
-    stream.add_argument("--interval", help="keep polling at this pace, such as '1 second', instead of ending with the files")
+    stream.add_argument("--interval", help="wait for more files, polling at this pace, such as '1 second'")
     stream.add_argument("--timeout", type=float, help="report after this many seconds at the latest")
-    stream.add_argument("--files-per-batch", type=_at_least(1), help="files that make one batch (default: all new ones)")
+    stream.add_argument("--files-per-batch", type=_at_least(1), help="files in one batch (default: all new ones)")
 
     parser = argparse.ArgumentParser(prog="fairsketch", description="Fair clustering and stream frequency jobs.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -95,5 +95,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_job(spark, args, output)
     except ValueError as problem:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")
-    for line in read_report(spark, f"{output}/report"):
+    for line in read_report(spark, output):
         print(line)

@@ -30,7 +30,7 @@ def _point_files(
     """The cached valid points of the files, each with a ``line_id``, and the quarantine of the other lines."""
     lines = read_point_lines(spark, path)
     parsed = parse_points(lines.withColumn("line_id", F.monotonically_increasing_id()), dim or infer_dimension(lines))
-    quarantine = write_table(rejected(parsed).select("file_name", "line", "reason"), f"{output_dir}/quarantine")
+    quarantine = write_table(rejected(parsed).select("file_name", "line", "reason"), output_dir, "quarantine")
     with cached(partition(accepted(parsed).select("line_id", "features", "grp"))) as points:
         yield points, quarantine
 
@@ -71,7 +71,7 @@ def run_audit(
         audit = cluster_audit(points, train(points, start, iterations))
         clusters = audit.collect()
     arguments = formats.POINT_ARGUMENTS.format(path=path, partitions=partitions, k=k, iterations=iterations)
-    write_report(report_lines(spark, [arguments, *audit_report(clusters)]), f"{output_dir}/report")
+    write_report(report_lines(spark, [arguments, *audit_report(clusters)]), output_dir)
     return local_frame(spark, clusters, audit.schema).withColumns(
         {"start": F.lit(start.tolist())[F.col("cluster_idx")], "n_rejected": F.lit(quarantine.count()).cast("bigint")}
     )
@@ -94,7 +94,11 @@ def run_comparison(
     """
     require_at_least(1, partitions=partitions, k=k)
     require_at_least(0, iterations=iterations)
-    with _point_files(spark, path, dim, output_dir, lambda rows: rows.repartition(partitions)) as (points, _):
+
+    def exactly(rows: DataFrame) -> DataFrame:
+        return spread(rows, partitions).coalesce(partitions)
+
+    with _point_files(spark, path, dim, output_dir, exactly) as (points, _):
         totals = points.agg(*group_counts()).first()
 
         def train_standard() -> tuple[list, Centers]:
@@ -112,7 +116,7 @@ def run_comparison(
         *(formats.TRAINING_TIME.format(model=model.name, ms=model.train_ms) for model in models),
         *(formats.SCORING_TIME.format(model=model.name, ms=model.score_ms) for model in models),
     ]
-    write_report(report_lines(spark, report), f"{output_dir}/report")
+    write_report(report_lines(spark, report), output_dir)
     rows = [
         (model.name, i, model.start[i], model.centers[i], *totals, model.phi, model.train_ms, model.score_ms)
         for model in models

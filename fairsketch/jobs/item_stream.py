@@ -1,7 +1,8 @@
 """Jobs that read a stream of integer lines until a threshold of items is in, and report on them.
 
-Each keeps its state, a ``quarantine`` and its ``report`` in its output folder, and resumes when it is
-run on the same folder again. It also ends when the source does, or after ``timeout`` seconds.
+Each keeps its state, a ``quarantine``, a ``ledger`` with the time and size of every admitted batch and
+its ``report`` in its output folder, and resumes when it is run on the same folder again. It also ends
+when the source does, or after ``timeout`` seconds.
 """
 
 from __future__ import annotations
@@ -60,9 +61,9 @@ def run_sketch_report(
     lines = [formats.SKETCH_ARGUMENTS.format(**arguments), *sketch_summary(figures)]
     if k <= MAX_LISTED_K:
         listing = hitters.select("item", F.format_string(formats.HITTER, "item", "freq", "cm_estimate").alias("line"))
-        write_listing(report_lines(spark, [*lines, formats.HITTER_HEADING]), listing, "item", f"{output_dir}/report")
+        write_listing(report_lines(spark, [*lines, formats.HITTER_HEADING]), listing, "item", output_dir)
     else:
-        write_report(report_lines(spark, lines), f"{output_dir}/report")
+        write_report(report_lines(spark, lines), output_dir)
     return hitters.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in summary.dtypes})
 
 
@@ -76,7 +77,6 @@ def run_distinct_report(
 ) -> DataFrame:
     """Return one row: the admitted items' number, exact distinct count, maximum and number of batches."""
     census = LineCensus(spark, output_dir, threshold).run(source, interval, timeout)
-    census.log_batches()
     summary = summarize_counts(census.counts()).select(
         F.col("n_items").alias("n_processed"),
         "n_distinct",
@@ -85,5 +85,5 @@ def run_distinct_report(
     )
     figures = summary.first()
     lines = [line.format(threshold=threshold, **figures.asDict()) for line in formats.DISTINCT_SUMMARY]
-    write_report(report_lines(spark, lines), f"{output_dir}/report")
+    write_report(report_lines(spark, lines), output_dir)
     return local_frame(spark, [figures], summary.schema)

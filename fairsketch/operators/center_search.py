@@ -2,48 +2,112 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 
-# Points are scored in blocks of this many point-centre pairs, which stay in the CPU cache.
-BLOCK_PAIRS = 2**17
+# Points are handled in blocks whose work arrays hold about this many numbers and stay in the CPU cache.
+BLOCK_NUMBERS = 2**15
+MIN_BLOCK_POINTS = 64
+
+# A grid pays off for many centres in few dimensions. Building it compares every cell with every centre.
+MIN_GRID_CENTERS = 512
+MAX_GRID_DIM = 2
+MAX_GRID_PAIRS = 2**24
+CELLS_PER_CENTER = 4
+MAX_CELL_CANDIDATES = 512
+GRID_BLOCK_POINTS = 1024
 
 
 class CenterSearch:
-    """Ranks centres by one matrix product, and measures directly wherever rounding could decide."""
+    """Looks points up in a grid where there is one, and compares the others with all centres."""
 
     def __init__(self, centers: np.ndarray):
         self.ids = np.sort(np.unique(centers, axis=0, return_index=True)[1]).astype(np.int32)
         self.centers = centers[self.ids]
-        self.origin = np.median(self.centers, axis=0)
+        k, dim = self.centers.shape
+        self.grid = _Grid(self.centers) if k >= MIN_GRID_CENTERS and dim <= MAX_GRID_DIM else None
+        self.origin = self.centers.mean(axis=0)
         shifted = self.centers - self.origin
-        self.weights = np.vstack([-2 * shifted.T, _squared_norms(shifted)])
-        self.rounding = 16 * (centers.shape[1] + 4) * np.finfo(np.float64).eps
+        self.weights = np.ascontiguousarray(-2 * shifted.T)
+        self.norms = np.einsum("ij,ij->i", shifted, shifted)
+        self.rounding = 16 * (dim + 4) * np.finfo(float).eps
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's centre, the lowest on a tie, and the squared distance to it."""
-        best = np.empty(len(points), dtype=np.intp)
-        block = max(1, BLOCK_PAIRS // len(self.centers))
+        best, cost = np.full(len(points), -1), np.empty(len(points))
         with np.errstate(over="ignore", invalid="ignore"):
-            shifted = points - self.origin
-            margins = self.rounding * (_squared_norms(shifted) + self.weights[-1].max())
-            lifted = np.column_stack([shifted, np.ones(len(points))])
-            for start in range(0, len(points), block):
-                rows = slice(start, start + block)
-                best[rows] = self._best(points[rows], lifted[rows] @ self.weights, margins[rows])
-            return self.ids[best], _squared_norms(points - self.centers[best])
-
-    def _best(self, points: np.ndarray, scores: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(points))
-        best = scores.argmin(axis=1)
+            if self.grid is not None:
+                cells = self.grid.cells(points)
+                for rows in _blocks(cells >= 0, GRID_BLOCK_POINTS):
+                    best[rows], cost[rows] = self.grid.nearest(points.take(rows, axis=0), cells[rows])
+            for rows in _blocks(best < 0, max(MIN_BLOCK_POINTS, BLOCK_NUMBERS // max(self.centers.shape))):
+                best[rows], cost[rows] = self._among_all(points.take(rows, axis=0))
+        return self.ids[best], cost
+
+    def _among_all(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank all centres by a matrix product, and measure directly wherever its rounding could decide."""
+        shifted = points - self.origin
+        scores = shifted @ self.weights
+        scores += self.norms
+        rows, best = np.arange(len(points)), scores.argmin(axis=1)
         lowest = scores[rows, best]
         scores[rows, best] = np.inf
-        close = ~(scores[rows, scores.argmin(axis=1)] - lowest > margins)
-        if close.any():
-            axes = zip(points[close].T, self.centers.T)
-            best[close] = sum((point[:, None] - center) ** 2 for point, center in axes).argmin(axis=1)
-        return best
+        lead = scores[rows, scores.argmin(axis=1)] - lowest
+        noise = self.rounding * (np.einsum("ij,ij->i", shifted, shifted) + self.norms.max()) + np.finfo(float).tiny
+        unsure = ~(lead > noise)
+        if unsure.any():
+            best[unsure] = _sum_of_squares(map(np.subtract.outer, points[unsure].T, self.centers.T)).argmin(axis=1)
+        return best, _sum_of_squares((points - self.centers.take(best, axis=0)).T)
+
+
+def _blocks(wanted: np.ndarray, size: int) -> list[np.ndarray]:
+    rows = np.flatnonzero(wanted)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _sum_of_squares(differences: Iterable[np.ndarray]) -> np.ndarray:
+    """Adds from the first dimension to the last, as the SQL expression does, so both give the same bits."""
+    return sum(difference * difference for difference in differences)
+
+
+class _Grid:
+    """Cells between quantiles of the centres, each with the few centres that can be nearest to a point in it.
+
+    A centre is ruled out if its least distance to the cell exceeds another centre's greatest.
+    """
+
+    def __init__(self, centers: np.ndarray):
+        k, dim = centers.shape
+        side = max(1, int(min(CELLS_PER_CENTER * k, MAX_GRID_PAIRS / k) ** (1 / dim)))
+        self.axes = centers.T.copy()
+        self.edges = np.quantile(centers, np.linspace(0, 1, side + 1), axis=0).T
+        low, high, axes = self.edges[:, :-1, None], self.edges[:, 1:, None], self.axes[:, None, :]
+        least, greatest = (axes - axes.clip(low, high)) ** 2, np.maximum(axes - low, high - axes) ** 2
+
+        def in_slab(bounds: np.ndarray, slab: int) -> np.ndarray:
+            return reduce(lambda cells, axis: (cells[:, None] + axis).reshape(-1, k), bounds[1:], bounds[0, [slab]])
+
+        reach = np.vstack([in_slab(least, i) <= in_slab(greatest, i).min(axis=1, keepdims=True) for i in range(side)])
+        self.candidates = reach.nonzero()[1].astype(np.int32)
+        self.sizes = reach.sum(axis=1)
+        self.offsets = self.sizes.cumsum() - self.sizes
 
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """Each point's cell, or -1 outside the grid and in cells too crowded to be of help."""
+        side = self.edges.shape[1] - 1
+        position = [np.searchsorted(edges[1:-1], axis) for edges, axis in zip(self.edges, points.T)]
+        cells = np.ravel_multi_index(position, [side] * len(position))
+        inside = ((self.edges[:, 0] <= points) & (points <= self.edges[:, -1])).all(axis=1)
+        return np.where(inside & (self.sizes[cells] <= MAX_CELL_CANDIDATES), cells, -1)
 
-def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    """Row sums of squares, added from the first dimension to the last as the SQL expression adds them."""
-    return sum(np.square(vectors.T, order="C"))
+    def nearest(self, points: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Measure each point against its cell's candidates, with all these runs laid end to end."""
+        sizes = self.sizes[cells]
+        starts = sizes.cumsum() - sizes
+        candidates = self.candidates[np.arange(sizes.sum()) + np.repeat(self.offsets[cells] - starts, sizes)]
+        distances = _sum_of_squares(np.repeat(x, sizes) - axis.take(candidates) for x, axis in zip(points.T, self.axes))
+        least = np.minimum.reduceat(distances, starts)
+        closest = np.flatnonzero(distances == np.repeat(least, sizes))
+        return candidates[closest[np.searchsorted(closest, starts)]], least

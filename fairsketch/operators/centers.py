@@ -53,10 +53,10 @@ def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     return local_frame(spark, enumerate(as_centers(centers).tolist()), CENTER_SCHEMA)
 
 
-def write_centers(spark: SparkSession, centers: Centers, path: str) -> None:
-    """Store a model as a table of ``cluster_idx`` and ``center``."""
-    write_table(centers_frame(spark, centers).coalesce(1), path)
+def write_centers(spark: SparkSession, centers: Centers, folder: str) -> None:
+    """Store a model as the table ``<folder>/centers`` of ``cluster_idx`` and ``center``."""
+    write_table(centers_frame(spark, centers).coalesce(1), folder, "centers")
 
 
-def read_centers(spark: SparkSession, path: str) -> Centers:
-    return collect_centers(spark.read.schema(CENTER_SCHEMA).parquet(path))
+def read_centers(spark: SparkSession, folder: str) -> Centers:
+    return collect_centers(spark.read.schema(CENTER_SCHEMA).parquet(f"{folder}/centers"))

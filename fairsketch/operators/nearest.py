@@ -98,7 +98,8 @@ def _by_generated_code(
 
 def _unpacked(points: DataFrame, cluster: str = "cluster_idx", cost: str = "sq_dist") -> DataFrame:
     # A cluster that cannot be null keeps joins from pushing a filter, and a second search, under this one.
-    return points.selectExpr("* EXCEPT (_found)", f"coalesce(_found.cluster_idx, 0) AS {cluster}", f"_found.sq_dist AS {cost}")
+    never_null = f"coalesce(_found.cluster_idx, 0) AS {cluster}"
+    return points.selectExpr("* EXCEPT (_found)", never_null, f"_found.sq_dist AS {cost}")
 
 
 def _searched(centers: Centers) -> Column:

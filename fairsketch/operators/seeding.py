@@ -29,9 +29,8 @@ def draw_points(points: DataFrame, k: int, seed: int, id_column: str, draws: int
     total = points.count()
     if total < k:
         raise ValueError(f"cannot draw {k} centres from {total} points")
-    tickets = points.selectExpr(f"explode(sequence(1, {draws})) AS draw_no", id_column, "features AS center").withColumn(
-        "ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw_no", id_column), 1)
-    )
+    entries = points.selectExpr(f"explode(sequence(1, {draws})) AS draw_no", id_column, "features AS center")
+    tickets = entries.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw_no", id_column), 1))
     position = F.row_number().over(Window.partitionBy("draw_no").orderBy("ticket", id_column)) - 1
     candidates = 2 * k + 64
     while True:

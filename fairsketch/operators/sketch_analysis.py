@@ -27,9 +27,9 @@ def largest_changes(items: DataFrame, is_late: Column, spec: SketchSpec, k: int)
         .agg(F.sum(F.when(is_late, 1).otherwise(-1)).alias("freq"))
     )
     with cached(changes):
-        estimated = Sketch.of_counts(changes, spec).estimate(changes)
-        sized = estimated.selectExpr("item", "cs_estimate AS est_change", "freq AS true_change", "abs(cs_estimate) AS size")
-        return checkpointed(top_k(sized, k, "size").drop("size", "rank"))
+        estimated = Sketch.of_counts(changes, spec).estimate(changes).withColumn("size", F.abs("cs_estimate"))
+        largest = checkpointed(top_k(estimated, k, "size"))
+    return largest.selectExpr("item", "cs_estimate AS est_change", "freq AS true_change")
 
 
 def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:

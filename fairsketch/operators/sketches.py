@@ -156,14 +156,16 @@ class Sketch:
         grid = grid.selectExpr(f"int(id div {width}) AS row_idx", f"int(id % {width}) AS bucket")
         return grid.join(self.cells, list(CELL), "left").fillna(0)
 
-    def save(self, path: str) -> None:
-        """Store the cells as a Parquet table, with coefficients, prime and width in a file beside them."""
-        write_table(self.cells, path)
-        Folder(self.cells.sparkSession, path).create_text(SPEC_FILE, self.spec.to_json())
+    def save(self, folder: str) -> None:
+        """Store the cells as the table ``<folder>/sketch``, with coefficients, prime and width beside them."""
+        write_table(self.cells, folder, "sketch")
+        Folder(self.cells.sparkSession, f"{folder}/sketch").create_text(SPEC_FILE, self.spec.to_json())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Sketch:
-        stored = cls(SketchSpec.from_json(Folder(spark, path).read_text(SPEC_FILE)), spark.read.parquet(path))
+    def load(cls, spark: SparkSession, folder: str) -> Sketch:
+        """The sketch that ``save`` stored in ``folder``."""
+        table = Folder(spark, f"{folder}/sketch")
+        stored = cls(SketchSpec.from_json(table.read_text(SPEC_FILE)), spark.read.parquet(table.path))
         return replace(stored, by=tuple(stored.cells.drop(*CELL, *stored.counters).columns))
 
 

@@ -42,7 +42,8 @@ class Pass(NamedTuple):
 
 def lloyd_step(assigned: DataFrame, dim: int, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """The standard step: every centre moves to the mean of its points, whatever their labels."""
-    return assigned.groupBy(*by, "cluster_idx").agg(mean_vector("features", dim).alias("center"), *cost_totals(), *extra)
+    center = mean_vector("features", dim).alias("center")
+    return assigned.groupBy(*by, "cluster_idx").agg(center, *cost_totals(), *extra)
 
 
 def move_centers(points: DataFrame, centers: Centers, step: Step = lloyd_step) -> DataFrame:

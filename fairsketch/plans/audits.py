@@ -41,9 +41,9 @@ def assign_nearest_center(
     Rows without usable features go to a quarantine.
     """
     output = run_dir(spark, "assign_nearest_center", output_dir)
-    write_table(unusable_rows(read_table(spark, data_dir, "profile_points"), PROFILE_DIM), f"{output}/quarantine")
+    write_table(unusable_rows(read_table(spark, data_dir, "profile_points"), PROFILE_DIM), output, "quarantine")
     assigned = assign(profiles(spark, data_dir), supplied_centers(spark, data_dir, center_set))
-    clusters = write_table(assigned.withColumn("distance", F.sqrt("sq_dist")), f"{output}/clusters", ["cluster_idx"])
+    clusters = write_table(assigned.withColumn("distance", F.sqrt("sq_dist")), output, "clusters", ["cluster_idx"])
     return clusters.select("profile_id", "grp", "cluster_idx", "distance", "sq_dist")
 
 
@@ -76,10 +76,9 @@ def cluster_statistics(spark: SparkSession, data_dir: str, center_set: str = "ci
 
 def cluster_group_moments(spark: SparkSession, data_dir: str, center_set: str = "profile") -> DataFrame:
     """Count, mean vector and scatter of each group in each cluster of profiles, one row per dimension."""
-    moments = group_moments(assign(profiles(spark, data_dir), supplied_centers(spark, data_dir, center_set)), PROFILE_DIM)
-    return moments.select("*", coordinates("mean", "mean_coord")).select(
-        "cluster_idx", "grp", "dim", "n", "mean_coord", "sse"
-    )
+    assigned = assign(profiles(spark, data_dir), supplied_centers(spark, data_dir, center_set))
+    moments = group_moments(assigned, PROFILE_DIM).select("*", coordinates("mean", "mean_coord"))
+    return moments.select("cluster_idx", "grp", "dim", "n", "mean_coord", "sse")
 
 
 def fair_cluster_parameters(spark: SparkSession, data_dir: str, center_set: str = "city") -> DataFrame:
@@ -97,7 +96,9 @@ def group_cost_quantiles(
     return audit.cost_quantiles(pickups(spark, data_dir), supplied_centers(spark, data_dir, center_set), percents)
 
 
-def worst_served_points(spark: SparkSession, data_dir: str, center_set: str = "city_next", count: int = 20) -> DataFrame:
+def worst_served_points(
+    spark: SparkSession, data_dir: str, center_set: str = "city_next", count: int = 20
+) -> DataFrame:
     """In each cluster, the pickups of each group that lie farthest from the centre."""
     centers = supplied_centers(spark, data_dir, center_set)
     return audit.worst_served(pickups(spark, data_dir), centers, "point_id", count)
@@ -110,7 +111,9 @@ def daily_fairness_trend(spark: SparkSession, data_dir: str, center_set: str = "
     return days.selectExpr("date AS pickup_date", "n", "delta", "cost_a", "cost_b", "phi", "trailing_phi AS phi_7d")
 
 
-def cluster_migration(spark: SparkSession, data_dir: str, old_set: str = "city", new_set: str = "city_next") -> DataFrame:
+def cluster_migration(
+    spark: SparkSession, data_dir: str, old_set: str = "city", new_set: str = "city_next"
+) -> DataFrame:
     """Who changes cluster and who ends up closer, by group, when new centres replace the old."""
     return audit.migration(pickups(spark, data_dir), *supplied_sets(spark, data_dir, [old_set, new_set]))
 
@@ -145,5 +148,5 @@ def cluster_report_text(
     """Write the audit of supplied centres as the fixed-format text report, and return its numbered lines."""
     clusters = audit.cluster_audit(pickups(spark, data_dir), supplied_centers(spark, data_dir, center_set))
     report = report_lines(spark, audit_report(clusters.collect()))
-    write_report(report, f"{run_dir(spark, 'cluster_report_text', output_dir)}/report")
+    write_report(report, run_dir(spark, "cluster_report_text", output_dir))
     return report

@@ -51,14 +51,16 @@ WITH moments AS (
     FROM {assigned_pickups("city")} GROUP BY cluster_idx, grp)
 SELECT c.cluster_idx, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b,
        coalesce(a.share, 0) AS alpha, coalesce(b.share, 0) AS beta,
-       coalesce(a.spread, 0) AS fixed_a, coalesce(b.spread, 0) AS fixed_b, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS ell
+       coalesce(a.spread, 0) AS fixed_a, coalesce(b.spread, 0) AS fixed_b,
+       sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS ell
 FROM {centers("city")} c
 LEFT JOIN moments a ON a.cluster_idx = c.cluster_idx AND a.grp = 'A'
 LEFT JOIN moments b ON b.cluster_idx = c.cluster_idx AND b.grp = 'B'
 """
 
 WORST_SERVED_POINTS = f"""
-SELECT cluster_idx, grp, row_number() OVER (PARTITION BY cluster_idx, grp ORDER BY sq_dist DESC, point_id)::INT AS rank_no,
+SELECT cluster_idx, grp,
+       row_number() OVER (PARTITION BY cluster_idx, grp ORDER BY sq_dist DESC, point_id)::INT AS rank_no,
        point_id, sq_dist
 FROM {assigned_pickups("city_next")} WHERE grp IN ('A', 'B') QUALIFY rank_no <= 20
 """
@@ -100,6 +102,7 @@ clusters AS (
 SELECT 1 AS line_no, printf('N = %d, NA = %d, NB = %d', n, n_a, n_b) AS line FROM overall
 UNION ALL SELECT 2, printf('Delta(U,C) = %.6f', delta) FROM overall
 UNION ALL SELECT 3, printf('Phi(A,B,C) = %.6f', phi) FROM overall
-UNION ALL SELECT 4 + i, printf('i = %d, center = (%.6f,%.6f), NA%d = %d, NB%d = %d', i, center[1], center[2], i, n_a, i, n_b)
+UNION ALL SELECT 4 + i, printf('i = %d, center = (%.6f,%.6f), NA%d = %d, NB%d = %d',
+                               i, center[1], center[2], i, n_a, i, n_b)
 FROM clusters
 """

@@ -18,7 +18,7 @@ def item_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the exact histogram by descending frequency, with each item's rank, and return it."""
     with cached(item_counts(spark, data_dir)) as counts:
         ranked = with_rank(counts).withColumnRenamed("rank", "freq_rank")
-        return write_table(frequency.by_frequency(ranked), f"{run_dir(spark, 'item_frequencies', output_dir)}/histogram")
+        return write_table(frequency.by_frequency(ranked), run_dir(spark, "item_frequencies", output_dir), "histogram")
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,9 @@ def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.not_seen(counts, read_table(spark, data_dir, "item_history"))
 
 
-def upsert_item_history(spark: SparkSession, data_dir: str, day_no: int = 1, output_dir: str | None = None) -> DataFrame:
+def upsert_item_history(
+    spark: SparkSession, data_dir: str, day_no: int = 1, output_dir: str | None = None
+) -> DataFrame:
     """Merge the day's items into a stored copy of the history, and return it with each row's outcome."""
     history = frequency.ItemHistory(spark, f"{run_dir(spark, 'upsert_item_history', output_dir)}/history")
     history.initialize(read_table(spark, data_dir, "item_history"))
@@ -62,5 +64,5 @@ def distinct_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary per feed, and estimate from those alone the distinct items of each feed and of all."""
     summaries = frequency.distinct_summaries(with_feed(events(spark, data_dir)), ["feed"])
-    stored = write_table(summaries, f"{run_dir(spark, 'approx_distinct_items', output_dir)}/summaries")
+    stored = write_table(summaries, run_dir(spark, "approx_distinct_items", output_dir), "summaries")
     return frequency.distinct_estimates(stored)

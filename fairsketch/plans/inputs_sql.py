@@ -6,8 +6,8 @@ plans by a different route.
 
 
 def _points(table: str, dim: int) -> str:
-    finite = "len(list_filter(features, lambda v: isfinite(v)))"
-    return f"(SELECT *, features[1] AS x, features[2] AS y FROM {table} WHERE len(features) = {dim} AND {finite} = {dim})"
+    usable = f"len(features) = {dim} AND len(list_filter(features, lambda v: isfinite(v))) = {dim}"
+    return f"(SELECT *, features[1] AS x, features[2] AS y FROM {table} WHERE {usable})"
 
 
 PICKUPS = _points("geo_points", 2)
@@ -24,7 +24,8 @@ PARSED_POINT_LINES = f"""(
                try_cast(regexp_replace(fields[1], '{_SPACE}', '', 'g') AS DOUBLE) AS x,
                try_cast(regexp_replace(fields[2], '{_SPACE}', '', 'g') AS DOUBLE) AS y,
                coalesce(len(fields) = 3 AND regexp_full_match(fields[1], '{_DECIMAL}')
-                        AND regexp_full_match(fields[2], '{_DECIMAL}') AND isfinite(x) AND isfinite(y), false) AS is_valid
+                        AND regexp_full_match(fields[2], '{_DECIMAL}')
+                        AND isfinite(x) AND isfinite(y), false) AS is_valid
         FROM point_lines))"""
 
 PARSED_ITEM_LINES = f"""(
@@ -55,10 +56,11 @@ def squared_distance(left: str, right: str, dim: int) -> str:
 
 
 def _assigned(points: str, key: str, dim: int, center_set: str) -> str:
+    distance = squared_distance("features", "center", dim)
     return f"""(
         SELECT p.*, best.cluster_idx, best.sq_dist
         FROM {points} p JOIN (
-            SELECT {key}, min({{'sq_dist': {squared_distance("features", "center", dim)}, 'cluster_idx': cluster_idx}}) AS best
+            SELECT {key}, min({{'sq_dist': {distance}, 'cluster_idx': cluster_idx}}) AS best
             FROM {points}, {centers(center_set)} GROUP BY {key}) USING ({key}))"""
 
 
@@ -75,7 +77,8 @@ def assigned_profiles(center_set: str) -> str:
 def hitters(counts: str, k: int | str, by: str = "") -> str:
     """The top ``k`` rows of a histogram with their ``freq_rank``, ties included."""
     partition = f"PARTITION BY {by}" if by else ""
-    return f"(SELECT *, rank() OVER ({partition} ORDER BY freq DESC) AS freq_rank FROM {counts} QUALIFY freq_rank <= {k})"
+    rank = f"rank() OVER ({partition} ORDER BY freq DESC)"
+    return f"(SELECT *, {rank} AS freq_rank FROM {counts} QUALIFY freq_rank <= {k})"
 
 
 def hashed(rows: str, hashes: str, depth: int | str, width: int | str) -> str:
@@ -100,7 +103,8 @@ def dense_cells(counts: str, hashes: str, depth: int, width: int) -> str:
         SELECT row_idx::INT AS row_idx, bucket::INT AS bucket,
                coalesce(cm, 0)::BIGINT AS cm_counter, coalesce(cs, 0)::BIGINT AS cs_counter
         FROM range({depth}) d(row_idx) CROSS JOIN range({width}) w(bucket)
-        LEFT JOIN (SELECT row_idx, cm_bucket AS bucket, sum(freq) AS cm FROM {rows} GROUP BY ALL) USING (row_idx, bucket)
+        LEFT JOIN (SELECT row_idx, cm_bucket AS bucket, sum(freq) AS cm FROM {rows} GROUP BY ALL)
+            USING (row_idx, bucket)
         LEFT JOIN (SELECT row_idx, cs_bucket AS bucket, sum(sign * freq) AS cs FROM {rows} GROUP BY ALL)
             USING (row_idx, bucket))"""
 
@@ -109,7 +113,8 @@ def estimated(counts: str, hashes: str, depth: int | str, width: int | str, by:
     """A histogram with each item's estimates. An item that only has to be looked up takes part with ``freq`` 0."""
     keys = f"{by}, " if by else ""
     return f"""(
-        SELECT {keys}item, freq, min(cm)::BIGINT AS cm_estimate, list_sort(list(cs))[count(*) // 2 + 1]::BIGINT AS cs_estimate
+        SELECT {keys}item, freq, min(cm)::BIGINT AS cm_estimate,
+               list_sort(list(cs))[count(*) // 2 + 1]::BIGINT AS cs_estimate
         FROM (SELECT *, sum(freq) OVER (PARTITION BY {keys}row_idx, cm_bucket) AS cm,
                      sign * sum(sign * freq) OVER (PARTITION BY {keys}row_idx, cs_bucket) AS cs
               FROM {hashed(counts, hashes, depth, width)})

@@ -11,7 +11,7 @@ from fairsketch.functions.groups import in_either_group
 from fairsketch.functions.vectors import coordinates, planar
 from fairsketch.operators import per_key, seeding, training
 from fairsketch.operators.audit import cluster_audit, score_models
-from fairsketch.operators.centers import Centers, as_centers, write_centers
+from fairsketch.operators.centers import as_centers, write_centers
 from fairsketch.operators.fair import cluster_parameters, fair_step, shared_weight_step, solve_shared
 from fairsketch.operators.nearest import assign
 from fairsketch.plans.inputs import (
@@ -38,10 +38,6 @@ def _by_coordinate(clusters: DataFrame, *columns) -> DataFrame:
     return clusters.select("*", coordinates("center")).select("cluster_idx", "dim", *columns)
 
 
-def _store(spark: SparkSession, centers: Centers, job: str, output_dir: str | None) -> None:
-    write_centers(spark, centers, f"{run_dir(spark, job, output_dir)}/centers")
-
-
 def init_random_centers(
     spark: SparkSession, data_dir: str, k: int = 16, draws: int = 25, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -68,7 +64,7 @@ def lloyd_kmeans(
     """Train k-means on the profiles from supplied centres, store the model, and return it with cluster sizes."""
     points = profiles(spark, data_dir)
     centers = training.train(points, supplied_centers(spark, data_dir, center_set), iterations)
-    _store(spark, centers, "lloyd_kmeans", output_dir)
+    write_centers(spark, centers, run_dir(spark, "lloyd_kmeans", output_dir))
     return _by_coordinate(cluster_audit(points, centers), "coord", "n")
 
 
@@ -83,7 +79,7 @@ def standard_kmeans(
     """Train and store the label-blind baseline, which seeds itself and stops early, and score it."""
     points = profiles(spark, data_dir)
     centers = seeding.standard_centers(points, k, max_iterations, seed)
-    _store(spark, centers, "standard_kmeans", output_dir)
+    write_centers(spark, centers, run_dir(spark, "standard_kmeans", output_dir))
     return _by_coordinate(cluster_audit(points, centers), "coord", "n", "delta", "phi")
 
 
@@ -141,7 +137,7 @@ def fairest_of_starts(
         scores = score_models(data, models).collect()
     lowest = min(score.phi for score in scores)
     chosen = min(score.model for score in scores if score.phi <= lowest * (1 + SAME_OBJECTIVE))
-    _store(spark, models[chosen], "fairest_of_starts", output_dir)
+    write_centers(spark, models[chosen], run_dir(spark, "fairest_of_starts", output_dir))
     rows = [(names[score.model], score.delta, score.phi, score.model == chosen) for score in scores]
     return local_frame(spark, rows, "center_set string, delta double, phi double, chosen boolean")
 
@@ -184,7 +180,7 @@ def fair_lloyd(
     """Train fair k-means on the profiles, balancing the groups inside each cluster, and store the model."""
     points = profiles(spark, data_dir)
     centers = training.train(points, supplied_centers(spark, data_dir, center_set), iterations, fair_step)
-    _store(spark, centers, "fair_lloyd", output_dir)
+    write_centers(spark, centers, run_dir(spark, "fair_lloyd", output_dir))
     return _by_coordinate(cluster_audit(points, centers), "coord", "phi")
 
 
@@ -194,11 +190,13 @@ def fair_lloyd_shared_weight(
     """Train fair k-means with one weight for all clusters, which balances overall costs, and store the model."""
     points = pickups(spark, data_dir).where(in_either_group())
     centers = training.train(points, supplied_centers(spark, data_dir, center_set), iterations, shared_weight_step)
-    _store(spark, centers, "fair_lloyd_shared_weight", output_dir)
+    write_centers(spark, centers, run_dir(spark, "fair_lloyd_shared_weight", output_dir))
     return cluster_audit(points, centers).select("cluster_idx", *planar("center", "center_"), "cost_a", "cost_b")
 
 
-def fair_lloyd_per_fleet(spark: SparkSession, data_dir: str, center_set: str = "city", iterations: int = 5) -> DataFrame:
+def fair_lloyd_per_fleet(
+    spark: SparkSession, data_dir: str, center_set: str = "city", iterations: int = 5
+) -> DataFrame:
     """The supplied centres after fair training on each fleet's own pickups."""
     points = pickups(spark, data_dir)
     starts = per_key.common_start(points, "fleet_id", supplied_centers(spark, data_dir, center_set))
@@ -213,7 +211,8 @@ def price_of_fairness(spark: SparkSession, data_dir: str, center_set: str = "cit
     def either_step(assigned: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
         """The fair step also yields plain means, so both models can share each pass."""
         is_standard = F.col("model") == names.index("standard")
-        return fair_step(assigned, dim, by).withColumn("center", F.when(is_standard, F.col("mean")).otherwise(F.col("center")))
+        center = F.when(is_standard, F.col("mean")).otherwise(F.col("center"))
+        return fair_step(assigned, dim, by).withColumn("center", center)
 
     start = supplied_centers(spark, data_dir, center_set)
     trace = training.objective_trace(pickups(spark, data_dir), [start, start], iterations, either_step)

@@ -42,8 +42,8 @@ def ingest_point_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Split raw lines into the typed table ``points`` and a ``quarantine``; return each line's verdict from both."""
     output = run_dir(spark, "ingest_point_files", output_dir)
     parsed = _parsed_lines(spark, data_dir)
-    points = write_table(accepted(parsed).select("line_id", "x", "y", "grp"), f"{output}/points")
-    quarantine = write_table(rejected(parsed).select("line_id", "file_name", "line", "reason"), f"{output}/quarantine")
+    points = write_table(accepted(parsed).select("line_id", "x", "y", "grp"), output, "points")
+    quarantine = write_table(rejected(parsed).select("line_id", "file_name", "line", "reason"), output, "quarantine")
     return points.unionByName(quarantine, allowMissingColumns=True).selectExpr(
         "line_id", "reason IS NULL AS is_valid", "x", "y", "grp", "reason"
     )
@@ -51,6 +51,5 @@ def ingest_point_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def split_points_by_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the pickups of each group as text files for the clustering jobs, and return them as read back."""
-    folder = f"{run_dir(spark, 'split_points_by_group', output_dir)}/groups"
-    write_group_files(pickups(spark, data_dir), folder)
-    return read_points(spark, folder, PICKUP_DIM).select("grp", *planar("features"))
+    path = write_group_files(pickups(spark, data_dir), run_dir(spark, "split_points_by_group", output_dir))
+    return read_points(spark, path, PICKUP_DIM).select("grp", *planar("features"))

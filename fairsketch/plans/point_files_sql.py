@@ -3,7 +3,8 @@
 from fairsketch.plans.inputs_sql import N_A_AND_N_B, PARSED_POINT_LINES, PICKUPS
 
 POINT_FILE_PROFILE = f"""
-SELECT file_name, count(*) AS n_lines, count(x) AS n, {N_A_AND_N_B}, count(DISTINCT (x, y)) FILTER (is_valid) AS n_places,
+SELECT file_name, count(*) AS n_lines, count(x) AS n, {N_A_AND_N_B},
+       count(DISTINCT (x, y)) FILTER (is_valid) AS n_places,
        min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y
 FROM {PARSED_POINT_LINES} GROUP BY file_name
 """

@@ -17,9 +17,9 @@ from fairsketch.sources.tables import read_table
 def _stored(sketch: Sketch, job: str, output_dir: str | None) -> Sketch:
     """Save a sketch and return it as loaded, so that nothing after this reads the items."""
     spark = sketch.cells.sparkSession
-    path = f"{run_dir(spark, job, output_dir)}/sketch"
-    sketch.save(path)
-    return Sketch.load(spark, path)
+    folder = run_dir(spark, job, output_dir)
+    sketch.save(folder)
+    return Sketch.load(spark, folder)
 
 
 def _answer_probes(spark: SparkSession, data_dir: str, spec: SketchSpec) -> DataFrame:
@@ -38,7 +38,8 @@ def count_min_build(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a Count-Min sketch of all items with its hash functions, and return every cell."""
-    sketch = Sketch.of_items(events(spark, data_dir), stored_spec(spark, data_dir, hashes, depth, width, [COUNT_MIN]))
+    spec = stored_spec(spark, data_dir, hashes, depth, width, [COUNT_MIN])
+    sketch = Sketch.of_items(events(spark, data_dir), spec)
     return _stored(sketch, "count_min_build", output_dir).dense().withColumnRenamed("cm_counter", "counter")
 
 
@@ -51,7 +52,8 @@ def count_sketch_build(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a Count Sketch of all items with its hash functions, and return every cell."""
-    sketch = Sketch.of_items(events(spark, data_dir), stored_spec(spark, data_dir, hashes, depth, width, [COUNT_SKETCH]))
+    spec = stored_spec(spark, data_dir, hashes, depth, width, [COUNT_SKETCH])
+    sketch = Sketch.of_items(events(spark, data_dir), spec)
     return _stored(sketch, "count_sketch_build", output_dir).dense().withColumnRenamed("cs_counter", "counter")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,12 +49,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a narrow join side now, and mark it for broadcast if it has few enough rows.
+    """Compute a narrow join side now, and broadcast it if it has few enough rows.
 
     A larger one is joined through a shuffle, in which adaptive execution splits hot keys.
     """
-    stored = checkpointed(frame)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
 def is_cached(frame: DataFrame) -> bool:

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop the files of a checkpoint() once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Arrow batches are limited by their rows. Any other byte limit makes Spark measure the batch after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Training builds a plan per iteration. Recording a Python call site for every expression slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

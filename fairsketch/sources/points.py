@@ -41,12 +41,14 @@ def read_points(spark: SparkSession, path: str, dim: int) -> DataFrame:
     return accepted(parse_points(read_point_lines(spark, path), dim)).select("features", "grp")
 
 
-def write_group_files(points: DataFrame, path: str) -> None:
-    """Write the points of each group as lines ``x1,...,xd,label`` to ``grp=A`` and ``grp=B``.
+def write_group_files(points: DataFrame, folder: str) -> str:
+    """Write each group's points as lines ``x1,...,xd,label``; return the path that holds ``grp=A`` and ``grp=B``.
 
     Doubles are printed with as many digits as it takes to read them back exactly. Each task
     writes its own files, so the larger group is not funnelled through one writer.
     """
+    path = f"{folder}/groups"
     line = F.concat_ws(",", F.col("features").cast("array<string>"), "grp")
     writer = points.where(in_either_group()).select("grp", line).write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("grp").text(path)
+    return path

@@ -10,28 +10,31 @@ from pyspark.sql import functions as F
 from fairsketch.runtime import local_frame
 from fairsketch.sources.files import Folder
 
+REPORT = "report"
+
 
 def report_lines(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     """Number the lines of a short report from 1."""
     return local_frame(spark, enumerate(lines, start=1), "line_no int, line string")
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a short report, in order, as the only text file in the folder ``path``."""
-    report.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+def write_report(report: DataFrame, folder: str) -> None:
+    """Write a short report, in order, as the only text file in ``<folder>/report``."""
+    report.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(f"{folder}/{REPORT}")
 
 
-def write_listing(heading: DataFrame, listing: DataFrame, order_by: str, path: str) -> None:
+def write_listing(heading: DataFrame, listing: DataFrame, order_by: str, folder: str) -> None:
     """Write a short report followed by a listing of any length, ordered by one of its columns.
 
     The sort is distributed. A long listing becomes several files that read in order by name.
     """
     lines = heading.unionByName(listing.select(order_by, "line"), allowMissingColumns=True)
-    lines.orderBy(F.asc_nulls_last("line_no"), order_by).select("line").write.mode("overwrite").text(path)
+    ordered = lines.orderBy(F.asc_nulls_last("line_no"), order_by).select("line")
+    ordered.write.mode("overwrite").text(f"{folder}/{REPORT}")
 
 
-def read_report(spark: SparkSession, path: str) -> Iterator[str]:
+def read_report(spark: SparkSession, folder: str) -> Iterator[str]:
     """The lines of a written report, in order and one file at a time."""
-    folder = Folder(spark, path)
-    for name in folder.names("part-"):
-        yield from folder.read_text(name).splitlines()
+    report = Folder(spark, f"{folder}/{REPORT}")
+    for name in report.names("part-"):
+        yield from report.read_text(name).splitlines()

@@ -60,7 +60,7 @@ class Replay:
         pending = [number for number in range(len(ranges)) if not self.inbox.exists(f"delivery-{number}/_SUCCESS")]
         for number in pending:
             rows = self.table.where(F.col(self.order_by).between(*ranges[number]))
-            write_table(rows, f"{self.inbox.path}/delivery-{number}")
+            write_table(rows, self.inbox.path, f"delivery-{number}")
             yield self.stream()
         if ranges and not pending:
             yield self.stream()

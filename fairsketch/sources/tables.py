@@ -42,8 +42,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``frame`` the whole content of the Parquet table at ``path``, and return that table."""
+def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``frame`` the whole content of the Parquet table ``<folder>/<name>``, and return that table.
+
+    Like every sink of this library, it leaves all else in the folder alone.
+    """
+    path = f"{folder}/{name}"
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
     frame.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -49,7 +49,7 @@ class VersionedTable:
         return next(filter(self.has, candidates), None)
 
     def write(self, frame: DataFrame, version: int) -> None:
-        write_table(frame.selectExpr(*self.columns), self._path(version))
+        write_table(frame.selectExpr(*self.columns), self.folder.path, f"version={version:d}")
 
     def read(self, version: int | None) -> DataFrame:
         """The rows of one version, or no rows for ``None``."""

@@ -4,23 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fairsketch.operators.frequency import histogram, readable
 from fairsketch.operators.ranking import top_k
-from fairsketch.runtime import cached, local_frame, require_at_least
-from fairsketch.sources.files import Folder
+from fairsketch.runtime import cached, require_at_least
 from fairsketch.sources.lines import accepted, parse_items, rejected
 from fairsketch.sources.versions import UpsertTable, VersionedTable
 from fairsketch.streaming.job import StreamJob
 
-ARROW_BATCHES_PER_CHUNK = 100
-
 
 def key_schema(by: Sequence[str]) -> str:
     """The start of a table schema for streams that are told apart by the string columns ``by``."""
@@ -99,34 +93,30 @@ class RunningHistogram(StreamJob):
 
 
 class SeenItems(StreamJob):
-    """Appends each item to a table when it first arrives, per stream. Nothing expires."""
+    """Appends each item to a table when it first arrives, per stream. Nothing expires.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send every occurrence of a
+    dominant item to one task. An aggregation has one. It keeps the start times of the first and
+    the latest micro-batch that held an item, which are equal exactly while the item is new.
+    """
 
+    output_mode = "update"
     unbounded_state = True
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
         super().__init__(spark, path)
         self.by = by
-        self.table = Folder(spark, f"{path}/seen")
+        self.seen = VersionedTable(spark, f"{path}/seen", f"{key_schema(by)}item bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # On a stream, dropDuplicates has no map-side step and would send every occurrence of a
-        # dominant item to one task. So each task first drops the repeats within a chunk of its rows.
-        def thin_out(batches):
-            while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
-                rows = pa.Table.from_batches(chunk)
-                yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-        items = readable(stream).select(*self.by, "item")
-        return items.mapInArrow(thin_out, items.schema).dropDuplicates()
+        arrivals = readable(stream).withColumn("micro_batch_time", F.current_timestamp())
+        return arrivals.groupBy(*self.by, "item").agg(F.expr("min(micro_batch_time) = max(micro_batch_time) AS is_new"))
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.table.path)
+    def commit(self, batch: DataFrame, version: int) -> None:
+        self.seen.write(batch.where("is_new"), version)
 
     def result(self) -> DataFrame:
-        schema = f"{key_schema(self.by)}item bigint"
-        if not self.table.exists():
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.table.path)
+        return self.seen.log().drop("version")
 
 
 class FrequentItems(StreamJob):

@@ -6,9 +6,10 @@ import json
 import math
 import time
 from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fairsketch.sources.files import Folder
 
@@ -60,10 +61,7 @@ class StreamJob:
         """Store what one micro-batch changes. Set ``finished`` when no more input is wanted."""
         raise NotImplementedError
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.commit)
-
-    def run(self, source: Source, interval: str | None = None, timeout: float | None = None):
+    def run(self, source: Source, interval: str | None = None, timeout: float | None = None) -> Self:
         """Process the source until the job is finished or ``timeout`` seconds have passed; return the job.
 
         Without an ``interval`` the run also ends once all available input is processed. With one,
@@ -87,7 +85,7 @@ class StreamJob:
     def _start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        writer = self.sink(writer.option("checkpointLocation", f"{self.path}/checkpoint"))
+        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self.commit)
         session = stream.sparkSession.conf
         added = [key for key in LARGE_STATE_SETTINGS if self.unbounded_state and session.get(key, None) is None]
         # A query copies the session's settings when it starts, so the session can be put back at once.

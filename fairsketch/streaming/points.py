@@ -51,7 +51,8 @@ class PointScoring(StreamJob):
 
     def result(self) -> DataFrame:
         """Count, mean and largest cost per cluster and group, with all other labels as ``other``."""
-        return self.totals.snapshot().selectExpr("cluster_idx", "grp", "n", "cost_sum / n AS mean_sq_dist", "max_sq_dist")
+        totals = self.totals.snapshot()
+        return totals.selectExpr("cluster_idx", "grp", "n", "cost_sum / n AS mean_sq_dist", "max_sq_dist")
 
 
 class _Delivery:

@@ -60,7 +60,8 @@ class ThresholdJob(StreamJob):
             closed = self._all_closed(ledger)
             self.store(batch.join(ledger, [*self.by, "batch_id"], "left_semi"), version)
             # The ledger goes last: a version that has one is complete in all tables.
-            self.ledger.write(ledger.coalesce(1), version)
+            self.ledger.write(ledger.hint("rebalance"), version)
+            _log_batches(ledger)
         self.finished = closed
 
     def committed(self) -> list[int]:
@@ -74,14 +75,20 @@ class ThresholdJob(StreamJob):
     def _extend_ledger(self, batch: DataFrame, version: int, whole_batches: bool) -> DataFrame:
         """The ledger after a micro-batch. Its windows see one row per batch, never the items."""
         keys = [*self.by, "batch_id"]
-        known = self.ledger.snapshot(before=version).selectExpr(*keys, "batch_time", "batch_size", "closed", "false AS new")
-        arrived = batch.selectExpr(*keys, "batch_time", "bigint(item IS NOT NULL) AS batch_size", "false AS closed", "true AS new")
-        sizes = known.unionByName(arrived).groupBy(*keys).agg(
-            F.expr("min(batch_time) AS batch_time"),
-            F.expr("sum(batch_size) AS batch_size"),
-            F.expr("max(closed) AS closed"),
-            F.expr("max(new) AS grew"),
-            F.expr("NOT min(new) AS known"),
+        known = self.ledger.snapshot(before=version).selectExpr("* EXCEPT (stream_length)", "false AS new")
+        arrived = batch.selectExpr(
+            *keys, "batch_time", "bigint(item IS NOT NULL) AS batch_size", "false AS closed", "true AS new"
+        )
+        sizes = (
+            known.unionByName(arrived)
+            .groupBy(*keys)
+            .agg(
+                F.expr("min(batch_time) AS batch_time"),
+                F.expr("sum(batch_size) AS batch_size"),
+                F.expr("bool_or(closed) AS closed"),
+                F.expr("bool_or(new) AS grew"),
+                F.expr("bool_or(NOT new) AS known"),
+            )
         )
         in_order = Window.partitionBy(*self.by).orderBy("batch_id")
         next_is_known = F.lead("known").over(in_order)
@@ -92,6 +99,7 @@ class ThresholdJob(StreamJob):
             *keys,
             "batch_time",
             "batch_size",
+            "grew",
             F.when(F.col("grew") & next_is_known, _out_of_order()).otherwise(length).alias("stream_length"),
             (F.col("closed") | (ended & (length >= self.threshold))).alias("closed"),
         ).where(F.col("stream_length") - F.col("batch_size") < self.threshold)
@@ -101,6 +109,13 @@ class ThresholdJob(StreamJob):
         return self.streams is not None and closed >= self.streams
 
 
+def _log_batches(ledger: DataFrame) -> None:
+    """Log time and size of the batches just admitted. One that comes in parts is logged as it grows."""
+    if LOGGER.isEnabledFor(logging.INFO):
+        for batch in ledger.where("grew AND batch_size > 0").orderBy("batch_id").toLocalIterator():
+            LOGGER.info(BATCH_LOG_FORMAT, batch.batch_time, batch.batch_size)
+
+
 def _out_of_order() -> Column:
     return F.raise_error(F.format_string("batch %d arrived after a later batch", "batch_id"))
 
@@ -139,7 +154,9 @@ class LineCensus(ThresholdJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if "batch_time" not in stream.columns:
             stream = stream.withColumn("batch_time", F.localtimestamp())
-        lines = parse_items(stream.select(*(name for name in ("batch_id", "batch_time", "line") if name in stream.columns)))
+        wanted = [name for name in ("batch_id", "batch_time", "line") if name in stream.columns]
+        lines = parse_items(stream.select(*wanted))
+        # Only the quarantine needs the raw text, so valid lines are cached without it.
         return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
     def commit(self, batch: DataFrame, version: int) -> None:
@@ -159,9 +176,3 @@ class LineCensus(ThresholdJob):
     def sketch(self) -> Sketch:
         """The sketches of the admitted items."""
         return self.sketches.read(before=max(self.committed(), default=-1) + 1)
-
-    def log_batches(self) -> None:
-        """Log the time and size of every admitted batch that holds items."""
-        if LOGGER.isEnabledFor(logging.INFO):
-            for batch in self.batches().orderBy("batch_id").toLocalIterator():
-                LOGGER.info(BATCH_LOG_FORMAT, batch.batch_time, batch.batch_size)

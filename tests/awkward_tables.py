@@ -26,7 +26,7 @@ ITEM_LINES = [
     *("+7", "007", "-0", "\t7\r", "\x0b7\x0c", "0" * 5000 + "7", str(2**63 - 1), str(-(2**63))),
 ]
 
-LONG, TEXT, TIME, VECTOR = pa.int64(), pa.string(), pa.timestamp("us"), pa.list_(pa.float64())
+INT, LONG, TEXT, TIME, VECTOR = pa.int32(), pa.int64(), pa.string(), pa.timestamp("us"), pa.list_(pa.float64())
 
 
 def write_awkward_tables(folder: Path, sample_dir: Path) -> None:
@@ -63,12 +63,16 @@ def write_awkward_tables(folder: Path, sample_dir: Path) -> None:
 
     places = near("city", 0.04, 250)
     days = [datetime(2031, 3, 9, 2, 30) + timedelta(days=day) for day in (0, 1, 6, 7, 20, 40)] + [datetime(2031, 4, 14)]
+
+    def fleet(i):
+        return maybe(third_or(1, [2, 3, -4, 10 + i % 60]))
+
     pickups = [
-        (3 * i - 50, place, rng.choice(LABELS), maybe(third_or(1, [2, 3, -4, 10 + i % 60])), maybe(rng.choice(days)), load)
+        (3 * i - 50, place, rng.choice(LABELS), fleet(i), maybe(rng.choice(days)), load)
         for i, place in enumerate(with_faults([third_or(places[0], places) for _ in range(700)]))
         for load in [rng.choice([0, 1, 2, 5, 9])]
     ]
-    write("geo_points", pickups, point_id=LONG, features=VECTOR, grp=TEXT, fleet_id=LONG, picked_at=TIME, load_no=pa.int32())
+    write("geo_points", pickups, point_id=LONG, features=VECTOR, grp=TEXT, fleet_id=LONG, picked_at=TIME, load_no=INT)
 
     measures = near("profile", 9, 250)
     profiles = [(i, vector, rng.choice(LABELS)) for i, vector in enumerate(with_faults(measures + measures[:30]))]
@@ -76,21 +80,24 @@ def write_awkward_tables(folder: Path, sample_dir: Path) -> None:
 
     vectors = with_faults([[rng.gauss(0, 1) for _ in range(64)] for _ in range(80)])
     embeddings = [(-i, vector, maybe(i % 10)) for i, vector in enumerate(vectors)]
-    write("embeddings", embeddings, vec_id=LONG, embedding=pa.list_(pa.float32()), label=pa.int32())
+    write("embeddings", embeddings, vec_id=LONG, embedding=pa.list_(pa.float32()), label=INT)
 
     lines = [("odd.csv", line) for line in POINT_LINES * 2] + [("Broken.csv", "1;2;A"), ("", "1,2,B")]
     lines += [("broken.csv", f"{x!r},{y!r},{rng.choice(LABELS) or ''}") for x, y in places]
     write("point_lines", [(i, *line) for i, line in enumerate(lines)], line_id=LONG, file_name=TEXT, line=TEXT)
 
-    texts = [(rng.choice([0, 1, 2, 4, 8, 9, 11, 12]), text) for text in ITEM_LINES * 2 + [str(item()) for _ in range(600)]]
-    rows = [(i, batch, days[0] + timedelta(seconds=batch + i % 2), text) for i, (batch, text) in enumerate(texts + [(3, "?")])]
+    texts = ITEM_LINES * 2 + [str(item()) for _ in range(600)]
+    batched = [(rng.choice([0, 1, 2, 4, 8, 9, 11, 12]), text) for text in texts] + [(3, "?")]
+    rows = [(i, batch, days[0] + timedelta(seconds=batch + i % 2), text) for i, (batch, text) in enumerate(batched)]
     write("item_lines", rows, line_id=LONG, batch_id=LONG, batch_time=TIME, line=TEXT)
 
     noon = datetime(2031, 5, 6, 12)
     times = [days[0], noon, noon - timedelta(microseconds=1), noon + timedelta(minutes=59), noon - timedelta(hours=30)]
     feeds = ["Main", "main ", "", None]
-    events = [(rng.choice([-1, 0, 3, 4, 7, 20]), third_or("main", feeds), item(), maybe(rng.choice(times))) for _ in range(900)]
-    events += [(5, "unreadable", None, noon), (20, "late", 555, noon)] + [(i % 8, "flat", 1000 + i, noon) for i in range(30)]
+    batches = [-1, 0, 3, 4, 7, 20]
+    events = [(rng.choice(batches), third_or("main", feeds), item(), maybe(rng.choice(times))) for _ in range(900)]
+    events += [(5, "unreadable", None, noon), (20, "late", 555, noon)]
+    events += [(i % 8, "flat", 1000 + i, noon) for i in range(30)]
     write("item_events", events + events[:20], batch_id=LONG, feed=TEXT, item=LONG, sent_at=TIME)
 
     history = [(value, rng.choice([0, 1, 2**40]), maybe(rng.choice(times))) for value in [HOT_ITEM, *range(180, 260)]]

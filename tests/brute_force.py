@@ -40,7 +40,8 @@ class Points:
     def sizes(self, centers):
         """Per centre: all its points, those of A and those of B."""
         cluster, _ = self.nearest(centers)
-        return [tuple(int(((cluster == i) & mask).sum()) for mask in (True, self.a, self.b)) for i in range(len(centers))]
+        masks = (True, self.a, self.b)
+        return [tuple(int(((cluster == i) & mask).sum()) for mask in masks) for i in range(len(centers))]
 
     def objectives(self, centers):
         _, cost = self.nearest(centers)
@@ -83,7 +84,8 @@ class Side:
 def sides(points, centers):
     cluster, _ = points.nearest(centers)
     return [
-        [Side(points.x[(cluster == i) & group], group.sum()) for group in (points.a, points.b)] for i in range(len(centers))
+        [Side(points.x[(cluster == i) & group], group.sum()) for group in (points.a, points.b)]
+        for i in range(len(centers))
     ]
 
 
@@ -93,10 +95,12 @@ def weighted_center(a, b, gamma):
 
 
 def group_costs(pairs, base, gamma):
-    return [
-        float(base[g] + sum(pair[g].share * ((weighted_center(*pair, gamma) - pair[g].mean) ** 2).sum() for pair in pairs))
-        for g in (0, 1)
-    ]
+    costs = list(base)
+    for pair in pairs:
+        center = weighted_center(*pair, gamma)
+        for group, side in enumerate(pair):
+            costs[group] += float(side.share * ((center - side.mean) ** 2).sum())
+    return costs
 
 
 def balance(pairs, base):

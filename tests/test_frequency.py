@@ -27,7 +27,8 @@ def test_k_must_be_positive(spark):
 @pytest.mark.parametrize("limit", [0, runtime.MAX_BROADCAST_ROWS], ids=["too many groups", "few groups"])
 def test_top_k_per_group_treats_null_as_a_group(spark, monkeypatch, limit):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", limit)
-    counts = local_frame(spark, [("x", 1, 2), ("x", 2, 1), (None, 1, 1), (None, 2, 1)], "feed string, item int, freq int")
+    rows = [("x", 1, 2), ("x", 2, 1), (None, 1, 1), (None, 2, 1)]
+    counts = local_frame(spark, rows, "feed string, item int, freq int")
     assert_rows(top_k(counts, 1, by=["feed"]), [("x", 1, 2, 1), (None, 1, 1, 1), (None, 2, 1, 1)])
 
 
@@ -43,7 +44,8 @@ def test_the_histogram_is_stored_by_descending_frequency(spark, sample_dir, tmp_
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir, tmp_path):
-    exact = {feed: rest for feed, *rest in sql_rows(data_dir, f"SELECT feed, sum(freq), count(*) FROM {FEED_COUNTS} GROUP BY 1")}
+    feeds = sql_rows(data_dir, f"SELECT feed, sum(freq), count(*) FROM {FEED_COUNTS} GROUP BY feed")
+    exact = {feed: figures for feed, *figures in feeds}
     ((union,),) = sql_rows(data_dir, f"SELECT count(DISTINCT item) FROM {FEED_COUNTS}")
     rows = frequencies.approx_distinct_items(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row.feed for row in rows) == sorted(exact)

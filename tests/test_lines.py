@@ -77,11 +77,13 @@ def test_coordinates_survive_text_files_exactly(spark, tmp_path_factory, values)
     assert sorted(row.features[0] for row in read_points(spark, folder, 1).collect()) == sorted(values)
 
 
-def test_a_new_export_replaces_both_group_folders(spark, tmp_path):
+def test_a_new_export_replaces_both_group_folders_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
     write_group_files(points_frame(spark, [([1, 2], "A"), ([3, 4], "B"), ([5, 6], "b")]), str(tmp_path))
-    assert (report_text(tmp_path / "grp=A"), report_text(tmp_path / "grp=B")) == (["1.0,2.0,A"], ["3.0,4.0,B"])
-    write_group_files(points_frame(spark, [([7, 8], "A")]), str(tmp_path))
-    assert rows_of(read_points(spark, str(tmp_path), 2)) == [([7.0, 8.0], "A")]
+    assert [report_text(tmp_path / "groups" / f"grp={group}") for group in "AB"] == [["1.0,2.0,A"], ["3.0,4.0,B"]]
+    path = write_group_files(points_frame(spark, [([7, 8], "A")]), str(tmp_path))
+    assert rows_of(read_points(spark, path, 2)) == [([7.0, 8.0], "A")]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_ingesting_point_files_twice_leaves_the_same_tables(spark, data_dir, tmp_path):

@@ -36,7 +36,7 @@ def test_lloyd_kmeans(spark, data_dir, tmp_path):
     sizes = points.sizes(centers)
     result = models.lloyd_kmeans(spark, data_dir, output_dir=str(tmp_path))
     assert_rows(result, [(*row, sizes[row[0]][0]) for row in by_coordinate(centers)])
-    np.testing.assert_allclose(read_centers(spark, f"{tmp_path}/centers"), centers, rtol=1e-9)
+    np.testing.assert_allclose(read_centers(spark, str(tmp_path)), centers, rtol=1e-9)
 
 
 def test_lloyd_until_stable(spark, data_dir):
@@ -65,7 +65,7 @@ def test_fairest_of_starts(spark, data_dir, tmp_path):
     chosen = min(name for name in scores if scores[name][1] <= 1.000001 * min(phi for _, phi in scores.values()))
     result = models.fairest_of_starts(spark, data_dir, output_dir=str(tmp_path))
     assert_rows(result, [(name, *score, name == chosen) for name, score in scores.items()])
-    np.testing.assert_allclose(read_centers(spark, f"{tmp_path}/centers"), trained[chosen], rtol=1e-9)
+    np.testing.assert_allclose(read_centers(spark, str(tmp_path)), trained[chosen], rtol=1e-9)
 
 
 def test_embedding_fairness_audit(spark, data_dir):
@@ -114,7 +114,7 @@ def test_fair_lloyd(spark, data_dir, tmp_path):
     phi = points.objectives(centers)["phi"]
     result = models.fair_lloyd(spark, data_dir, output_dir=str(tmp_path))
     assert_rows(result, [(*row, phi) for row in by_coordinate(centers)])
-    np.testing.assert_allclose(read_centers(spark, f"{tmp_path}/centers"), centers, rtol=1e-9)
+    np.testing.assert_allclose(read_centers(spark, str(tmp_path)), centers, rtol=1e-9)
 
 
 def test_fair_lloyd_shared_weight(spark, data_dir):

@@ -117,7 +117,7 @@ def test_stored_sketches_with_other_hash_functions_do_not_merge(spark, tmp_path,
 
 def test_drawn_sketches_are_those_of_their_stored_coefficients(spark, data_dir, tmp_path):
     result = sketches.drawn_hash_sketches(spark, data_dir, output_dir=str(tmp_path))
-    spec = Sketch.load(spark, f"{tmp_path}/sketch").spec
+    spec = Sketch.load(spark, str(tmp_path)).spec
     expected = [
         (row, bucket, *spec.cm[row], *spec.cs[row], *spec.sign[row], plain, signed)
         for row, bucket, plain, signed in bf.sketch_cells(recorded_items(data_dir), spec)

@@ -22,7 +22,8 @@ def day_of(spark, items):
 @pytest.fixture
 def history(spark, tmp_path):
     stored = ItemHistory(spark, str(tmp_path))
-    stored.initialize(local_frame(spark, [(1, 10, None), (2, 20, None)], "item bigint, freq bigint, last_seen timestamp_ntz"))
+    schema = "item bigint, freq bigint, last_seen timestamp_ntz"
+    stored.initialize(local_frame(spark, [(1, 10, None), (2, 20, None)], schema))
     return stored
 
 
@@ -77,7 +78,8 @@ def test_runs_get_their_own_folders_under_the_shared_one(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_dir(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,7 +49,8 @@ def through_a_crash(spark, tmp_path):
 def test_landing(spark, through_a_crash):
     deliveries = [(1, 0, "5")], [(2, 0, "5"), (3, 1, "five")], [(4, 1, "+6")]
     job = through_a_crash(lambda path: ItemLanding(spark, path), LINES, *deliveries)
-    expected = [(1, 0, 5, None, None), (2, 0, 5, None, None), (3, 1, None, "five", "not an integer"), (4, 1, 6, None, None)]
+    expected = [(1, 0, 5, None, None), (2, 0, 5, None, None), (4, 1, 6, None, None)]
+    expected.append((3, 1, None, "five", "not an integer"))
     assert_rows(job.result(), expected)
 
 
@@ -64,14 +66,14 @@ def test_histogram_writes_only_changed_counts_and_leaves_the_session_as_it_was(s
     job = through_a_crash(lambda path: RunningHistogram(spark, path), "item bigint", *deliveries)
     assert_rows(job.result(), [(1, 3), (2, 1), (3, 2)])
     assert_rows(job.counts.changes.snapshot(), [(3, 2)])
+    assert "RocksDB" in Path(job.path, "checkpoint", "offsets", "0").read_text()
     assert not LARGE_STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
-def test_seen_items_come_out_once_per_feed_across_restarts(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "feed string, item bigint")
-    for rows in ([("x", 1), ("x", 1), ("x", None)], [("y", 1), ("x", 2)], [("x", 1)]):
-        job = SeenItems(spark, f"{tmp_path}/job", ["feed"]).run(inbox.deliver(rows))
-    assert_rows(job.result(), [("x", 1), ("x", 2), ("y", 1)])
+def test_seen_items_come_out_once_per_feed_when_they_first_arrive(spark, through_a_crash):
+    deliveries = [("x", 1), ("x", 1), ("x", None)], [("y", 1), ("x", 2), ("x", 1)], [("x", 2), ("y", 3)]
+    job = through_a_crash(lambda path: SeenItems(spark, path, ["feed"]), "feed string, item bigint", *deliveries)
+    assert_rows(job.seen.log(), [("x", 1, 0), ("x", 2, 1), ("y", 1, 1), ("y", 3, 2)])
 
 
 def test_late_items_replace_the_hitters_of_their_hour(spark, through_a_crash):
@@ -103,7 +105,8 @@ def test_frequent_items_of_the_recorded_day(spark, data_dir):
 
 
 def test_running_sketch(spark, through_a_crash):
-    job = through_a_crash(lambda path: RunningSketch(spark, path, SPEC), "item bigint", [(1,), (-2,)], [(1,)], [(None,)])
+    deliveries = [(1,), (-2,)], [(1,)], [(None,)]
+    job = through_a_crash(lambda path: RunningSketch(spark, path, SPEC), "item bigint", *deliveries)
     assert_rows(job.result().dense(), bf.sketch_cells([1, -2, 1], SPEC))
 
 
@@ -197,7 +200,8 @@ def test_centres_follow_deliveries_that_micro_batches_cut(spark, awkward_dir, th
     points, start = bf.pickups(awkward_dir), bf.start(awkward_dir, "city")
     rows = sorted(((row["load_no"], row["features"], row["grp"]) for row in points.rows), key=lambda row: row[0])
     schema = "load_no int, features array<double>, grp string"
-    job = through_a_crash(lambda path: FollowingCenters(spark, path, start), schema, rows[:200], rows[200:210], rows[210:])
+    parts = rows[:200], rows[200:210], rows[210:]
+    job = through_a_crash(lambda path: FollowingCenters(spark, path, start), schema, *parts)
     result = job.result().selectExpr("load_no", "cluster_idx", "n", "center[0]", "center[1]", "phi")
     assert_rows(result, followed_centers(points, start))
 

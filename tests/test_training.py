@@ -58,8 +58,8 @@ def test_training_releases_its_cache(spark, blobs):
 
 def test_resuming_repeats_no_iteration_and_ignores_a_half_written_one(spark, blobs, tmp_path):
     train_resumable(blobs, START, 2, fair_step, str(tmp_path))
-    unfinished = centers_frame(spark, [[9.0, 9.0]]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/version=3")
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    centers_frame(spark, [[9.0, 9.0]]).write.options(**no_marker).parquet(f"{tmp_path}/version=3")
     calls = []
     history = train_resumable(blobs, START, 4, counting(fair_step, calls), str(tmp_path))
     assert len(calls) == 2
@@ -118,6 +118,7 @@ def test_models_per_key_are_the_same_however_they_reach_the_points(spark, awkwar
 
 
 def test_a_key_with_most_rows_is_spread_over_the_partitions(spark):
-    points = spark.range(8000).selectExpr("id", "if(id % 4 = 0, id, -1) AS owner", "array(1D) AS features", "'A' AS grp")
+    owner = "if(id % 4 = 0, id, -1) AS owner"
+    points = spark.range(8000).selectExpr("id", owner, "array(1D) AS features", "'A' AS grp")
     layout, _ = per_key.shard_by_key(points, "owner")
     assert layout.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8000 / 2
