@@ -70,7 +70,7 @@ def scatter(name: str, dim: int) -> Column:
 
 def planar(name: str, prefix: str = "") -> list[Column]:
     """A two-dimensional vector as the columns ``<prefix>x`` and ``<prefix>y``."""
-    return [F.expr(f"{name}[0] AS {prefix}x"), F.expr(f"{name}[1] AS {prefix}y")]
+    return [F.expr(f"get({name}, 0) AS {prefix}x"), F.expr(f"get({name}, 1) AS {prefix}y")]
 
 
 def coordinates(name: str, value: str = "coord") -> Column:

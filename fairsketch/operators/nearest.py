@@ -20,6 +20,7 @@ from fairsketch.operators import center_search
 from fairsketch.operators.centers import Centers, as_centers
 
 MAX_GENERATED_TERMS = 64
+WRONG_DIMENSION = "points and centres differ in dimension"
 
 # Executors then need only NumPy, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(center_search)
@@ -88,10 +89,11 @@ def _by_generated_code(
     distances = [" + ".join(f"_e{i}_{j} * _e{i}_{j}" for j in range(dim)) + f" AS _d{i}" for i in range(k)]
     names = ", ".join(f"_d{i}" for i in range(k))
     first_closest = " ".join(f"WHEN _d{i} = _least THEN {i}" for i in range(k))
+    refusal = f"raise_error('{WRONG_DIMENSION}')"
     return (
         points.selectExpr(without("_c"), *differences)
         .selectExpr(without("_e"), *distances)
-        .selectExpr("*", f"least({names}, double('Infinity')) AS _least")
+        .selectExpr("*", f"if(size(features) = {dim}, least({names}, double('Infinity')), {refusal}) AS _least")
         .selectExpr(f"* EXCEPT ({names}, _least)", f"CASE {first_closest} ELSE 0 END AS {cluster}", f"_least AS {cost}")
     )
 
@@ -107,7 +109,10 @@ def _searched(centers: Centers) -> Column:
     dim = centers.shape[1]
 
     def nearest_center(features):
-        found = search.nearest(features.flatten().to_numpy().reshape(len(features), dim))
+        values = features.flatten().to_numpy()
+        if len(values) != len(features) * dim:
+            raise ValueError(WRONG_DIMENSION)
+        found = search.nearest(values.reshape(-1, dim))
         return pa.StructArray.from_arrays([pa.array(column) for column in found], ["cluster_idx", "sq_dist"])
 
     return F.arrow_udf(nearest_center, "cluster_idx int, sq_dist double")("features")

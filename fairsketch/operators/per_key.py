@@ -17,11 +17,12 @@ from fairsketch.functions.groups import COUNTS, group_counts
 from fairsketch.operators.centers import Centers, as_centers
 from fairsketch.operators.nearest import assign_own
 from fairsketch.operators.training import Step, lloyd_step
-from fairsketch.runtime import cached, checkpointed, require_at_least, spread
+from fairsketch.runtime import cached, checkpointed, require_at_least
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SHARDS_PER_PARTITION = 8
 POINTS_PER_PARTITION = 4_000_000
+MODEL_BYTES_PER_PARTITION = 64 * 2**20
 
 # The points as they are cached, and the function that joins a table of models to them.
 Layout = tuple[DataFrame, Callable[[DataFrame], DataFrame]]
@@ -70,8 +71,11 @@ def train_per_key(
         "count(1)", "coalesce(max(size(centers)), 1)", "coalesce(max(size(centers[0])), 1)"
     ).first()
     keyed = points.dropna(subset=key)
-    fits = n_models * _model_bytes(k, dim) <= max_broadcast_bytes
-    layout, attach = _by_broadcast(keyed, key) if fits else shard_by_key(keyed, key)
+    model_bytes = n_models * _model_bytes(k, dim)
+    if model_bytes <= max_broadcast_bytes:
+        layout, attach = _by_broadcast(keyed, key)
+    else:
+        layout, attach = shard_by_key(keyed, key, math.ceil(model_bytes / MODEL_BYTES_PER_PARTITION))
     with cached(layout):
         for _ in range(iterations):
             moved = step(assign_own(attach(models), k, dim), dim, [key])
@@ -89,15 +93,16 @@ def _model_bytes(k: int, dim: int) -> int:
 
 
 def _by_broadcast(points: DataFrame, key: str) -> Layout:
-    layout = spread(points.select(key, "features", "grp"))
+    layout = points.select(key, "features", "grp")
     return layout, lambda models: layout.join(F.broadcast(models), key)
 
 
-def shard_by_key(points: DataFrame, key: str) -> Layout:
+def shard_by_key(points: DataFrame, key: str, min_partitions: int = 1) -> Layout:
     """Partition points by key and shard. A shard is a fraction of a partition, however large its key."""
     sizes = checkpointed(points.groupBy(key).count())
     total = sizes.agg(F.sum("count")).first()[0] or 1
-    partitions = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(total / POINTS_PER_PARTITION))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min_partitions, cores, math.ceil(total / POINTS_PER_PARTITION))
     shard_size = math.ceil(total / (partitions * SHARDS_PER_PARTITION))
     # Fewer than partitions * SHARDS_PER_PARTITION keys can exceed a shard, which bounds this broadcast.
     large = F.broadcast(
@@ -118,8 +123,13 @@ def shard_by_key(points: DataFrame, key: str) -> Layout:
 
 
 def _carry_over(models: DataFrame, moved: DataFrame, key: str) -> DataFrame:
-    """Put the moved centres into their models. Centres without points stay."""
-    moves = moved.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(cluster_idx, center))) AS moves"))
-    return models.join(moves, key, "left").selectExpr(
-        key, "transform(centers, (center, i) -> coalesce(moves[i], center)) AS centers"
+    """Put the moved centres into their models. Centres without points stay.
+
+    A join would do too, but Spark's size estimate for it would be squared in every iteration,
+    until computing that number takes longer than the training.
+    """
+    rows = models.unionByName(moved.selectExpr(key, "struct(cluster_idx, center) AS move"), allowMissingColumns=True)
+    gathered = rows.groupBy(key).agg(
+        F.expr("any_value(centers, true) AS centers"), F.expr("map_from_entries(collect_list(move)) AS moves")
     )
+    return gathered.selectExpr(key, "transform(centers, (center, i) -> coalesce(moves[i], center)) AS centers")

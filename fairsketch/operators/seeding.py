@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fairsketch.operators.centers import MAX_CENTERS, Centers, as_centers
 from fairsketch.operators.nearest import assign
 from fairsketch.operators.training import train
-from fairsketch.runtime import cached, collect_at_most, local_frame, require_at_least, spread
+from fairsketch.runtime import cached, collect_at_most, local_frame, require_at_least
 
 # Sampling steps of k-means||, and the movement below which the baseline counts as converged.
 SEEDING_STEPS = 2
@@ -85,5 +85,5 @@ def sampled_centers(
     The sample aims at ``fraction`` of the points, but at no fewer than ``min_size``.
     """
     rate = min(1.0, max(fraction, min_size / max(points.count(), 1)))
-    with cached(spread(points.select("features", "grp").sample(rate, seed))) as sample:
+    with cached(points.select("features", "grp").sample(rate, seed)) as sample:
         return standard_centers(sample, k, max_iterations, seed), sample.count()

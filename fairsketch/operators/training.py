@@ -22,7 +22,7 @@ from fairsketch.functions.vectors import mean_vector
 from fairsketch.operators.audit import for_every_center
 from fairsketch.operators.centers import CENTER_SCHEMA, Centers, as_centers, centers_frame, collect_centers
 from fairsketch.operators.nearest import assign, assign_each
-from fairsketch.runtime import cached, is_cached, local_frame, require_at_least, spread
+from fairsketch.runtime import cached, is_cached, local_frame, require_at_least
 from fairsketch.sources.versions import VersionedTable
 
 # A step takes assigned points, their dimension and the columns that tell models apart. It returns
@@ -55,7 +55,7 @@ def move_centers(points: DataFrame, centers: Centers, step: Step = lloyd_step) -
 
 def training_set(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """The points, cached for repeated passes. Points that the caller has cached are used as they are."""
-    return cached(points if is_cached(points) else spread(points.select("features", "grp")))
+    return cached(points if is_cached(points) else points.select("features", "grp"))
 
 
 def advance(points: DataFrame, models: Sequence[Centers], step: Step, fetch: Sequence[str] = ()) -> list[Pass]:

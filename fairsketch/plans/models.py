@@ -23,7 +23,7 @@ from fairsketch.plans.inputs import (
     supplied_centers,
     supplied_sets,
 )
-from fairsketch.runtime import local_frame, run_dir
+from fairsketch.runtime import local_frame, run_dir, spread
 from fairsketch.sources.points import as_points
 from fairsketch.sources.tables import read_table
 
@@ -119,7 +119,7 @@ def kmeans_k_sweep(
     points, sites = pickups(spark, data_dir), supplied_centers(spark, data_dir, center_set)
     if max(ks) > len(sites):
         raise ValueError(f"centre set {center_set!r} has fewer than {max(ks)} centres")
-    models = training.train_each(points, [sites[:k] for k in ks], iterations)
+    models = training.train_each(spread(points), [sites[:k] for k in ks], iterations)
     return score_models(points, models).select("k", "delta", "cost_a", "cost_b", "phi")
 
 
@@ -132,7 +132,7 @@ def fairest_of_starts(
 ) -> DataFrame:
     """Train k-means from several starts and store the model with the lowest fair objective, first by name."""
     points, names = pickups(spark, data_dir), sorted(center_sets)
-    with training.training_set(points) as data:
+    with training.training_set(spread(points)) as data:
         models = training.train_each(data, supplied_sets(spark, data_dir, names), iterations)
         scores = score_models(data, models).collect()
     lowest = min(score.phi for score in scores)

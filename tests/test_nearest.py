@@ -65,6 +65,12 @@ def test_the_batch_search_is_exact_among_thousands_of_centres(dim):
     assert list(zip(cluster.tolist(), cost.tolist())) == by_brute_force(places, centers)
 
 
+@pytest.mark.parametrize("k", [1, 100])
+def test_centres_of_another_dimension_are_refused(spark, k):
+    with pytest.raises(Exception, match="differ in dimension"):
+        assign(points_frame(spark, [([1, 2, 3], "A")]), np.zeros((k, 2))).collect()
+
+
 @pytest.mark.parametrize("values", [[], [1.0, 2.0], [[1.0], [1.0, 2.0]], [[float("nan")]], [[None]]])
 def test_unusable_centres_are_refused(values):
     with pytest.raises(ValueError):

@@ -122,3 +122,10 @@ def test_a_key_with_most_rows_is_spread_over_the_partitions(spark):
     points = spark.range(8000).selectExpr("id", owner, "array(1D) AS features", "'A' AS grp")
     layout, _ = per_key.shard_by_key(points, "owner")
     assert layout.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8000 / 2
+
+
+def test_models_per_key_can_be_trained_for_many_iterations(blobs):
+    points = blobs.withColumn("owner", F.length("grp"))
+    trained = per_key.train_per_key(points, per_key.common_start(points, "owner", START), "owner", 28)
+    centers = [row.center for row in trained.orderBy("cluster_idx").collect()]
+    np.testing.assert_allclose(centers, train(blobs, START, 28), rtol=1e-9)
