@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from fairsketch.functions.hashing import DEFAULT_PRIME
@@ -93,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     LOGGER.info("Writing to %s", output)
     try:
         run_job(spark, args, output)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")
     for line in read_report(spark, output):
         print(line)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.groups import TOTALS, cost_totals, group_counts, in_either_group, objectives
 from fairsketch.functions.vectors import planar
-from fairsketch.operators.centers import Centers, centers_frame
+from fairsketch.operators.centers import CENTER_SCHEMA, Centers, as_centers
 from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.operators.ranking import top_k
 from fairsketch.runtime import cached, checkpointed, local_frame, require_at_least
@@ -26,13 +26,23 @@ def score_models(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     return sizes.join(F.broadcast(totals), "model", "left").fillna(0, TOTALS).withColumns(objectives())
 
 
-def for_every_center(clusters: DataFrame, centers: Centers, zero_if_empty: Sequence[str] = TOTALS) -> DataFrame:
-    """Give every centre a row, with its ``center`` and what ``clusters`` has for its ``cluster_idx``.
+def for_every_center(
+    clusters: DataFrame, models: Sequence[Centers], zero_if_empty: Sequence[str] = TOTALS
+) -> DataFrame:
+    """Give every centre a row, with its ``center`` and what ``clusters`` has for its ``model`` and ``cluster_idx``.
 
     ``clusters`` has at most one row per centre, which bounds the broadcast.
     """
-    rows = centers_frame(clusters.sparkSession, centers).join(F.broadcast(clusters), "cluster_idx", "left")
-    return rows.fillna(0, list(zero_if_empty))
+    listed = [as_centers(centers).tolist() for centers in models]
+    rows = [(model, i, center) for model, centers in enumerate(listed) for i, center in enumerate(centers)]
+    every = local_frame(clusters.sparkSession, rows, f"model int, {CENTER_SCHEMA}")
+    return every.join(F.broadcast(clusters), ["model", "cluster_idx"], "left").fillna(0, list(zero_if_empty))
+
+
+def with_overall_objectives(clusters: DataFrame, per: str) -> DataFrame:
+    """Add to clusters the sums of their totals ``per`` model, as ``total_n`` and so on, and its objectives."""
+    overall = [f"sum({name}) OVER (PARTITION BY {per}) AS total_{name}" for name in TOTALS]
+    return clusters.selectExpr("*", *overall).withColumns(objectives("total_"))
 
 
 def cluster_audit(points: DataFrame, centers: Centers) -> DataFrame:
@@ -41,9 +51,8 @@ def cluster_audit(points: DataFrame, centers: Centers) -> DataFrame:
     Every row also carries the overall counts ``total_n``, ``total_n_a`` and ``total_n_b`` and the
     objectives of the whole set.
     """
-    clusters = for_every_center(assign(points, centers).groupBy("cluster_idx").agg(*cost_totals()), centers)
-    overall = [f"sum({name}) OVER () AS total_{name}" for name in TOTALS]
-    return clusters.selectExpr("*", *overall).withColumns(objectives("total_"))
+    totals = assign_each(points, [centers]).groupBy("model", "cluster_idx").agg(*cost_totals())
+    return with_overall_objectives(for_every_center(totals, [centers]), per="model").drop("model")
 
 
 def label_costs(points: DataFrame, centers: Centers) -> DataFrame:
@@ -96,9 +105,13 @@ def daily_objectives(points: DataFrame, centers: Centers, time_column: str, trai
         .groupBy(F.to_date(time_column).alias("date"))
         .agg(*cost_totals())
     )
-    trailing = Window.orderBy(F.unix_date("date")).rangeBetween(1 - trailing_days, 0)
-    pooled = days.withColumns({f"trailing_{name}": F.sum(name).over(trailing) for name in TOTALS})
-    return pooled.withColumns({**objectives(), "trailing_phi": objectives("trailing_")["phi"]})
+    # Each day passes its totals on to the days whose trailing span covers it.
+    passed_on = days.selectExpr("*", f"explode(sequence(0, {trailing_days - 1})) AS days_ago")
+    pooled = passed_on.groupBy(F.date_add("date", "days_ago").alias("date")).agg(
+        *(F.expr(f"sum({name}) FILTER (WHERE days_ago = 0) AS {name}") for name in TOTALS),
+        *(F.expr(f"sum({name}) AS trailing_{name}") for name in TOTALS),
+    )
+    return pooled.where("n > 0").withColumns({**objectives(), "trailing_phi": objectives("trailing_")["phi"]})
 
 
 def migration(points: DataFrame, old: Centers, new: Centers) -> DataFrame:

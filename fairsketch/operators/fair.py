@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fairsketch.functions.groups import GROUP_A, GROUP_B, group_or_null, in_either_group
 from fairsketch.functions.vectors import euclidean_distance, interpolate, weighted_mean_vector
 from fairsketch.operators.moments import moment_columns
+from fairsketch.operators.nearest import BY_MODEL
 
 # The weight starts at 1/2 and moves this often, by 1/4, 1/8, ... so it stays within [1/1024, 1023/1024].
 BISECTION_MOVES = 9
@@ -47,7 +48,7 @@ def _balancing_weight(cost_a: str, cost_b: str) -> Column:
     return F.expr(f"aggregate(sequence(1, {BISECTION_MOVES}), 0.5D, (g, i) -> {move})")
 
 
-def cluster_parameters(assigned: DataFrame, dim: int, by: Sequence[str] = ()) -> DataFrame:
+def cluster_parameters(assigned: DataFrame, dim: int, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """One row per cluster that has points, with all that decides where its fair centre lies.
 
     Besides the totals and the plain ``mean``, these are per group ``mean_*``, ``sse_*`` and
@@ -62,11 +63,11 @@ def cluster_parameters(assigned: DataFrame, dim: int, by: Sequence[str] = ()) ->
         sides += [f"sum(if(grp = '{group}', {name}, 0)) AS {name}_{suffix}" for name in ("n", "cost_sum", "sse")]
         sides.append(f"max(if(grp = '{group}', mean, NULL)) AS mean_{suffix}")
     # A model has at most three rows per centre. Gathering them once serves everything that follows.
-    gathered = moments.repartition(*by) if by else moments.repartition(1)
+    gathered = moments.repartition(*by)
     clusters = gathered.groupBy(*by, "cluster_idx").agg(
         weighted_mean_vector("mean", "n", dim).alias("mean"), *map(F.expr, sides)
     )
-    model = f"PARTITION BY {', '.join(by)}" if by else ""
+    model = f"PARTITION BY {', '.join(by)}"
     return clusters.select(
         "*",
         F.expr(f"coalesce(try_divide(n_a, sum(n_a) OVER ({model})), 0D) AS alpha"),
@@ -85,7 +86,7 @@ def solve_each(parameters: DataFrame, min_group_size: int = MIN_GROUP_SIZE) -> D
     return parameters.withColumn("gamma", F.when(solvable, gamma))
 
 
-def solve_shared(parameters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def solve_shared(parameters: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Add the one ``gamma`` per model that balances the groups' overall ``cost_a`` and ``cost_b``.
 
     ``x_offset`` is how far a centre then lies from its A mean; it is null unless both groups are there.
@@ -117,7 +118,7 @@ def _with_center(solved: DataFrame) -> DataFrame:
 
 
 def fair_step(
-    assigned: DataFrame, dim: int, by: Sequence[str] = (), min_group_size: int = MIN_GROUP_SIZE
+    assigned: DataFrame, dim: int, by: Sequence[str] = BY_MODEL, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """The new ``center`` of every cluster with points, balancing the groups inside each cluster.
 
@@ -126,6 +127,6 @@ def fair_step(
     return _with_center(solve_each(cluster_parameters(assigned, dim, by), min_group_size))
 
 
-def shared_weight_step(assigned: DataFrame, dim: int, by: Sequence[str] = ()) -> DataFrame:
+def shared_weight_step(assigned: DataFrame, dim: int, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The new ``center`` of every cluster with A or B points, balancing the groups' overall costs."""
     return _with_center(solve_shared(cluster_parameters(assigned.where(in_either_group()), dim, by), by))

@@ -19,6 +19,7 @@ from fairsketch.functions.vectors import squared_distance_sql
 from fairsketch.operators import center_search
 from fairsketch.operators.centers import Centers, as_centers
 
+BY_MODEL = ("model",)
 MAX_GENERATED_TERMS = 64
 WRONG_DIMENSION = "points and centres differ in dimension"
 

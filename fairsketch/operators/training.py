@@ -21,7 +21,7 @@ from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, cost_totals, obje
 from fairsketch.functions.vectors import mean_vector
 from fairsketch.operators.audit import for_every_center
 from fairsketch.operators.centers import CENTER_SCHEMA, Centers, as_centers, centers_frame, collect_centers
-from fairsketch.operators.nearest import assign, assign_each
+from fairsketch.operators.nearest import BY_MODEL, assign, assign_each
 from fairsketch.runtime import cached, is_cached, local_frame, require_at_least
 from fairsketch.sources.versions import VersionedTable
 
@@ -40,7 +40,7 @@ class Pass(NamedTuple):
         return [sum(cluster[name] for cluster in self.clusters) for name in names]
 
 
-def lloyd_step(assigned: DataFrame, dim: int, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+def lloyd_step(assigned: DataFrame, dim: int, by: Sequence[str] = BY_MODEL, extra: Sequence[Column] = ()) -> DataFrame:
     """The standard step: every centre moves to the mean of its points, whatever their labels."""
     center = mean_vector("features", dim).alias("center")
     return assigned.groupBy(*by, "cluster_idx").agg(center, *cost_totals(), *extra)
@@ -49,8 +49,8 @@ def lloyd_step(assigned: DataFrame, dim: int, by: Sequence[str] = (), extra: Seq
 def move_centers(points: DataFrame, centers: Centers, step: Step = lloyd_step) -> DataFrame:
     """One step as a lazy table with a row for every centre. A centre without points stays where it is."""
     centers = as_centers(centers)
-    moved = step(assign(points, centers), centers.shape[1], ()).withColumnRenamed("center", "moved")
-    return for_every_center(moved, centers).withColumn("center", F.coalesce("moved", "center")).drop("moved")
+    moved = step(assign_each(points, [centers]), centers.shape[1], BY_MODEL).withColumnRenamed("center", "moved")
+    return for_every_center(moved, [centers]).withColumn("center", F.coalesce("moved", "center")).drop("model", "moved")
 
 
 def training_set(points: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -61,7 +61,7 @@ def training_set(points: DataFrame) -> AbstractContextManager[DataFrame]:
 def advance(points: DataFrame, models: Sequence[Centers], step: Step, fetch: Sequence[str] = ()) -> list[Pass]:
     """Run one iteration for all models, fetching the given columns of the step along with the centres."""
     passes = [Pass(as_centers(centers).copy(), []) for centers in models]
-    moved = step(assign_each(points, models), passes[0].centers.shape[1], ["model"])
+    moved = step(assign_each(points, models), passes[0].centers.shape[1], BY_MODEL)
     for cluster in moved.selectExpr("model", "cluster_idx", "center", *fetch).collect():
         passes[cluster.model].centers[cluster.cluster_idx] = cluster.center
         passes[cluster.model].clusters.append(cluster)

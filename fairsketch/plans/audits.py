@@ -12,7 +12,7 @@ from fairsketch.jobs.clustering import audit_report
 from fairsketch.operators import audit
 from fairsketch.operators.fair import cluster_parameters
 from fairsketch.operators.moments import DailyMoments, group_moments
-from fairsketch.operators.nearest import assign
+from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.plans.inputs import (
     PICKUP_DIM,
     PROFILE_DIM,
@@ -83,10 +83,10 @@ def cluster_group_moments(spark: SparkSession, data_dir: str, center_set: str =
 
 def fair_cluster_parameters(spark: SparkSession, data_dir: str, center_set: str = "city") -> DataFrame:
     """For every centre, the groups' weights, spreads and separation: the inputs of the fair step."""
-    centers = supplied_centers(spark, data_dir, center_set)
-    parameters = cluster_parameters(assign(pickups(spark, data_dir), centers), PICKUP_DIM)
+    models = supplied_sets(spark, data_dir, [center_set])
+    parameters = cluster_parameters(assign_each(pickups(spark, data_dir), models), PICKUP_DIM)
     zero_if_empty = ["n_a", "n_b", "alpha", "beta", "fixed_a", "fixed_b"]
-    return audit.for_every_center(parameters, centers, zero_if_empty).select("cluster_idx", *zero_if_empty, "ell")
+    return audit.for_every_center(parameters, models, zero_if_empty).select("cluster_idx", *zero_if_empty, "ell")
 
 
 def group_cost_quantiles(

@@ -13,7 +13,7 @@ from fairsketch.operators import per_key, seeding, training
 from fairsketch.operators.audit import cluster_audit, score_models
 from fairsketch.operators.centers import as_centers, write_centers
 from fairsketch.operators.fair import cluster_parameters, fair_step, shared_weight_step, solve_shared
-from fairsketch.operators.nearest import assign
+from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.plans.inputs import (
     DEFAULT_SEED,
     PICKUP_DIM,
@@ -162,7 +162,8 @@ def kmeans_per_fleet(spark: SparkSession, data_dir: str, k: int = 4, iterations:
 
 def fair_offsets(spark: SparkSession, data_dir: str, center_set: str = "city") -> DataFrame:
     """How far each mixed cluster's centre must lie from its A mean for the groups' overall costs to balance."""
-    assigned = assign(pickups(spark, data_dir).where(in_either_group()), supplied_centers(spark, data_dir, center_set))
+    points = pickups(spark, data_dir).where(in_either_group())
+    assigned = assign_each(points, supplied_sets(spark, data_dir, [center_set]))
     solved = solve_shared(cluster_parameters(assigned, PICKUP_DIM)).where(F.col("ell").isNotNull())
     return solved.select("cluster_idx", "ell", "x_offset", "gamma", "cost_a", "cost_b")
 

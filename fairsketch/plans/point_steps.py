@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairsketch.functions import groups, vectors
 from fairsketch.operators.audit import score_models
 from fairsketch.operators.fair import cluster_parameters
-from fairsketch.operators.nearest import assign
+from fairsketch.operators.nearest import assign_each
 from fairsketch.operators.training import move_centers
 from fairsketch.plans.inputs import PICKUP_DIM, PROFILE_DIM, pickups, profiles, supplied_centers
 from fairsketch.sources import lines
@@ -83,7 +83,7 @@ def interpolate_vectors(
     spark: SparkSession, data_dir: str, center_set: str = "city", percents: Sequence[int] = (0, 25, 50, 75, 100)
 ) -> DataFrame:
     """Places along each mixed cluster's line from its A mean to its B mean, on which any fair centre lies."""
-    assigned = assign(pickups(spark, data_dir), supplied_centers(spark, data_dir, center_set))
+    assigned = assign_each(pickups(spark, data_dir), [supplied_centers(spark, data_dir, center_set)])
     return (
         cluster_parameters(assigned, PICKUP_DIM)
         .where("ell IS NOT NULL")

@@ -49,6 +49,9 @@ class VersionedTable:
         return next(filter(self.has, candidates), None)
 
     def write(self, frame: DataFrame, version: int) -> None:
+        """Write a new version, or the latest one again."""
+        if self.has(version + 1):
+            raise ValueError(f"version {version} of {self.folder.path} cannot change, as later ones build on it")
         write_table(frame.selectExpr(*self.columns), self.folder.path, f"version={version:d}")
 
     def read(self, version: int | None) -> DataFrame:

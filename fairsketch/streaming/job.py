@@ -47,11 +47,12 @@ class StreamJob:
 
     def pin(self, **settings) -> None:
         """Record the settings that give the stored state its meaning, and refuse to resume with others."""
-        folder, text = Folder(self.spark, self.path), json.dumps(settings, sort_keys=True)
+        folder = Folder(self.spark, self.path)
         if not folder.exists(SETTINGS_FILE):
-            folder.create_text(SETTINGS_FILE, text)
-        elif folder.read_text(SETTINGS_FILE) != text:
-            raise ValueError(f"the job in {self.path} was started with another {' or '.join(settings)}")
+            folder.create_text(SETTINGS_FILE, json.dumps(settings))
+        recorded = json.loads(folder.read_text(SETTINGS_FILE))
+        if changed := [name for name, value in settings.items() if recorded.get(name) != value]:
+            raise ValueError(f"the job in {self.path} was started with other settings for {', '.join(changed)}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, with any stateful operator."""

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or_null, objectives
+from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or_null
+from fairsketch.operators.audit import with_overall_objectives
 from fairsketch.operators.centers import Centers, as_centers
 from fairsketch.operators.nearest import assign
 from fairsketch.operators.training import advance, lloyd_step
@@ -128,5 +129,4 @@ class FollowingCenters(StreamJob):
 
     def result(self) -> DataFrame:
         """Per delivery and cluster: its totals and moved ``center``, and the delivery's objectives before the move."""
-        overall = [f"sum({name}) OVER (PARTITION BY load_no) AS total_{name}" for name in TOTALS]
-        return self.history.read().selectExpr("*", *overall).withColumns(objectives("total_"))
+        return with_overall_objectives(self.history.read(), per="load_no")

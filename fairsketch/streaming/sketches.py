@@ -48,7 +48,7 @@ class RunningSketch(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, spec: SketchSpec | None = None, by: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.sketch = SketchTable(spark, f"{path}/sketch", spec, by)
+        self.sketch = SketchTable(spark, f"{path}/running_sketch", spec, by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.sketch.by, "item")

@@ -40,7 +40,6 @@ class ThresholdJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str, threshold: int, by: Sequence[str], streams: int | None):
         require_at_least(1, threshold=threshold)
         super().__init__(spark, path)
-        self.pin(threshold=threshold)
         self.threshold = threshold
         self.by = list(by)
         self.streams = streams
@@ -125,6 +124,7 @@ class ItemCapture(ThresholdJob):
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, by: Sequence[str], streams: int | None = None):
         super().__init__(spark, path, threshold, by, streams)
+        self.pin(threshold=threshold, by=self.by)
         self.items = VersionedTable(spark, f"{path}/items", f"{key_schema(by)}batch_id bigint, item bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -147,9 +147,10 @@ class LineCensus(ThresholdJob):
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, spec: SketchSpec | None = None):
         super().__init__(spark, path, threshold, by=(), streams=1)
+        self.pin(threshold=threshold, sketches=spec is not None)
         self.increments = VersionedTable(spark, f"{path}/counts", "item bigint, freq bigint")
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", "batch_id bigint, line string, reason string")
-        self.sketches = spec and SketchTable(spark, f"{path}/sketch", spec)
+        self.sketches = spec and SketchTable(spark, f"{path}/running_sketch", spec)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if "batch_time" not in stream.columns:

@@ -9,7 +9,7 @@ from fairsketch.operators.training import train
 from fairsketch.runtime import local_frame
 from tests.helpers import assert_rows, points_frame
 
-PARAMETERS = "n_a int, n_b int, sse_a double, sse_b double, alpha double, beta double, ell double"
+PARAMETERS = "model int, n_a int, n_b int, sse_a double, sse_b double, alpha double, beta double, ell double"
 
 
 @pytest.mark.parametrize(
@@ -24,7 +24,7 @@ PARAMETERS = "n_a int, n_b int, sse_a double, sse_b double, alpha double, beta d
     ],
 )
 def test_solver(spark, fixed, clusters, gamma, offsets):
-    parameters = local_frame(spark, [(1, 1, *fixed, *cluster) for cluster in clusters], PARAMETERS)
+    parameters = local_frame(spark, [(0, 1, 1, *fixed, *cluster) for cluster in clusters], PARAMETERS)
     solved = solve_shared(parameters).collect()
     assert {row.gamma for row in solved} == {gamma}
     assert sorted(row.x_offset for row in solved) == pytest.approx(offsets, abs=1e-10)

@@ -80,6 +80,12 @@ def test_too_few_points_end_with_a_clear_message(run, point_file, capsys, job, k
     assert re.search(f"error: cannot (draw|choose) {k} centres", capsys.readouterr().err)
 
 
+def test_a_missing_input_ends_with_a_clear_message(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("audit", tmp_path / "absent", 1, 1, 1)
+    assert "does not exist" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("threshold", "processed", "distinct", "largest"),
     [(4, 4, 3, 3), (5, 8, 5, 5), (9, 12, 6, 8192), (100, 14, 6, 8192)],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fairsketch.operators.frequency import ItemHistory
 from fairsketch.operators.moments import DailyMoments
 from fairsketch.runtime import collect_at_most, local_frame, run_dir, shared_dir
-from fairsketch.sources.versions import UpsertTable
+from fairsketch.sources.versions import UpsertTable, VersionedTable
 from tests.helpers import assert_rows, rows_of
 
 NOON = datetime(2031, 5, 6, 12)
@@ -71,6 +71,14 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
     assert all("/compacted/version=3/" in file for file in table.read().inputFiles())
 
 
+def test_only_the_latest_version_can_be_written_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in (0, 1, 1):
+        table.write(spark.range(1), version)
+    with pytest.raises(ValueError, match="later ones build on it"):
+        table.write(spark.range(1), 0)
+
+
 def test_runs_get_their_own_folders_under_the_shared_one(spark):
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first != second and first.startswith(shared_dir(spark))

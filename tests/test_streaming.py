@@ -136,6 +136,12 @@ def test_a_job_does_not_resume_with_other_settings(spark, tmp_path, job, setting
         job(spark, str(tmp_path), other)
 
 
+def test_sketches_cannot_join_a_census_that_has_begun_without_them(spark, tmp_path):
+    LineCensus(spark, str(tmp_path), 5)
+    with pytest.raises(ValueError, match="other settings for sketches"):
+        LineCensus(spark, str(tmp_path), 5, SPEC)
+
+
 def test_capture_admits_the_crossing_batch_whole_even_when_it_is_cut(spark, through_a_crash):
     deliveries = (
         [("x", 0, 1), ("x", 1, 2), ("y", 1, 3), (None, 1, 4)],
