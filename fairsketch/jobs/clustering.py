@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,15 @@ from fairsketch.sources.reports import report_lines, write_report
 from fairsketch.sources.tables import write_table
 
 
+class _TimedModel(NamedTuple):
+    name: str
+    start: list
+    centers: list
+    phi: float
+    train_ms: int
+    score_ms: int
+
+
 @contextmanager
 def _point_files(
     spark: SparkSession, path: str, dim: int | None, output_dir: str, partition: Callable[[DataFrame], DataFrame]
@@ -62,7 +72,8 @@ def run_audit(
     """Train k-means from ``k`` random points, in at least ``partitions`` partitions, and audit the result.
 
     Returns the ``cluster_audit`` with each cluster's ``start`` and the number of rejected lines.
-    Without ``dim``, points have as many coordinates as most lines do.
+    Without ``dim``, points have as many coordinates as most lines do. Lines are drawn by their
+    position, so a seed repeats its draw for the same files read in the same splits.
     """
     require_at_least(1, partitions=partitions, k=k)
     require_at_least(0, iterations=iterations)
@@ -72,9 +83,10 @@ def run_audit(
         clusters = audit.collect()
     arguments = formats.POINT_ARGUMENTS.format(path=path, partitions=partitions, k=k, iterations=iterations)
     write_report(report_lines(spark, [arguments, *audit_report(clusters)]), output_dir)
-    return local_frame(spark, clusters, audit.schema).withColumns(
-        {"start": F.lit(start.tolist())[F.col("cluster_idx")], "n_rejected": F.lit(quarantine.count()).cast("bigint")}
-    )
+    n_rejected = quarantine.count()
+    rows = [(*cluster, start[cluster.cluster_idx].tolist(), n_rejected) for cluster in clusters]
+    columns = [*audit.dtypes, ("start", "array<double>"), ("n_rejected", "bigint")]
+    return local_frame(spark, rows, ", ".join(map(" ".join, columns)))
 
 
 def run_comparison(
@@ -137,4 +149,4 @@ def _timed_model(points: DataFrame, name: str, fit: Callable[[], tuple[list, Cen
     phi = score_models(points, [centers]).first().phi
     scored = time.perf_counter()
     train_ms, score_ms = int(1000 * (trained - began)), int(1000 * (scored - trained))
-    return Row(name=name, start=start, centers=centers.tolist(), phi=phi, train_ms=train_ms, score_ms=score_ms)
+    return _TimedModel(name, start, centers.tolist(), phi, train_ms, score_ms)

@@ -12,6 +12,7 @@ from fairsketch.operators.sketches import CELL, Sketch, locate, with_residue
 from fairsketch.runtime import cached, checkpointed
 
 END_OF_STREAM = 2**63 - 1
+REQUEST_SALTS = 256
 
 
 def largest_changes(items: DataFrame, is_late: Column, spec: SketchSpec, k: int) -> DataFrame:
@@ -37,7 +38,8 @@ def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:
 
     ``counts`` has a histogram per ``key``. The result has a row per pair of streams, so this is
     meant for few streams of any length. Rows meet only on an equal item or an equal cell, and each
-    of those has at most one row per stream, however frequent the item.
+    of those has at most one row per stream, however frequent the item. Sizes are 64-bit integers,
+    which hold the square of a count of up to three billion.
     """
     first, second = f"{key}_1", f"{key}_2"
 
@@ -69,19 +71,24 @@ def count_min_as_of(items: DataFrame, probes: DataFrame, spec: SketchSpec) -> Da
     """Add to each probe the ``estimate`` of its ``item`` from the sketch as it stood after its ``batch_id``.
 
     A null ``batch_id`` sees the whole stream. Requests and per-batch increments share a running
-    sum within each cell. Both are reduced to one row per cell and batch beforehand, so neither a
-    dominant item nor a flood of equal requests makes any window large.
+    sum within each cell. Both are aggregated beforehand, so a dominant item makes no window large.
+    Requests are salted, so that a flood of equal ones is joined to its answer by many tasks.
     """
     increments = Sketch.of_items(items, spec, ["batch_id"]).cells.withColumnRenamed("batch_id", "as_of")
-    asked = with_residue(probes, spec).withColumn("as_of", F.coalesce("batch_id", F.lit(END_OF_STREAM)))
-    requests = locate(asked.select("residue", "as_of").dropna().distinct(), [spec]).where(F.col("cm_step") == 1)
+    asked = with_residue(probes, spec).select(
+        "*",
+        F.coalesce("batch_id", F.lit(END_OF_STREAM)).alias("as_of"),
+        F.pmod(F.xxhash64(*probes.columns), F.lit(REQUEST_SALTS)).alias("salt"),
+    )
+    request = ["residue", "as_of", "salt"]
+    requests = locate(asked.select(*request).dropna().distinct(), [spec]).where(F.col("cm_step") == 1)
     up_to_batch = Window.partitionBy(*CELL).orderBy("as_of").rangeBetween(Window.unboundedPreceding, 0)
     answers = (
-        requests.select(*CELL, "as_of", "residue")
+        requests.select(*CELL, *request)
         .unionByName(increments, allowMissingColumns=True)
         .withColumn("reading", F.coalesce(F.sum("cm_counter").over(up_to_batch), F.lit(0)))
         .where(F.col("residue").isNotNull())
-        .groupBy("residue", "as_of")
+        .groupBy(*request)
         .agg(F.min("reading").alias("estimate"))
     )
-    return asked.join(answers, ["residue", "as_of"], "left").select(*probes.columns, "estimate")
+    return asked.join(answers, request, "left").select(*probes.columns, "estimate")

@@ -54,19 +54,23 @@ def locate(residues: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
     """Repeat each row for every cell that its ``residue`` falls into, in sketches of one prime.
 
     Adds ``spec_no``, ``row_idx``, ``bucket``, and ``cm_step`` and ``cs_step``: what one occurrence
-    adds to that cell's counters. One of the two is 0.
+    adds to that cell's counters. One of the two is 0. A null residue gets bucket -1, which no sketch has.
     """
-    cells = ", ".join(
-        f"struct({spec_no}, {row}, coalesce({bucket}, -1), {f'{sign}, 0' if kind == COUNT_MIN else f'0, {sign}'})"
-        for spec_no, spec in enumerate(specs)
-        for kind in spec.kinds
-        for row, (bucket, sign) in enumerate(_hashes(spec, kind))
-    )
-    return residues.selectExpr("*", f"inline(array({cells})) AS (spec_no, row_idx, bucket, cm_step, cs_step)")
+    cells = []
+    for spec_no, spec in enumerate(specs):
+        for kind in spec.kinds:
+            for row, (bucket, sign) in enumerate(_hashes(spec, kind)):
+                cm_step, cs_step = (sign, 0) if kind == COUNT_MIN else (0, sign)
+                cells.append(f"struct({spec_no}, {row}, coalesce({bucket}, -1), {cm_step}, {cs_step})")
+    generator = f"inline(array({', '.join(cells)})) AS (spec_no, row_idx, bucket, cm_step, cs_step)"
+    return residues.selectExpr("*", generator)
 
 
 def build_cells(counts: DataFrame, specs: Sequence[SketchSpec], by: Sequence[str] = ()) -> DataFrame:
-    """The cells of sketches of one prime over rows of ``item`` and ``freq``. Group several ``by`` ``spec_no``."""
+    """The cells of sketches of one prime over rows of ``item`` and ``freq``.
+
+    With more than one spec, ``by`` must include ``spec_no`` to keep their cells apart.
+    """
     spec = specs[0]
     weighted = with_residue(readable(counts), spec)
     if spec.prime <= MAX_FOLDED_PRIME:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Arrow batches are limited by their rows. Any other byte limit makes Spark measure the batch after every row.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # An application with one session needs no class loader per session, which makes generated code slower to load.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Training builds a plan per iteration. Recording a Python call site for every expression slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
