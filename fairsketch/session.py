@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # An application with one session needs no class loader per session, which makes generated code slower to load.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets adaptive execution size the partitions of cached histograms and ledgers too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Training builds a plan per iteration. Recording a Python call site for every expression slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

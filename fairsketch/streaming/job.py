@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fairsketch.runtime import is_local
 from fairsketch.sources.files import Folder
 
 # One streaming DataFrame, or a replay that yields the same stream again after each delivery.
@@ -37,7 +38,7 @@ class StreamJob:
 
     output_mode = "append"
 
-    # A job with a state row per distinct item gets LARGE_STATE_SETTINGS, unless the session has its own.
+    # True for a job that keeps a state row per distinct item.
     unbounded_state = False
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,16 +84,24 @@ class StreamJob:
                 query.stop()
         return self
 
+    def _preferred_settings(self) -> dict[str, str]:
+        """Settings for this job's query, used wherever the session has none of its own."""
+        settings = dict(LARGE_STATE_SETTINGS) if self.unbounded_state else {}
+        if is_local(self.spark):
+            # Each shuffle partition has a state store, and Spark's default of 200 is far too many for one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def _start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self.commit)
         session = stream.sparkSession.conf
-        added = [key for key in LARGE_STATE_SETTINGS if self.unbounded_state and session.get(key, None) is None]
+        added = {key: value for key, value in self._preferred_settings().items() if session.get(key, None) is None}
         # A query copies the session's settings when it starts, so the session can be put back at once.
         try:
-            for key in added:
-                session.set(key, LARGE_STATE_SETTINGS[key])
+            for key, value in added.items():
+                session.set(key, value)
             return writer.start()
         finally:
             for key in added:
