@@ -47,8 +47,11 @@ def assign_each(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     k, dim = max(len(centers) for centers in models), models[0].shape[1]
     if k * dim <= MAX_GENERATED_TERMS:
         return _by_generated_code(points.selectExpr("*", _coordinate_rows(models, k, "model")), k, dim)
-    found = points.withColumn("_all", F.array(*map(_searched, models)))
-    return _unpacked(found.selectExpr("* EXCEPT (_all)", "posexplode(_all) AS (model, _found)"))
+    # The array is built inside the generator. From an array column, Catalyst would infer a filter that searches again.
+    searches = {f"_found{model}": _searched(centers) for model, centers in enumerate(models)}
+    names = ", ".join(searches)
+    by_model = f"posexplode(array({names})) AS (model, _found)"
+    return _unpacked(points.withColumns(searches).selectExpr(f"* EXCEPT ({names})", by_model))
 
 
 def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:

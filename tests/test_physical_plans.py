@@ -5,12 +5,13 @@ import re
 import pytest
 
 from fairsketch.operators import per_key
+from fairsketch.operators.audit import cluster_audit
 from fairsketch.operators.fair import fair_step, shared_weight_step
 from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.operators.ranking import top_k
 from fairsketch.operators.sketch_spec import SketchSpec
 from fairsketch.operators.sketches import Sketch
-from fairsketch.operators.training import lloyd_step
+from fairsketch.operators.training import lloyd_step, move_centers
 from fairsketch.plans import audits, point_steps
 from fairsketch.plans.inputs import events, feed_counts, pickups, supplied_centers
 from fairsketch.runtime import cached, checkpointed
@@ -35,6 +36,18 @@ def test_assignment_is_a_map_step(spark, sample_dir, center_set, uses_python):
     assert operators(plan).count("ArrowEvalPython") == uses_python
 
 
+def test_several_large_sets_share_one_trip_to_python(spark, sample_dir):
+    sites = supplied_centers(spark, sample_dir, "city_dense")[:100]
+    earlier = assign(pickups(spark, sample_dir), sites, "earlier_idx", "earlier_cost")
+    assert operators(executed_plan(assign_each(earlier, [sites + 1, sites + 2]))).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("operator", [cluster_audit, move_centers])
+def test_joining_clusters_to_their_centres_does_not_repeat_the_search(spark, sample_dir, operator):
+    plan = executed_plan(operator(pickups(spark, sample_dir), supplied_centers(spark, sample_dir, "city_dense")[:100]))
+    assert operators(plan).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("step", [lloyd_step, fair_step, shared_weight_step])
 def test_an_iteration_reads_points_once_and_shuffles_only_aggregates(spark, sample_dir, step):
     start = supplied_centers(spark, sample_dir, "city")
