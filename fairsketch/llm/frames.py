@@ -61,6 +61,13 @@ def annotate(
     return with_fields(docs, F.arrow_udf(described, struct).asNondeterministic()(whole_text(text)), struct.names)
 
 
+def keep_where(
+    docs: DataFrame, describe: Callable[[DataFrame], DataFrame], condition: Column, text: str = "text"
+) -> DataFrame:
+    """The rows, unchanged in all columns, for which ``condition`` holds on what ``describe`` adds to their ``text``."""
+    return describe(docs.select(text, F.struct("*").alias("row"))).where(condition).select("row.*")
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
@@ -79,7 +86,11 @@ def map_texts(
 
 
 def sum_over_texts(
-    docs: DataFrame, text: str, task: Callable[[Iterator[pa.Array]], np.ndarray], size: int
+    docs: DataFrame,
+    text: str,
+    task: Callable[[Iterator[pa.Array]], np.ndarray],
+    size: int,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> np.ndarray:
     """The sum of the arrays of ``size`` numbers that ``task`` makes of each partition's chunks of texts.
 
@@ -97,7 +108,7 @@ def sum_over_texts(
         numbers = sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["numbers"])
         yield pa.record_batch({"block": [key[0]], "branch": pa.array([0], pa.int32()), "numbers": [numbers.tobytes()]})
 
-    branches = map_texts(docs, text, blocks, schema).groupBy("block", "branch").applyInArrow(added, schema)
+    branches = map_texts(docs, text, blocks, schema, chunk_bytes).groupBy("block", "branch").applyInArrow(added, schema)
     total = np.zeros(size)
     for row in branches.groupBy("block").applyInArrow(added, schema).collect():
         total[row.block * SUM_BLOCK : (row.block + 1) * SUM_BLOCK] = np.frombuffer(row.numbers)
