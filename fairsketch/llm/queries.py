@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.decontamination import find_benchmark_passages
 from fairsketch.llm.language import train_language_identifier
+from fairsketch.llm.lm_scoring import train_language_model
+from fairsketch.llm.near_duplicates import find_near_duplicates
+from fairsketch.llm.neighbours import build_multi_index
 from fairsketch.llm.packing import cut_pieces, place_pieces
 from fairsketch.llm.quality import train_quality_classifier
+from fairsketch.llm.secret_scan import PATTERNS, TAGGED, find_secrets, train_secret_tagger
 from fairsketch.llm.token_counts import count_tokens
 from fairsketch.llm.token_store import ids_crc32, write_tokens
 from fairsketch.runtime import run_dir
@@ -46,6 +50,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a recurrent model and a unigram model. A seventh is held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    scores = train_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), WORD_TOKENIZER)
@@ -66,6 +77,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has secrets, with counts and a digest of those that the fixed patterns find."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_secrets(docs, train_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The probability that each document is of good quality. The labels of a quarter are held out of training."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
@@ -75,8 +101,24 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_stride: int = 100) -> DataFrame:
+    """The ``k`` nearest embeddings, among all, of each one whose id is divisible by ``query_stride``.
+
+    ``measured_recall`` is the share of true neighbours that the search finds for a sample of these queries.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, asked = build_multi_index(embeddings), embeddings.where(F.col("vec_id") % query_stride == 0)
+    depth = index.calibrate(asked, k)
+    return index.search(asked, k, depth.entries).withColumn("measured_recall", F.lit(depth.recall))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
     docs = read_table(spark, data_dir, "documents")
     store = write_tokens(docs, run_dir(spark, "token_store", output_dir), WORD_TOKENIZER, END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where two link if their five-word shingles have a Jaccard similarity of 0.8."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
