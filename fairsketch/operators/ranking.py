@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, require_at_least
+from fairsketch.operators.lookup import join_null_safe, look_up
+from fairsketch.runtime import MAX_BROADCAST_ROWS, require_at_least
 
 
 def score_levels(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,7 @@ def score_levels(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -
 def with_rank(rows: DataFrame, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` by descending score. Equal scores share a rank, and gaps follow."""
     levels = score_levels(rows, score, by).drop("n_tied")
-    return join_null_safe(rows, broadcast_if_small(levels), [*by, score])
+    return look_up(rows, levels, [*by, score])
 
 
 def top_k(rows: DataFrame, k: int, score: str = "freq", by: Sequence[str] = ()) -> DataFrame:
@@ -36,12 +37,6 @@ def top_k(rows: DataFrame, k: int, score: str = "freq", by: Sequence[str] = ())
     """
     require_at_least(1, k=k)
     levels = score_levels(rows, score, by).where(f"rank <= {k}").drop("n_tied")
-    surely_small = not by and k <= MAX_BROADCAST_ROWS
-    return join_null_safe(rows, F.broadcast(levels) if surely_small else broadcast_if_small(levels), [*by, score])
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    if not by and k <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(levels), [score])
+    return look_up(rows, levels, [*by, score])

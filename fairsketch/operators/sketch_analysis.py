@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequency import readable
+from fairsketch.operators.lookup import look_up
 from fairsketch.operators.ranking import top_k
 from fairsketch.operators.sketch_spec import SketchSpec
 from fairsketch.operators.sketches import CELL, Sketch, locate, with_residue
 from fairsketch.runtime import cached, checkpointed
 
 END_OF_STREAM = 2**63 - 1
-REQUEST_SALTS = 256
+MAX_PAIRED_STREAMS = 1000
 
 
 def largest_changes(items: DataFrame, is_late: Column, spec: SketchSpec, k: int) -> DataFrame:
@@ -33,13 +34,13 @@ def largest_changes(items: DataFrame, is_late: Column, spec: SketchSpec, k: int)
     return largest.selectExpr("item", "cs_estimate AS est_change", "freq AS true_change")
 
 
-def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:
+def join_sizes(counts: DataFrame, key: str, spec: SketchSpec, max_streams: int = MAX_PAIRED_STREAMS) -> DataFrame:
     """For every two streams, each also with itself: the size of their join on item, exact and sketched.
 
-    ``counts`` has a histogram per ``key``. The result has a row per pair of streams, so this is
-    meant for few streams of any length. Rows meet only on an equal item or an equal cell, and each
-    of those has at most one row per stream, however frequent the item. Sizes are 64-bit integers,
-    which hold the square of a count of up to three billion.
+    ``counts`` has a histogram per ``key``. The result has a row per pair of streams, so more than
+    ``max_streams`` are refused. Rows meet only on an equal item or an equal cell, and each of those has
+    at most one row per stream, however frequent the item. Sizes are ``decimal(38,0)``, which holds the
+    square of any 64-bit count.
     """
     first, second = f"{key}_1", f"{key}_2"
 
@@ -49,12 +50,14 @@ def join_sizes(counts: DataFrame, key: str, spec: SketchSpec) -> DataFrame:
             .join(rows.alias("r"), on)
             .where(f"l.{key} <= r.{key}")
             .groupBy(F.col(f"l.{key}").alias(first), F.col(f"r.{key}").alias(second), *per)
-            .agg(*(F.expr(f"sum(l.{name} * r.{name}) AS {name}") for name in values))
+            .agg(*(F.expr(f"sum(CAST(l.{name} AS decimal(38,0)) * r.{name}) AS {name}") for name in values))
         )
 
     with cached(counts):
         sketch = Sketch.of_counts(counts, spec, [key])
         cells = checkpointed(sketch.cells)
+        if cells.select(key).distinct().count() > max_streams:
+            raise ValueError(f"more than {max_streams} streams are too many to list all their pairs")
         # An empty cell that all streams have makes pairs without a common cell come out as 0.
         empty = {"bucket": F.lit(-1), **dict.fromkeys(sketch.counters, F.lit(0))}
         common = cells.select(key, "row_idx").distinct().withColumns(empty)
@@ -72,18 +75,20 @@ def count_min_as_of(items: DataFrame, probes: DataFrame, spec: SketchSpec) -> Da
 
     A null ``batch_id`` sees the whole stream. Requests and per-batch increments share a running
     sum within each cell. Both are aggregated beforehand, so a dominant item makes no window large.
-    Requests are salted, so that a flood of equal ones is joined to its answer by many tasks.
+    Each distinct question is answered once, however often it is asked.
     """
+    asked = with_residue(probes, spec).withColumn("as_of", F.coalesce("batch_id", F.lit(END_OF_STREAM)))
+    answers = checkpointed(answers_as_of(items, asked, spec))
+    return look_up(asked, answers, ["residue", "as_of"], "left").select(*probes.columns, "estimate")
+
+
+def answers_as_of(items: DataFrame, asked: DataFrame, spec: SketchSpec) -> DataFrame:
+    """The Count-Min ``estimate`` for each distinct ``residue`` and ``as_of``, the last batch that counts."""
     increments = Sketch.of_items(items, spec, ["batch_id"]).cells.withColumnRenamed("batch_id", "as_of")
-    asked = with_residue(probes, spec).select(
-        "*",
-        F.coalesce("batch_id", F.lit(END_OF_STREAM)).alias("as_of"),
-        F.pmod(F.xxhash64(*probes.columns), F.lit(REQUEST_SALTS)).alias("salt"),
-    )
-    request = ["residue", "as_of", "salt"]
+    request = ["residue", "as_of"]
     requests = locate(asked.select(*request).dropna().distinct(), [spec]).where(F.col("cm_step") == 1)
     up_to_batch = Window.partitionBy(*CELL).orderBy("as_of").rangeBetween(Window.unboundedPreceding, 0)
-    answers = (
+    return (
         requests.select(*CELL, *request)
         .unionByName(increments, allowMissingColumns=True)
         .withColumn("reading", F.coalesce(F.sum("cm_counter").over(up_to_batch), F.lit(0)))
@@ -91,4 +96,3 @@ def count_min_as_of(items: DataFrame, probes: DataFrame, spec: SketchSpec) -> Da
         .groupBy(*request)
         .agg(F.min("reading").alias("estimate"))
     )
-    return asked.join(answers, request, "left").select(*probes.columns, "estimate")

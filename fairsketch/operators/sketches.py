@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import LARGEST_PRIME, bucket_sql, residue_sql, sign_sql
 from fairsketch.operators.frequency import readable
-from fairsketch.operators.ranking import join_null_safe
+from fairsketch.operators.lookup import join_null_safe
 from fairsketch.operators.sketch_spec import COUNT_MIN, COUNT_SKETCH, SketchSpec
 from fairsketch.sources.files import Folder
 from fairsketch.sources.tables import write_table
@@ -86,7 +86,7 @@ def _upper_median(readings: Sequence[str], last_row: int | str) -> str:
 
 
 def estimate_by_join(probes: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], by: Sequence[str]) -> DataFrame:
-    """One row per probe and ``spec_no``, with the estimates from the cells that agree with it in ``by``."""
+    """One row per distinct probe and ``spec_no``, with estimates from the cells that agree with it in ``by``."""
     readings = join_null_safe(locate(with_residue(probes, specs[0]), specs), cells, [*by, *CELL], "left")
     # One aggregate per sketch row, instead of a list of readings, keeps this a hash aggregation.
     signed = [
@@ -142,14 +142,16 @@ class Sketch:
         return [f"{kind}_counter" for kind in self.spec.kinds]
 
     def estimate(self, probes: DataFrame) -> DataFrame:
-        """Add ``cm_estimate`` and ``cs_estimate`` for the ``item`` of each row. No two rows may be equal.
+        """Add ``cm_estimate`` and ``cs_estimate`` for the ``item`` of each row, repeated rows included.
 
         Count-Min takes the item's smallest cell and is never below the true count. Count Sketch
         takes the upper median of sign times cell and may be negative. A null item gets null.
         """
         if not self.by and len(self.counters) * self.spec.depth * self.spec.width <= MAX_ARRAY_COUNTERS:
             return _estimate_by_arrays(probes, self.cells, self.spec)
-        return estimate_by_join(probes, self.cells, [self.spec], self.by).drop("spec_no")
+        question = [*self.by, "item"]
+        answers = estimate_by_join(probes.select(*question).distinct(), self.cells, [self.spec], self.by)
+        return join_null_safe(probes, answers.drop("spec_no"), question, "left")
 
     def dense(self) -> DataFrame:
         """Every cell of a single sketch, untouched ones as 0."""

@@ -1,6 +1,7 @@
 """Small inputs, and comparisons between Spark results and expected rows or DuckDB SQL."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,33 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame):
+    """How many rows all shuffles of the plan wrote when it ran."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(
+            below(children.apply(i)) for i in range(children.size())
+        )
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@contextmanager
+def settings_of(spark, settings):
+    """Settings that the session does not have otherwise, for the length of the block."""
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def points_frame(spark, points):
     """Points from pairs of coordinates and label, with ``point_id`` counting from 0."""
     rows = [(i, [float(value) for value in features], label) for i, (features, label) in enumerate(points)]

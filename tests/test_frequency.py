@@ -2,14 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fairsketch import runtime
 from fairsketch.operators.frequency import frequency_cuts, histogram
+from fairsketch.operators.lookup import look_up
 from fairsketch.operators.ranking import top_k
-from fairsketch.plans import frequencies
+from fairsketch.plans import frequencies, item_steps
 from fairsketch.plans.inputs_sql import FEED_COUNTS
 from fairsketch.runtime import local_frame
-from tests.helpers import assert_rows, items_frame, sql_rows
+from tests.helpers import assert_rows, items_frame, settings_of, sql_rows
 
 ITEMS = [1] * 5 + [2] * 3 + [3] * 3 + [4, None]
 
@@ -54,3 +56,18 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir, tmp_path):
         assert row.distinct_estimate == pytest.approx(exact[row.feed][1], rel=0.05, abs=2)
         assert row.union_estimate == pytest.approx(union, rel=0.05, abs=2)
     assert max(map(len, pq.read_table(tmp_path / "summaries")["summary"].to_pylist())) < 17_000
+
+
+def test_the_sorted_histogram_comes_in_order(spark, data_dir):
+    rows = item_steps.sort_by_frequency(spark, data_dir).collect()
+    assert rows == sorted(rows, key=lambda row: (-row.freq, row.item))
+
+
+def test_a_dominant_key_is_spread_when_its_table_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(0, 6400, 1, 64).selectExpr("if(id % 10 = 0, id, 1) AS freq")
+    table = spark.range(6400).selectExpr("id AS freq", "-id AS rank")
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = look_up(rows, table, ["freq"]).where("rank = -freq")
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and len(sizes) == 4 and max(sizes) < 3000

@@ -9,13 +9,14 @@ from fairsketch.operators.audit import cluster_audit
 from fairsketch.operators.fair import fair_step, shared_weight_step
 from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.operators.ranking import top_k
-from fairsketch.operators.sketch_spec import SketchSpec
+from fairsketch.operators.sketch_analysis import answers_as_of
+from fairsketch.operators.sketch_spec import COUNT_MIN, SketchSpec
 from fairsketch.operators.sketches import Sketch
 from fairsketch.operators.training import lloyd_step, move_centers
 from fairsketch.plans import audits, point_steps
 from fairsketch.plans.inputs import events, feed_counts, pickups, supplied_centers
 from fairsketch.runtime import cached, checkpointed
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, shuffled_rows
 
 
 def operators(plan):
@@ -98,3 +99,10 @@ def test_repartitioning_deals_out_all_points_evenly(spark, sample_dir):
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
     totals = point_steps.group_counts(spark, sample_dir).first()
     assert tuple(sum(row[name] for row in partitions) for name in ("n", "n_a", "n_b")) == totals
+
+
+def test_repeating_a_question_about_the_past_adds_no_shuffled_row(spark, sample_dir):
+    spec = SketchSpec.draw(3, 16, 1, [COUNT_MIN])
+    asked = (spark.range(0, 50 * times, 1, 1).selectExpr("id % 50 AS residue", "9L AS as_of") for times in (1, 400))
+    once, often = (shuffled_rows(answers_as_of(events(spark, sample_dir), questions, spec)) for questions in asked)
+    assert once == often > 0
