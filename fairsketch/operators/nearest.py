@@ -2,7 +2,8 @@
 
 It is a map step with no shuffle. Small sets become arithmetic in whole-stage generated code.
 That code grows with ``k * dim`` until the JVM no longer compiles it, so larger sets are
-searched by matrix products on Arrow batches. Both ways give the same bits.
+searched by matrix products on Arrow batches. Both ways give the same bits, and both refuse
+a row whose features are not as many finite numbers as a centre has.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from fairsketch.operators.centers import Centers, as_centers
 
 BY_MODEL = ("model",)
 MAX_GENERATED_TERMS = 64
-WRONG_DIMENSION = "points and centres differ in dimension"
+NOT_A_POINT = "points and centres differ in dimension, or a coordinate is null or not finite"
 
 # Executors then need only NumPy, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(center_search)
@@ -60,8 +61,20 @@ def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:
         spelled_out = [f"coalesce(centers[{i}][{j}], 0D) AS _c{i}_{j}" for i in range(k) for j in range(dim)]
         return _by_generated_code(points.selectExpr("* EXCEPT (centers)", *spelled_out), k, dim)
     candidate = f"struct({squared_distance_sql('features', 'c')} AS sq_dist, i AS cluster_idx)"
-    closest = f"array_min(transform(centers, (c, i) -> {candidate})) AS _found"
-    return _unpacked(points.selectExpr("* EXCEPT (centers)", closest))
+    closest = _if_point(f"array_min(transform(centers, (c, i) -> {candidate}))", dim)
+    return _unpacked(points.selectExpr("* EXCEPT (centers)", f"{closest} AS _found"))
+
+
+def _if_point(value: str, dim: int) -> str:
+    """SQL for ``value`` if the features are ``dim`` finite numbers, and else for an error. NaN sorts above infinity."""
+    magnitudes = ", ".join(f"abs({_coordinate(j)})" for j in range(dim))
+    is_point = f"size(features) = {dim} AND greatest({magnitudes}, 0D) < double('Infinity')"
+    return f"if({is_point}, {value}, raise_error('{NOT_A_POINT}'))"
+
+
+def _coordinate(j: int) -> str:
+    """SQL for a coordinate, with NaN for a missing one. That spares the generated code a null check per term."""
+    return f"coalesce(get(features, {j}), double('NaN'))"
 
 
 def _coordinate_rows(models: Sequence[Centers], k: int, number_as: str) -> str:
@@ -88,16 +101,15 @@ def _by_generated_code(
     def without(prefix: str) -> str:
         return f"* EXCEPT ({', '.join(f'{prefix}{i}_{j}' for i, j in terms)})"
 
-    # Points hold no nulls. Saying so with coalesce spares the generated code a check per term.
-    differences = [f"coalesce(features[{j}], 0D) - _c{i}_{j} AS _e{i}_{j}" for i, j in terms]
+    differences = [f"{_coordinate(j)} - _c{i}_{j} AS _e{i}_{j}" for i, j in terms]
     distances = [" + ".join(f"_e{i}_{j} * _e{i}_{j}" for j in range(dim)) + f" AS _d{i}" for i in range(k)]
     names = ", ".join(f"_d{i}" for i in range(k))
     first_closest = " ".join(f"WHEN _d{i} = _least THEN {i}" for i in range(k))
-    refusal = f"raise_error('{WRONG_DIMENSION}')"
+    least = _if_point(f"least({names}, double('Infinity'))", dim)
     return (
         points.selectExpr(without("_c"), *differences)
         .selectExpr(without("_e"), *distances)
-        .selectExpr("*", f"if(size(features) = {dim}, least({names}, double('Infinity')), {refusal}) AS _least")
+        .selectExpr("*", f"{least} AS _least")
         .selectExpr(f"* EXCEPT ({names}, _least)", f"CASE {first_closest} ELSE 0 END AS {cluster}", f"_least AS {cost}")
     )
 
@@ -113,9 +125,9 @@ def _searched(centers: Centers) -> Column:
     dim = centers.shape[1]
 
     def nearest_center(features):
-        values = features.flatten().to_numpy()
-        if len(values) != len(features) * dim:
-            raise ValueError(WRONG_DIMENSION)
+        values = features.flatten().to_numpy(zero_copy_only=False)
+        if (features.value_lengths().fill_null(0).to_numpy() != dim).any() or not np.isfinite(values).all():
+            raise ValueError(NOT_A_POINT)
         found = search.nearest(values.reshape(-1, dim))
         return pa.StructArray.from_arrays([pa.array(column) for column in found], ["cluster_idx", "sq_dist"])
 

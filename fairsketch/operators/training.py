@@ -74,9 +74,7 @@ def train_each(points: DataFrame, starts: Sequence[Centers], iterations: int, st
     models = [as_centers(start) for start in starts]
     with training_set(points) as data:
         for _ in range(iterations):
-            previous, models = models, [result.centers for result in advance(data, models, step)]
-            if all(map(np.array_equal, previous, models)):
-                break
+            models = [result.centers for result in advance(data, models, step)]
     return models
 
 
@@ -85,6 +83,17 @@ def train(points: DataFrame, start: Centers, iterations: int, step: Step = lloyd
     return train_each(points, [start], iterations, step)[0]
 
 
+def settle(points: DataFrame, start: Centers, max_iterations: int, tolerance: float) -> Centers:
+    """The centres after standard steps, which end early once no centre moves farther than ``tolerance``."""
+    centers = as_centers(start)
+    with training_set(points) as data:
+        for _ in range(max_iterations):
+            previous, centers = centers, train(data, centers, 1)
+            if np.linalg.norm(centers - previous, axis=1).max() <= tolerance:
+                break
+    return centers
+
+
 def objective_trace(points: DataFrame, starts: Sequence[Centers], iterations: int, step: Step) -> DataFrame:
     """Train, and return each ``model``'s objectives after every iteration; ``round_no`` 0 is the start.
 

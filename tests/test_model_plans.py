@@ -203,3 +203,11 @@ def test_cost_quantiles_are_real_costs_near_their_position(spark, data_dir):
         positions = np.flatnonzero(ascending == row.sq_dist) + 1
         assert row.n == len(ascending)
         assert np.abs(positions - row.n * row.pct / 100).min() <= row.n / 1000 + 1
+
+
+def test_stored_models_are_those_that_the_plans_report(spark, awkward_dir, tmp_path):
+    standard = models.standard_kmeans(spark, awkward_dir, output_dir=f"{tmp_path}/standard").collect()
+    np.testing.assert_array_equal(read_centers(spark, f"{tmp_path}/standard"), centers_of(standard))
+    shared = models.fair_lloyd_shared_weight(spark, awkward_dir, iterations=2, output_dir=f"{tmp_path}/shared")
+    reported = shared.orderBy("cluster_idx").select("center_x", "center_y").collect()
+    np.testing.assert_array_equal(read_centers(spark, f"{tmp_path}/shared"), reported)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.operators.center_search import CenterSearch
 from fairsketch.operators.centers import as_centers, center_sets
-from fairsketch.operators.nearest import assign, assign_each, assign_own
+from fairsketch.operators.nearest import NOT_A_POINT, assign, assign_each, assign_own
 from fairsketch.plans import audits
 from fairsketch.runtime import local_frame
 from tests import brute_force as bf
@@ -71,6 +71,21 @@ def test_centres_of_another_dimension_are_refused(spark, k):
         assign(points_frame(spark, [([1, 2, 3], "A")]), np.zeros((k, 2))).collect()
 
 
+@pytest.mark.parametrize("k", [32, 33])
+@pytest.mark.parametrize(
+    "features",
+    [[[None, 1.0]], [[1.0, float("nan")]], [[float("-inf"), 1.0]], [None], [[]], [[1.0], [1.0, 2.0, 3.0]]],
+    ids=["null coordinate", "NaN", "infinite", "null", "empty", "ragged"],
+)
+def test_every_way_of_searching_refuses_the_same_rows(spark, k, features):
+    rows = local_frame(spark, [(vector,) for vector in [[0.0, 0.0], *features]], "features array<double>").coalesce(1)
+    centers = np.zeros((k, 2))
+    with_own = rows.selectExpr("*", f"array_repeat(array(0D, 0D), {k}) AS centers")
+    for assigned in (assign(rows, centers), assign_each(rows, [centers]), assign_own(with_own, k, 2)):
+        with pytest.raises(Exception, match=NOT_A_POINT):
+            assigned.select("cluster_idx").collect()
+
+
 @pytest.mark.parametrize("values", [[], [1.0, 2.0], [[1.0], [1.0, 2.0]], [[float("nan")]], [[None]]])
 def test_unusable_centres_are_refused(values):
     with pytest.raises(ValueError):

@@ -8,7 +8,7 @@ from fairsketch.operators import per_key
 from fairsketch.operators.centers import centers_frame
 from fairsketch.operators.fair import fair_step
 from fairsketch.operators.seeding import draw_points, parallel_centers, standard_centers
-from fairsketch.operators.training import lloyd_step, objective_trace, train, train_resumable
+from fairsketch.operators.training import lloyd_step, objective_trace, settle, train, train_resumable
 from fairsketch.plans.inputs import pickups
 from fairsketch.runtime import cached, is_cached
 from tests import brute_force as bf
@@ -129,3 +129,18 @@ def test_models_per_key_can_be_trained_for_many_iterations(blobs):
     trained = per_key.train_per_key(points, per_key.common_start(points, "owner", START), "owner", 28)
     centers = [row.center for row in trained.orderBy("cluster_idx").collect()]
     np.testing.assert_allclose(centers, train(blobs, START, 28), rtol=1e-9)
+
+
+def test_all_iterations_run_even_from_centres_that_have_converged(spark):
+    points, passes = points_frame(spark, [([0], "A"), ([2], "B")]), []
+
+    def counted_step(*arguments):
+        passes.append(1)
+        return lloyd_step(*arguments)
+
+    assert train(points, [[1.0]], 4, counted_step).tolist() == [[1.0]] and len(passes) == 4
+
+
+def test_settling_ends_at_the_tolerance_or_at_the_limit(blobs):
+    np.testing.assert_allclose(settle(blobs, START, 3, tolerance=0), train(blobs, START, 3))
+    np.testing.assert_allclose(settle(blobs, START, 3, tolerance=100), train(blobs, START, 1))
