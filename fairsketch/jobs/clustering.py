@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,16 @@ from fairsketch.jobs import formats
 from fairsketch.operators.audit import cluster_audit, score_models
 from fairsketch.operators.centers import Centers, collect_centers
 from fairsketch.operators.fair import fair_step
-from fairsketch.operators.seeding import draw_points, parallel_centers, standard_centers
-from fairsketch.operators.training import train
-from fairsketch.runtime import cached, local_frame, require_at_least, spread
+from fairsketch.operators.seeding import TOLERANCE, draw_points, parallel_centers
+from fairsketch.operators.training import settle, train
+from fairsketch.runtime import cached, deal, local_frame, require_at_least, spread
 from fairsketch.sources.lines import accepted, infer_dimension, parse_points, rejected
 from fairsketch.sources.points import read_point_lines
 from fairsketch.sources.reports import report_lines, write_report
 from fairsketch.sources.tables import write_table
 
+Result = TypeVar("Result")
+
 
 class _TimedModel(NamedTuple):
     name: str
@@ -37,12 +39,18 @@ class _TimedModel(NamedTuple):
 def _point_files(
     spark: SparkSession, path: str, dim: int | None, output_dir: str, partition: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The cached valid points of the files, each with a ``line_id``, and the quarantine of the other lines."""
+    """The cached valid points of the files, each with a ``line_id``, and the quarantine of the other lines.
+
+    The lines are partitioned before they are parsed, and one parse feeds both results.
+    """
     lines = read_point_lines(spark, path)
-    parsed = parse_points(lines.withColumn("line_id", F.monotonically_increasing_id()), dim or infer_dimension(lines))
-    quarantine = write_table(rejected(parsed).select("file_name", "line", "reason"), output_dir, "quarantine")
-    with cached(partition(accepted(parsed).select("line_id", "features", "grp"))) as points:
-        yield points, quarantine
+    numbered = partition(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    parsed = parse_points(numbered, dim or infer_dimension(lines))
+    only_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file_name", "line")}
+    with cached(parsed.withColumns(only_if_rejected)) as checked:
+        quarantine = write_table(rejected(checked).select("file_name", "line", "reason"), output_dir, "quarantine")
+        with cached(accepted(checked).select("line_id", "features", "grp")) as points:
+            yield points, quarantine
 
 
 def audit_report(clusters: Sequence[Row]) -> list[str]:
@@ -102,25 +110,25 @@ def run_comparison(
     """Train standard and fair k-means in ``partitions`` partitions, and compare fair objective and time.
 
     Returns a row per ``model`` and cluster with its ``center`` and, for the fair model, its ``start``.
-    The points are parsed and cached first, so neither model's time includes reading them.
+    The points are parsed and cached first, so neither model's time includes reading them. Both models
+    begin at the same k-means|| centres, and the time of that seeding is charged to each.
     """
     require_at_least(1, partitions=partitions, k=k)
     require_at_least(0, iterations=iterations)
 
-    def exactly(rows: DataFrame) -> DataFrame:
-        return spread(rows, partitions).coalesce(partitions)
-
-    with _point_files(spark, path, dim, output_dir, exactly) as (points, _):
+    with _point_files(spark, path, dim, output_dir, lambda rows: deal(rows, partitions)) as (points, _):
         totals = points.agg(*group_counts()).first()
+        start, seeding_ms = _timed(lambda: parallel_centers(points, k, seed))
 
-        def train_standard() -> tuple[list, Centers]:
-            return [None] * k, standard_centers(points, k, iterations, seed)
-
-        def train_fair() -> tuple[list, Centers]:
-            start = parallel_centers(points, k, seed)
-            return start.tolist(), train(points, start, iterations, fair_step)
+        def model(name: str, shown_start: list, fit: Callable[[], Centers]) -> _TimedModel:
+            centers, fit_ms = _timed(fit)
+            phi, score_ms = _timed(lambda: score_models(points, [centers]).first().phi)
+            return _TimedModel(name, shown_start, centers.tolist(), phi, seeding_ms + fit_ms, score_ms)
 
-        models = [_timed_model(points, "standard", train_standard), _timed_model(points, "fair", train_fair)]
+        models = [
+            model("standard", [None] * k, lambda: settle(points, start, iterations, TOLERANCE)),
+            model("fair", start.tolist(), lambda: train(points, start, iterations, fair_step)),
+        ]
     report = [
         formats.POINT_ARGUMENTS.format(path=path, partitions=partitions, k=k, iterations=iterations),
         formats.POINT_TOTALS.format(**totals.asDict()),
@@ -142,11 +150,7 @@ def run_comparison(
     )
 
 
-def _timed_model(points: DataFrame, name: str, fit: Callable[[], tuple[list, Centers]]) -> Row:
+def _timed(work: Callable[[], Result]) -> tuple[Result, int]:
+    """The result of ``work`` and the milliseconds that it took."""
     began = time.perf_counter()
-    start, centers = fit()
-    trained = time.perf_counter()
-    phi = score_models(points, [centers]).first().phi
-    scored = time.perf_counter()
-    train_ms, score_ms = int(1000 * (trained - began)), int(1000 * (scored - trained))
-    return _TimedModel(name, start, centers.tolist(), phi, train_ms, score_ms)
+    return work(), int(1000 * (time.perf_counter() - began))

@@ -13,6 +13,7 @@ from fairsketch.operators.fair import cluster_parameters
 from fairsketch.operators.nearest import assign_each
 from fairsketch.operators.training import move_centers
 from fairsketch.plans.inputs import PICKUP_DIM, PROFILE_DIM, pickups, profiles, supplied_centers
+from fairsketch.runtime import deal
 from fairsketch.sources import lines
 from fairsketch.sources.tables import read_table
 
@@ -34,9 +35,11 @@ def filter_group(spark: SparkSession, data_dir: str, label: str = groups.GROUP_B
 
 
 def repartition_points(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """Size and group make-up of each partition when the pickups are dealt out evenly, by default to every core."""
-    dealt = pickups(spark, data_dir).select("grp").repartition(partitions or spark.sparkContext.defaultParallelism)
-    return dealt.groupBy(F.spark_partition_id().alias("partition_no")).agg(*groups.group_counts())
+    """Size, group make-up and mean place of each partition when the pickups are dealt out, by default per core."""
+    dealt = deal(pickups(spark, data_dir), partitions)
+    mean = vectors.mean_vector("features", PICKUP_DIM).alias("mean")
+    shares = dealt.groupBy(F.spark_partition_id().alias("partition_no")).agg(*groups.group_counts(), mean)
+    return shares.select("partition_no", *groups.COUNTS, *vectors.planar("mean", "mean_"))
 
 
 def group_counts(spark: SparkSession, data_dir: str) -> DataFrame:

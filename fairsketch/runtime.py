@@ -90,6 +90,11 @@ def spread(frame: DataFrame, partitions: int | None = None) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= partitions else frame.repartition(partitions)
 
 
+def deal(frame: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows evenly into exactly ``partitions`` partitions, by default one per core."""
+    return frame.repartition(partitions or frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few parameter or result rows as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -105,6 +110,11 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def distinct_values(frame: DataFrame, name: str) -> Iterator:
+    """The values of a column that numbers the steps of a job, ascending. They are fetched a partition at a time."""
+    return (row[0] for row in frame.select(name).distinct().orderBy(name).toLocalIterator())
+
+
 def require_at_least(minimum: int, **arguments: int) -> None:
     """Reject the first named argument that is below ``minimum``."""
     for name, value in arguments.items():
