@@ -28,6 +28,11 @@ def group_or_null() -> Column:
     return F.expr(f"if(grp IN ('{GROUP_A}', '{GROUP_B}'), grp, NULL) AS grp")
 
 
+def group_or_other() -> Column:
+    """The column ``grp`` with all labels outside the two groups, and null, set to ``other``."""
+    return F.coalesce(group_or_null(), F.lit("other")).alias("grp")
+
+
 def group_counts() -> list[Column]:
     """Aggregates ``n``, ``n_a`` and ``n_b``: the number of points, overall and per group."""
     return [

@@ -36,3 +36,6 @@ DISTINCT_SUMMARY = (
     "Number of distinct items = {n_distinct}",
     "Largest item = {largest_item}",
 )
+
+# Both stream reports, after their figures, if the run was cut short.
+TIMED_OUT = "Stopped at the timeout, before the threshold was reached"

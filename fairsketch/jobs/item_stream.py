@@ -2,7 +2,7 @@
 
 Each keeps its state, a ``quarantine``, a ``ledger`` with the time and size of every admitted batch and
 its ``report`` in its output folder, and resumes when it is run on the same folder again. It also ends
-when the source does, or after ``timeout`` seconds.
+when the source does, or after ``timeout`` seconds, in which case the report says so.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ def sketch_summary(figures: Row) -> list[str]:
     return [line.format(**figures.asDict()) for line in formats.SKETCH_SUMMARY]
 
 
+def _caveats(census: LineCensus) -> list[str]:
+    return [formats.TIMED_OUT] if census.timed_out else []
+
+
 def run_sketch_report(
     spark: SparkSession,
     source: Source,
@@ -58,7 +62,7 @@ def run_sketch_report(
         figures = summary.first()
 
     arguments = {"source": source_label, "threshold": threshold, "depth": spec.depth, "width": spec.width, "k": k}
-    lines = [formats.SKETCH_ARGUMENTS.format(**arguments), *sketch_summary(figures)]
+    lines = [formats.SKETCH_ARGUMENTS.format(**arguments), *sketch_summary(figures), *_caveats(census)]
     if k <= MAX_LISTED_K:
         listing = hitters.select("item", F.format_string(formats.HITTER, "item", "freq", "cm_estimate").alias("line"))
         write_listing(report_lines(spark, [*lines, formats.HITTER_HEADING]), listing, "item", output_dir)
@@ -85,5 +89,5 @@ def run_distinct_report(
     )
     figures = summary.first()
     lines = [line.format(threshold=threshold, **figures.asDict()) for line in formats.DISTINCT_SUMMARY]
-    write_report(report_lines(spark, lines), output_dir)
+    write_report(report_lines(spark, [*lines, *_caveats(census)]), output_dir)
     return local_frame(spark, [figures], summary.schema)

@@ -35,6 +35,10 @@ class DailyMoments:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, self.SCHEMA)
 
+    def unapplied(self, points: DataFrame) -> DataFrame:
+        """The rows of the deliveries that are not in yet. The filter on ``load_no`` reaches the scan."""
+        return points.where(self.table.lacks(F.col("load_no")))
+
     def upsert(self, moments: DataFrame, load_no: int) -> None:
         """Add one delivery's ``group_moments`` by date. A delivery that is already in is ignored."""
         if not self.table.is_next(load_no):

@@ -30,7 +30,7 @@ from fairsketch.streaming.items import (
 )
 from fairsketch.streaming.points import FollowingCenters, PointScoring
 from fairsketch.streaming.sketches import RunningSketch
-from fairsketch.streaming.threshold import ItemCapture
+from fairsketch.streaming.threshold import ItemCapture, ShortBatchCapture
 
 
 def _threshold(rows: int, share: Fraction) -> int:
@@ -148,6 +148,20 @@ def stream_until_threshold(
     return job.run(Replay(recorded, "batch_id", f"{output}/replay")).batches().drop("batch_time")
 
 
+def short_batch_capture(
+    spark: SparkSession,
+    data_dir: str,
+    share: Fraction = Fraction(4, 5),
+    interval_ms: int = 50,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Capture all events, in batches of ``interval_ms`` by their senders' clocks, up to ``share`` of the table's rows."""
+    output = run_dir(spark, "short_batch_capture", output_dir)
+    recorded = events(spark, data_dir).select("batch_id", "sent_at", "item")
+    job = ShortBatchCapture(spark, output, _threshold(recorded.count(), share), interval_ms)
+    return job.run(Replay(recorded, "batch_id", f"{output}/replay")).short_batches()
+
+
 def _replayed_lines(spark: SparkSession, data_dir: str, share: Fraction, output: str) -> tuple[Replay, int]:
     lines = read_table(spark, data_dir, "item_lines").select("batch_id", "batch_time", "line")
     return Replay(lines, "batch_id", f"{output}/replay"), _threshold(lines.count(), share)

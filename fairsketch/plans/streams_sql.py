@@ -54,6 +54,13 @@ FROM {ITEMS} WHERE feed IS NOT NULL GROUP BY feed, batch_id
 QUALIFY stream_length - batch_size < (SELECT (count(*) + 19) // 20 FROM item_events)
 """
 
+SHORT_BATCH_CAPTURE = f"""
+SELECT batch_id, time_bucket(INTERVAL 50 MILLISECOND, sent_at) AS batch_start, count(*) AS batch_size,
+       sum(count(*)) OVER (ORDER BY batch_id, batch_start)::BIGINT AS stream_length
+FROM {ITEMS} WHERE sent_at IS NOT NULL GROUP BY batch_id, batch_start
+QUALIFY stream_length - batch_size < (SELECT (4 * count(*) + 4) // 5 FROM item_events)
+"""
+
 _ADMITTED = f"""(
     SELECT batch_id, item FROM {PARSED_ITEM_LINES} WHERE item IS NOT NULL
     QUALIFY rank() OVER (ORDER BY batch_id) - 1 < (SELECT (4 * count(*) + 4) // 5 FROM item_lines))"""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+BLOCK_BYTES = 2**20
+
 
 class Folder:
     """A folder that may not exist yet. Names given to its methods are relative to it."""
@@ -42,3 +46,15 @@ class Folder:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
+
+    def read_lines(self, name: str) -> Iterator[str]:
+        """The lines of a text file of any size, read a block at a time."""
+        stream, rest = self._fs.open(self._resolve(name)), b""
+        try:
+            while block := bytes(stream.readNBytes(BLOCK_BYTES)):
+                *lines, rest = (rest + block).split(b"\n")
+                yield from (line.decode("utf-8") for line in lines)
+        finally:
+            stream.close()
+        if rest:
+            yield rest.decode("utf-8")

@@ -34,7 +34,7 @@ def write_listing(heading: DataFrame, listing: DataFrame, order_by: str, folder:
 
 
 def read_report(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The lines of a written report, in order and one file at a time."""
+    """The lines of a written report, in order and never all in memory."""
     report = Folder(spark, f"{folder}/{REPORT}")
     for name in report.names("part-"):
-        yield from report.read_text(name).splitlines()
+        yield from report.read_lines(name)

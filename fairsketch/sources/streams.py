@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairsketch.operators.lookup import look_up
+from fairsketch.runtime import require_at_least
 from fairsketch.sources.files import Folder
 from fairsketch.sources.tables import write_table
 
 DELIVERY_ROWS_PER_CORE = 20_000_000
-MAX_DELIVERIES = 16
-RANGES_FILE = "_ranges.json"
 
 
 def is_socket(source: str) -> bool:
@@ -39,42 +37,44 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 class Replay:
-    """A recorded table, delivered to a file stream in ascending ranges of an integer column.
+    """A recorded table, delivered to a file stream in ascending order of a column.
 
-    A table's files come in no particular order, but some jobs depend on the order of arrival.
-    Iterating copies one range after another into the folder ``inbox``, without a shuffle, and yields
-    the stream each time for a job to catch up on. Ranges that the job no longer wants are never
-    read. A replay on the same folder goes on with the ranges not yet delivered.
+    A table's files come in no particular order, but some jobs depend on the order of arrival. So the
+    rows are sorted into deliveries of about equally many rows in the folder ``inbox``, by two scans
+    however many deliveries there are. Each has about ``delivery_rows`` at most, by default as many as suit
+    the cluster, and rows with one value may span several. Iterating yields a stream of each delivery in
+    turn. A job's checkpoint knows which of them it has had, so a job can resume on the same folder.
     """
 
-    def __init__(self, table: DataFrame, order_by: str, inbox: str, min_deliveries: int = 2):
+    def __init__(
+        self, table: DataFrame, order_by: str, inbox: str, min_deliveries: int = 2, delivery_rows: int | None = None
+    ):
         self.table = table
         self.order_by = order_by
         self.min_deliveries = min_deliveries
-        self.inbox = Folder(table.sparkSession, inbox)
+        self.delivery_rows = delivery_rows or DELIVERY_ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+        require_at_least(1, min_deliveries=min_deliveries, delivery_rows=self.delivery_rows)
+        self.inbox = inbox
 
     def __iter__(self) -> Iterator[DataFrame]:
-        if not self.inbox.exists(RANGES_FILE):
-            self.inbox.create_text(RANGES_FILE, json.dumps(self._ranges()))
-        ranges = json.loads(self.inbox.read_text(RANGES_FILE))
-        pending = [number for number in range(len(ranges)) if not self.inbox.exists(f"delivery-{number}/_SUCCESS")]
-        for number in pending:
-            rows = self.table.where(F.col(self.order_by).between(*ranges[number]))
-            write_table(rows, self.inbox.path, f"delivery-{number}")
-            yield self.stream()
-        if ranges and not pending:
-            yield self.stream()
-
-    def stream(self) -> DataFrame:
-        """Everything delivered so far. What a job has not seen yet reaches it as one micro-batch."""
-        return self.table.sparkSession.readStream.schema(self.table.schema).parquet(f"{self.inbox.path}/delivery-*")
-
-    def _ranges(self) -> list[tuple[int, int]]:
-        """The first and last value of each delivery. They are equally wide, and more numerous for a larger table."""
-        rows, low, high = self.table.agg(F.count("*"), F.min(self.order_by), F.max(self.order_by)).first()
-        if not rows:
-            return []
-        capacity = DELIVERY_ROWS_PER_CORE * self.table.sparkSession.sparkContext.defaultParallelism
-        deliveries = max(self.min_deliveries, min(math.ceil(rows / capacity), MAX_DELIVERIES))
-        width = (high - low) // deliveries + 1
-        return [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
+        spark = self.table.sparkSession
+        staged = Folder(spark, f"{self.inbox}/deliveries")
+        if not staged.exists("_SUCCESS"):
+            write_table(self._numbered().hint("rebalance", "delivery"), self.inbox, "deliveries", ["delivery"])
+        for name in sorted(staged.names("delivery="), key=lambda name: int(name.removeprefix("delivery="))):
+            yield spark.readStream.schema(self.table.schema).parquet(f"{staged.path}/{name}/*.parquet")
+
+    def _numbered(self) -> DataFrame:
+        """The rows with their ``delivery``. The windows see one row per value, never the table's rows."""
+        in_order = Window.orderBy(self.order_by)
+        everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        even_share = F.ceil(F.sum("_rows").over(everything) / self.min_deliveries)
+        counts = self.table.groupBy(self.order_by).agg(F.count("*").alias("_rows"))
+        ranges = counts.select(
+            "*",
+            (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_first"),
+            F.least(even_share, F.lit(self.delivery_rows)).alias("_size"),
+        )
+        placed = look_up(self.table, ranges, [self.order_by])
+        placed = placed.withColumn("_place", F.col("_first") + F.pmod(F.xxhash64(*self.table.columns), "_rows"))
+        return placed.select(*self.table.columns, F.expr("_place div _size AS delivery"))

@@ -7,9 +7,12 @@ step again has no other effect than writing it once. Old versions are never dele
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +40,10 @@ class VersionedTable:
         """Whether this version was written completely."""
         return self.folder.exists(f"version={version}/_SUCCESS")
 
-    def versions(self) -> list[int]:
-        """All complete versions, ascending."""
-        return [version for version in self._begun() if self.has(version)]
+    def versions(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The complete versions, ascending; optionally only those strictly between two numbers."""
+        wanted = (v for v in self._begun() if (after is None or v > after) and (before is None or v < before))
+        return list(filter(self.has, wanted))
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, optionally among those below ``before``."""
@@ -72,6 +76,14 @@ class VersionedTable:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
+    def lacks(self, number: Column) -> Column:
+        """Whether ``number`` is none of the complete versions, stated as ranges by which a scan can skip data."""
+        versions = self.versions()
+        if not versions:
+            return F.lit(True)
+        gaps = [number.between(low + 1, high - 1) for low, high in pairwise(versions) if high - low > 1]
+        return reduce(or_, gaps, (number < versions[0]) | (number > versions[-1]))
+
     def is_next(self, version: int) -> bool:
         """Whether a numbered delivery still has to be applied. Deliveries must come in order."""
         if self.has(version):
@@ -82,33 +94,47 @@ class VersionedTable:
         return True
 
 
+def _newest(name: str) -> Column:
+    return F.max_by(name, "version")
+
+
 class UpsertTable:
     """A keyed table where a step writes only the rows that changed.
 
-    Readers see the newest row of each key. Every ``compact_every`` steps the changes are folded
-    into a full copy, which limits how many folders a reader has to merge.
+    Readers see the newest row of each key, or whatever other aggregate ``combine`` makes of a column's
+    changes. Every ``compact_every`` steps the changes are folded into a full copy, which limits how many
+    folders a reader has to merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 32,
+        combine: Callable[[str], Column] = _newest,
+    ):
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.combine = combine
         self.changes = VersionedTable(spark, f"{path}/changes", schema)
         self.compacted = VersionedTable(spark, f"{path}/compacted", schema)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows. ``changes`` holds each key at most once."""
+        """Insert or change rows. ``changes`` holds each key at most once."""
         self.changes.write(changes, version)
         if (version + 1) % self.compact_every == 0:
-            self.compacted.write(self._merged(self.compacted.latest(before=version)), version)
+            self.compacted.write(self._merged(self.compacted.latest(before=version), version + 1), version)
 
-    def read(self) -> DataFrame:
-        return self._merged(self.compacted.latest())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all steps, or after those below ``before``."""
+        return self._merged(self.compacted.latest(before), before)
 
-    def _merged(self, base: int | None) -> DataFrame:
-        bases = [] if base is None else [base]
-        later = [version for version in self.changes.versions() if base is None or version > base]
+    def _merged(self, base: int | None, before: int | None) -> DataFrame:
+        bases, later = [] if base is None else [base], self.changes.versions(base, before)
         rows = self.compacted.log(bases).unionByName(self.changes.log(later))
         if len(bases) + len(later) > 1:
             values = [name for name in self.changes.columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in values))
+            rows = rows.groupBy(*self.keys).agg(*(self.combine(name).alias(name) for name in values))
         return rows.select(*self.changes.columns)

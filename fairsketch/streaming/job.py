@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fairsketch.runtime import is_local
 from fairsketch.sources.files import Folder
 
-# One streaming DataFrame, or a replay that yields the same stream again after each delivery.
+# One streaming DataFrame, or a replay that yields a stream of each delivery in turn.
 Source = DataFrame | Iterable[DataFrame]
 
 # RocksDB keeps state on disk instead of the heap. Counting its rows would cost a lookup per write.
@@ -45,6 +45,7 @@ class StreamJob:
         self.spark = spark
         self.path = path.rstrip("/")
         self.finished = False
+        self.timed_out = False
 
     def pin(self, **settings) -> None:
         """Record the settings that give the stored state its meaning, and refuse to resume with others."""
@@ -67,13 +68,14 @@ class StreamJob:
         """Process the source until the job is finished or ``timeout`` seconds have passed; return the job.
 
         Without an ``interval`` the run also ends once all available input is processed. With one,
-        such as ``"1 second"``, it keeps polling at that pace.
+        such as ``"1 second"``, it keeps polling at that pace. ``timed_out`` tells whether the run was cut short.
         """
         deadline = math.inf if timeout is None else time.monotonic() + timeout
         streams = iter([source] if isinstance(source, DataFrame) else source)
 
         def wants_more() -> bool:
-            return not self.finished and time.monotonic() < deadline
+            self.timed_out = not self.finished and time.monotonic() >= deadline
+            return not (self.finished or self.timed_out)
 
         while wants_more() and (stream := next(streams, None)) is not None:
             query = self._start(stream, interval)

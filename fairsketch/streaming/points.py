@@ -6,18 +6,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or_null
+from fairsketch.functions.groups import TOTALS, TOTALS_SCHEMA, group_or_other
 from fairsketch.operators.audit import with_overall_objectives
 from fairsketch.operators.centers import Centers, as_centers
 from fairsketch.operators.nearest import assign
 from fairsketch.operators.training import advance, lloyd_step
-from fairsketch.runtime import cached, collect_at_most, local_frame
+from fairsketch.runtime import cached, distinct_values, local_frame
 from fairsketch.sources.points import unusable_rows, valid_points
 from fairsketch.sources.versions import UpsertTable, VersionedTable
 from fairsketch.streaming.job import StreamJob
 
-MAX_DELIVERIES_PER_MICRO_BATCH = 10_000
-
 
 class PointScoring(StreamJob):
     """Assigns a stream of ``point_id``, ``features`` and ``grp`` to fixed centres and keeps running costs."""
@@ -41,7 +39,7 @@ class PointScoring(StreamJob):
         with cached(batch):
             self.scored.write(assign(valid_points(batch, dim), self.centers), version)
             self.quarantine.write(unusable_rows(batch, dim), version)
-        arrived = self.scored.read(version).withColumn("grp", F.coalesce(group_or_null(), F.lit("other")))
+        arrived = self.scored.read(version).withColumn("grp", group_or_other())
         rows = self.totals.snapshot(before=version).unionByName(
             arrived.selectExpr("cluster_idx", "grp", "1L AS n", "sq_dist AS cost_sum", "sq_dist AS max_sq_dist")
         )
@@ -108,8 +106,7 @@ class FollowingCenters(StreamJob):
     def commit(self, batch: DataFrame, version: int) -> None:
         deliveries = self._open_delivery(version)
         with cached(batch):
-            loads = collect_at_most(batch.select("load_no").distinct(), MAX_DELIVERIES_PER_MICRO_BATCH, "deliveries")
-            for (load_no,) in sorted(loads):
+            for load_no in distinct_values(batch, "load_no"):
                 if not deliveries:
                     deliveries.append(_Delivery(load_no, self.start))
                 elif load_no > deliveries[-1].load_no:

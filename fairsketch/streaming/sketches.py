@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.operators.lookup import look_up
 from fairsketch.operators.sketch_spec import SketchSpec
 from fairsketch.operators.sketches import SPEC_FILE, Sketch, merge
 from fairsketch.runtime import cached
 from fairsketch.sources.files import Folder
 from fairsketch.sources.lines import parse_items
-from fairsketch.sources.versions import VersionedTable
+from fairsketch.sources.versions import UpsertTable, VersionedTable
 from fairsketch.streaming.items import key_schema
 from fairsketch.streaming.job import StreamJob
 
@@ -63,21 +64,36 @@ class RunningSketch(StreamJob):
 class LineSketch(RunningSketch):
     """A running sketch of ``batch_id``, ``line_id`` and ``line`` from a sender that may deliver lines again.
 
-    The stream's position is the highest ``line_id`` taken in from each batch. Batches may come in
-    any order and in pieces, as long as the pieces of one batch come by ascending ``line_id``.
+    The stream's position is a bitmap of the ``line_id`` taken in from each batch, in words of 64 lines. So lines
+    may come in any order and any number of times. Only the batches in which one does come again are shuffled.
     """
 
+    WORD = ["batch_id", "word_no"]
+
     def __init__(self, spark: SparkSession, path: str, spec: SketchSpec | None = None):
         super().__init__(spark, path, spec)
-        self.position = VersionedTable(spark, f"{path}/position", "batch_id bigint, last_line_id bigint")
+        schema = "batch_id bigint, word_no bigint, taken bigint"
+        self.position = UpsertTable(spark, f"{path}/position", schema, self.WORD, combine=F.bit_or)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_items(stream).select("batch_id", "line_id", "item")
+        line_id = "if(batch_id IS NULL OR line_id IS NULL, raise_error('a line needs both its ids'), bigint(line_id))"
+        word_no, bit = f"shiftright({line_id}, 6) AS word_no", "shiftleft(1L, int(line_id & 63)) AS bit"
+        return parse_items(stream).selectExpr("batch_id", word_no, bit, "item")
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        position = self.position.snapshot(before=version)
-        unseen = batch.join(position, "batch_id", "left").where("last_line_id IS NULL OR line_id > last_line_id")
-        with cached(unseen.select(*batch.columns).distinct()) as lines:
-            super().commit(lines, version)
-            reached = position.unionByName(lines.selectExpr("batch_id", "line_id AS last_line_id"))
-            self.position.write(reached.groupBy("batch_id").agg(F.max("last_line_id").alias("last_line_id")), version)
+        words = batch.groupBy(*self.WORD).agg(F.bit_or("bit").alias("arrived"), F.count("*").alias("lines"))
+        with cached(batch), cached(words):
+            super().commit(self.unseen(batch, words, version), version)
+            self.position.upsert(words.withColumnRenamed("arrived", "taken").hint("rebalance"), version)
+
+    def unseen(self, batch: DataFrame, words: DataFrame, version: int) -> DataFrame:
+        """Each line of a micro-batch that no earlier one had, once. ``words`` are the micro-batch's own bitmaps."""
+        lowest, highest = words.agg(F.min("batch_id"), F.max("batch_id")).first()
+        position = self.position.read(before=version).where(F.col("batch_id").between(F.lit(lowest), F.lit(highest)))
+        compared = words.join(position, self.WORD, "left")
+        repeating = compared.where("lines > bit_count(arrived) OR arrived & taken != 0").select("batch_id").distinct()
+        if repeating.isEmpty():
+            return batch
+        doubtful = look_up(batch, repeating, ["batch_id"], "left_semi").dropDuplicates([*self.WORD, "bit"])
+        fresh = doubtful.join(position, self.WORD, "left").where("taken IS NULL OR taken & bit = 0")
+        return look_up(batch, repeating, ["batch_id"], "left_anti").unionByName(fresh.drop("taken"))

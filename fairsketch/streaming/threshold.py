@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequency import histogram, readable
+from fairsketch.operators.lookup import look_up
 from fairsketch.operators.sketch_spec import SketchSpec
 from fairsketch.operators.sketches import Sketch
 from fairsketch.runtime import cached, require_at_least
 from fairsketch.sources.lines import parse_items, rejected
-from fairsketch.sources.versions import VersionedTable
+from fairsketch.sources.versions import UpsertTable, VersionedTable
 from fairsketch.streaming.items import key_schema
-from fairsketch.streaming.job import StreamJob
+from fairsketch.streaming.job import Source, StreamJob
 from fairsketch.streaming.sketches import SketchTable
 
 LOGGER = logging.getLogger(__name__)
@@ -34,7 +36,8 @@ class ThresholdJob(StreamJob):
     """Keeps the ledger of admitted batches, per value of ``by``, and passes their rows to ``store``.
 
     The job is finished when ``streams`` streams have reached the threshold. If their number is not
-    known, a new one could still appear, and the job runs until the source ends.
+    known, a new one could still appear, and the job runs until the source ends. A micro-batch reads and
+    writes the ledger's rows for its own batches and one more per stream, however long the job has run.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: int, by: Sequence[str], streams: int | None):
@@ -44,11 +47,12 @@ class ThresholdJob(StreamJob):
         self.by = list(by)
         self.streams = streams
         schema = f"{key_schema(by)}batch_id bigint, batch_time timestamp_ntz, batch_size bigint, stream_length bigint"
-        self.ledger = VersionedTable(spark, f"{path}/ledger", f"{schema}, closed boolean")
-        self.finished = self.ledger.latest() is not None and self._all_closed(self.ledger.snapshot())
+        self.keys = [*self.by, "batch_id"]
+        self.ledger = UpsertTable(spark, f"{path}/ledger", f"{schema}, since bigint, last boolean, closed boolean", self.keys)
+        self.finished = self.next_version() > 0 and self._all_closed(self.frontier())
 
     def store(self, admitted: DataFrame, version: int) -> None:
-        """Write what the job keeps of the admitted rows of one micro-batch."""
+        """Write what the job keeps of the admitted rows of one micro-batch. Those on the frontier are ``last``."""
         raise NotImplementedError
 
     def commit(self, batch: DataFrame, version: int) -> None:
@@ -57,33 +61,41 @@ class ThresholdJob(StreamJob):
             batch = batch.withColumn("batch_id", F.lit(version).cast("bigint"))
         with cached(self._extend_ledger(batch, version, whole_batches=not numbered)) as ledger:
             closed = self._all_closed(ledger)
-            self.store(batch.join(ledger, [*self.by, "batch_id"], "left_semi"), version)
+            self.store(look_up(batch, ledger.select(*self.keys, "last"), self.keys), version)
             # The ledger goes last: a version that has one is complete in all tables.
-            self.ledger.write(ledger.hint("rebalance"), version)
+            self.ledger.upsert(ledger.hint("rebalance"), version)
             _log_batches(ledger)
         self.finished = closed
 
-    def committed(self) -> list[int]:
-        """The versions that are complete in all tables of the job."""
-        return self.ledger.versions()
+    def next_version(self) -> int:
+        """All versions below this one are complete in all tables of the job."""
+        latest = self.ledger.changes.latest()
+        return 0 if latest is None else latest + 1
+
+    def frontier(self, before: int | None = None) -> DataFrame:
+        """Each stream's last admitted batch, with the version ``since`` which it has been coming in."""
+        return self.ledger.changes.snapshot(before).where("last")
 
     def batches(self) -> DataFrame:
         """The admitted batches that hold items, with time, size and the running ``stream_length``."""
-        return self.ledger.snapshot().where(F.col("batch_size") > 0).drop("closed")
+        return self.ledger.read().where(F.col("batch_size") > 0).drop("since", "last", "closed")
 
     def _extend_ledger(self, batch: DataFrame, version: int, whole_batches: bool) -> DataFrame:
-        """The ledger after a micro-batch. Its windows see one row per batch, never the items."""
-        keys = [*self.by, "batch_id"]
-        known = self.ledger.snapshot(before=version).selectExpr("* EXCEPT (stream_length)", "false AS new")
-        arrived = batch.selectExpr(
-            *keys, "batch_time", "bigint(item IS NOT NULL) AS batch_size", "false AS closed", "true AS new"
+        """The ledger's rows for the frontier and the micro-batch. Its windows see one row for each of those batches."""
+        keys = self.keys
+        known = self.frontier(before=version).selectExpr(
+            "* EXCEPT (stream_length, last)", "stream_length - batch_size AS earlier", "false AS new"
         )
+        sized = ("bigint(item IS NOT NULL) AS batch_size", "0L AS earlier", f"{version}L AS since")
+        arrived = batch.selectExpr(*keys, "batch_time", *sized, "false AS closed", "true AS new")
         sizes = (
             known.unionByName(arrived)
             .groupBy(*keys)
             .agg(
                 F.expr("min(batch_time) AS batch_time"),
                 F.expr("sum(batch_size) AS batch_size"),
+                F.expr("sum(earlier) AS earlier"),
+                F.expr("min(since) AS since"),
                 F.expr("bool_or(closed) AS closed"),
                 F.expr("bool_or(new) AS grew"),
                 F.expr("bool_or(NOT new) AS known"),
@@ -91,7 +103,7 @@ class ThresholdJob(StreamJob):
         )
         in_order = Window.partitionBy(*self.by).orderBy("batch_id")
         next_is_known = F.lead("known").over(in_order)
-        length = F.sum("batch_size").over(in_order)
+        length = F.expr("sum(earlier + batch_size)").over(in_order)
         # A stream is closed only when no further part of its last admitted batch can follow.
         ended = F.lit(whole_batches) | next_is_known.isNotNull()
         return sizes.select(
@@ -99,6 +111,8 @@ class ThresholdJob(StreamJob):
             "batch_time",
             "batch_size",
             "grew",
+            "since",
+            (next_is_known.isNull() | (length >= self.threshold)).alias("last"),
             F.when(F.col("grew") & next_is_known, _out_of_order()).otherwise(length).alias("stream_length"),
             (F.col("closed") | (ended & (length >= self.threshold))).alias("closed"),
         ).where(F.col("stream_length") - F.col("batch_size") < self.threshold)
@@ -135,7 +149,7 @@ class ItemCapture(ThresholdJob):
         self.items.write(admitted, version)
 
     def captured(self) -> DataFrame:
-        return self.items.log(self.committed()).drop("version")
+        return self.items.log(range(self.next_version())).drop("version")
 
 
 class LineCensus(ThresholdJob):
@@ -148,7 +162,7 @@ class LineCensus(ThresholdJob):
     def __init__(self, spark: SparkSession, path: str, threshold: int, spec: SketchSpec | None = None):
         super().__init__(spark, path, threshold, by=(), streams=1)
         self.pin(threshold=threshold, sketches=spec is not None)
-        self.increments = VersionedTable(spark, f"{path}/counts", "item bigint, freq bigint")
+        self.histogram = UpsertTable(spark, f"{path}/counts", "item bigint, freq bigint", ["item"], combine=F.sum)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", "batch_id bigint, line string, reason string")
         self.sketches = spec and SketchTable(spark, f"{path}/running_sketch", spec)
 
@@ -166,14 +180,85 @@ class LineCensus(ThresholdJob):
 
     def store(self, admitted: DataFrame, version: int) -> None:
         self.quarantine.write(rejected(admitted), version)
-        self.increments.write(histogram(admitted), version)
+        self.histogram.upsert(histogram(admitted), version)
         if self.sketches:
-            self.sketches.add(Sketch.of_counts(self.increments.read(version), self.sketches.spec), version)
+            self.sketches.add(Sketch.of_counts(self.histogram.changes.read(version), self.sketches.spec), version)
 
     def counts(self) -> DataFrame:
         """The exact histogram of the admitted items."""
-        return self.increments.log(self.committed()).groupBy("item").agg(F.sum("freq").alias("freq"))
+        return self.histogram.read(before=self.next_version())
 
     def sketch(self) -> Sketch:
         """The sketches of the admitted items."""
-        return self.sketches.read(before=max(self.committed(), default=-1) + 1)
+        return self.sketches.read(before=self.next_version())
+
+
+class ShortBatchCapture(ThresholdJob):
+    """Captures one stream of ``batch_id``, ``sent_at`` and ``item`` to within one short batch of the threshold.
+
+    Micro-batches take seconds, in which a fast source sends much. So each ``batch_id`` is cut into *short batches*
+    of ``interval_ms`` by the sender's clock, and those are admitted whole, in order. Rows of a batch come in any
+    order, so the last admitted batch is held back until it is complete or the run ends. Only then is it cut.
+    """
+
+    ROW = "batch_id bigint, batch_start timestamp_ntz, item bigint"
+
+    def __init__(self, spark: SparkSession, path: str, threshold: int, interval_ms: int = 50):
+        require_at_least(1, interval_ms=interval_ms)
+        super().__init__(spark, path, threshold, by=(), streams=1)
+        self.pin(threshold=threshold, interval_ms=interval_ms)
+        self.interval_ms = interval_ms
+        self.held = VersionedTable(spark, f"{path}/held", self.ROW)
+        self.items = VersionedTable(spark, f"{path}/items", self.ROW)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', sent_at)"
+        start = f"sent_at - INTERVAL 1 MICROSECOND * pmod({micros}, {1000 * self.interval_ms:d}) AS batch_start"
+        items = stream.select("batch_id", "sent_at", "item").dropna()
+        return items.selectExpr("batch_id", "sent_at AS batch_time", start, "item")
+
+    def commit(self, batch: DataFrame, version: int) -> None:
+        with cached(batch):
+            super().commit(batch, version)
+
+    def store(self, admitted: DataFrame, version: int) -> None:
+        self.held.write(admitted.where("last"), version)
+        # Once a later batch is admitted, the one that was held back lies wholly under the threshold.
+        newest = self.held.read(version).agg(F.max("batch_id")).scalar()
+        released = self._last_batch(version)[0].where(F.col("batch_id") < newest)
+        self.items.write(admitted.where("NOT last").select(*released.columns).union(released), version)
+
+    def run(self, source: Source, interval: str | None = None, timeout: float | None = None) -> Self:
+        super().run(source, interval, timeout)
+        # This goes where the next micro-batch will write, which takes it back if the stream goes on.
+        version = self.next_version()
+        rows, earlier = self._last_batch(version)
+        lengths = _short_batches(rows)
+        admitted = lengths.where(F.col("stream_length") - F.col("batch_size") < self.threshold - earlier)
+        self.items.write(rows.where(F.col("batch_start") <= admitted.agg(F.max("batch_start")).scalar()), version)
+        return self
+
+    def _last_batch(self, before: int) -> tuple[DataFrame, int]:
+        """The rows that are held back, and the number of items before them."""
+        last = self.frontier(before).first()
+        if last is None:
+            return self.held.read(None), 0
+        rows = self.held.log(range(last.since, before)).drop("version")
+        return rows, last.stream_length - last.batch_size
+
+    def captured(self) -> DataFrame:
+        return self.items.log().drop("version")
+
+    def short_batches(self) -> DataFrame:
+        """The admitted short batches, with their size and the running ``stream_length``."""
+        starts = self.batches().selectExpr("batch_id", "stream_length - batch_size AS earlier")
+        within = _short_batches(self.captured())
+        lengths = look_up(within, starts, ["batch_id"]).withColumn("stream_length", F.expr("earlier + stream_length"))
+        return lengths.drop("earlier")
+
+
+def _short_batches(items: DataFrame) -> DataFrame:
+    """Size and running length of the short batches in each batch. The window sees one row per short batch."""
+    sizes = items.groupBy("batch_id", "batch_start").agg(F.count("*").alias("batch_size"))
+    in_order = Window.partitionBy("batch_id").orderBy("batch_start")
+    return sizes.withColumn("stream_length", F.sum("batch_size").over(in_order))

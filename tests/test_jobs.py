@@ -5,9 +5,12 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fairsketch.cli import main
+from fairsketch.jobs import clustering, formats
 from fairsketch.plans import audits
+from fairsketch.sources.lines import parse_points
 from fairsketch.sources.streams import stream_lines
 from tests.helpers import report_text
 
@@ -73,6 +76,23 @@ def test_comparison_shows_what_fair_centres_gain(run, point_file):
     ]
 
 
+@pytest.mark.parametrize("job", ["audit", "compare"])
+def test_one_file_is_parsed_once_and_in_the_partitions_asked_for(spark, run, point_file, monkeypatch, job):
+    partitions, parsed = [], spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    def watched_parse(lines, dim):
+        partitions.append(lines.rdd.getNumPartitions())
+        return parse_points(lines.withColumn("line", F.udf(counted).asNondeterministic()("line")), dim)
+
+    monkeypatch.setattr(clustering, "parse_points", watched_parse)
+    run(job, point_file([f"{n},A" for n in range(30)] + ["no point"]), 7, 2, 1)
+    assert partitions == [7] and parsed.value == 31
+
+
 @pytest.mark.parametrize(("job", "k"), [("audit", 4), ("compare", 3)])
 def test_too_few_points_end_with_a_clear_message(run, point_file, capsys, job, k):
     with pytest.raises(SystemExit):
@@ -103,7 +123,8 @@ def test_distinct_report(run, item_files, caplog, threshold, processed, distinct
 
 
 def test_a_polling_job_reports_at_its_timeout_and_resumes_later(run, item_files):
-    assert run("distinct", item_files, 15, "--interval", "100 milliseconds", "--timeout", 4)[0] == "Threshold = 15"
+    cut_short = run("distinct", item_files, 15, "--interval", "100 milliseconds", "--timeout", 4)
+    assert (cut_short[0], cut_short[-1]) == ("Threshold = 15", formats.TIMED_OUT)
     (item_files / "more.txt").write_text("9000\n9000\n")
     assert run("distinct", item_files, 15, "--interval", "100 milliseconds", "--timeout", 120)[1:] == [
         "Number of items processed = 16",

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fairsketch.operators.sketch_spec import IncompatibleSketches, SketchSpec
 from fairsketch.plans import streams
@@ -23,9 +24,9 @@ from fairsketch.streaming.items import (
 from fairsketch.streaming.job import LARGE_STATE_SETTINGS
 from fairsketch.streaming.points import FollowingCenters, PointScoring
 from fairsketch.streaming.sketches import LineSketch, RunningSketch
-from fairsketch.streaming.threshold import ItemCapture, LineCensus
+from fairsketch.streaming.threshold import ItemCapture, LineCensus, ShortBatchCapture
 from tests import brute_force as bf
-from tests.helpers import Inbox, assert_rows, crash_after_commit
+from tests.helpers import Inbox, assert_rows, crash_after_commit, executed_plan
 
 SPEC = SketchSpec.draw(3, 8, seed=1)
 EARLY, LATE = datetime(2031, 5, 6, 9), datetime(2031, 5, 6, 17)
@@ -117,6 +118,24 @@ def test_lines_that_the_sender_delivers_again_count_once(spark, through_a_crash)
     assert_rows(LineSketch(spark, job.path).result().dense(), bf.sketch_cells([1, 1, 2, 3, 4], SPEC))
 
 
+def test_lines_count_once_in_any_order_and_wherever_the_stream_stops(spark, through_a_crash):
+    ids = [*range(-70, 200), -(2**63), 2**63 - 1]
+    lines = [(line_id, line_id % 3, str(line_id % 17)) for line_id in ids]
+    random.Random(1).shuffle(lines)
+    sent_twice = [line for line in lines if line[1] == 1]
+    deliveries = lines[::2], lines[1:150:2] + sent_twice, lines[151::2]
+    job = through_a_crash(lambda path: LineSketch(spark, path, SPEC), LINES, *deliveries)
+    assert_rows(job.result().dense(), bf.sketch_cells([line_id % 17 for line_id in ids], SPEC))
+
+
+def test_lines_are_not_shuffled_unless_one_comes_again(spark, tmp_path, monkeypatch):
+    inbox, job, plans = Inbox(spark, tmp_path, LINES), LineSketch(spark, f"{tmp_path}/job", SPEC), []
+    monkeypatch.setattr(RunningSketch, "commit", lambda job, lines, version: plans.append(executed_plan(lines)))
+    for line_ids in ([1, 3], [2], [3, 4]):
+        job.run(inbox.deliver([(line_id, 0, "7") for line_id in line_ids]))
+    assert ["Exchange" in plan for plan in plans] == [False, False, True]
+
+
 @pytest.mark.parametrize("other", [SketchSpec.draw(3, 8, seed=2), SketchSpec.draw(2, 8, 1), SketchSpec.draw(3, 9, 1)])
 def test_a_sketch_does_not_resume_with_other_hash_functions(spark, tmp_path, other):
     with pytest.raises(ValueError, match="no sketch to resume"):
@@ -161,7 +180,7 @@ def test_capture_stops_reading_once_every_feed_is_closed(spark, tmp_path):
         job = ItemCapture(spark, f"{tmp_path}/job", 3, ["feed"], streams=2)
         job.run(Replay(recorded, "batch_id", f"{tmp_path}/replay", min_deliveries=4))
         assert job.finished and job.captured().count() == 6
-        assert sorted(path.name for path in tmp_path.glob("replay/delivery-*")) == ["delivery-0", "delivery-1"]
+        assert job.next_version() == 2
 
 
 def test_capture_refuses_a_batch_that_comes_after_a_later_one(spark, tmp_path):
@@ -173,12 +192,70 @@ def test_capture_refuses_a_batch_that_comes_after_a_later_one(spark, tmp_path):
 
 def test_an_interrupted_replay_goes_on_where_it_was(spark, tmp_path):
     recorded = local_frame(spark, [("x", batch, batch) for batch in (-(2**63), -1, 0, 2**63 - 1)], FEEDS)
-    replay = Replay(recorded, "batch_id", f"{tmp_path}/replay", min_deliveries=3)
+    replay = Replay(recorded, "batch_id", f"{tmp_path}/replay", min_deliveries=4)
     job = RunningHistogram(spark, f"{tmp_path}/job")
     assert_rows(job.run(next(iter(replay))).result(), [(-(2**63), 1)])
     assert_rows(job.run(replay).result(), [(row.item, 1) for row in recorded.collect()])
 
 
+def test_a_replay_survives_a_crash_in_a_later_delivery(spark, tmp_path):
+    replay = Replay(local_frame(spark, [("x", n, n) for n in range(3)], FEEDS), "batch_id", f"{tmp_path}/replay", 3)
+    first, second, _ = replay
+    RunningSketch(spark, f"{tmp_path}/job", SPEC).run(first)
+    crash_after_commit(RunningSketch(spark, f"{tmp_path}/job"), second)
+    assert_rows(RunningSketch(spark, f"{tmp_path}/job").run(replay).result().dense(), bf.sketch_cells([0, 1, 2], SPEC))
+
+
+def test_deliveries_follow_row_counts_and_cost_two_scans_however_many_they_are(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def batch_of(number):
+        scanned.add(1)
+        return 50 if number % 3 == 0 else (number * 7919 % 3000 // 10) ** 2
+
+    recorded = spark.range(3000).select(F.udf(batch_of, "bigint")("id").alias("batch_id"), F.col("id").alias("item"))
+    assert len(list(Replay(recorded, "batch_id", str(tmp_path), delivery_rows=100))) == 30 and scanned.value == 6000
+    staged = spark.read.parquet(f"{tmp_path}/deliveries").groupBy("delivery")
+    _, sizes, firsts, lasts = zip(*sorted(staged.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).collect()))
+    assert sum(sizes) == 3000 and max(sizes) < 140
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_a_census_stops_within_one_delivery_and_its_work_per_micro_batch_stays_level(spark, tmp_path):
+    lines = spark.range(400).selectExpr("id * 37 % 400 div 5 AS batch_id", "string(id % 9) AS line")
+    lines.write.parquet(f"{tmp_path}/unordered")
+    job = LineCensus(spark, f"{tmp_path}/job", threshold=112)
+    job.histogram.compact_every = 3
+    job.run(Replay(spark.read.parquet(f"{tmp_path}/unordered"), "batch_id", f"{tmp_path}/replay", delivery_rows=20))
+    assert job.finished and not job.timed_out
+    assert [job.ledger.changes.read(version).count() for version in range(job.next_version())] == [4, 5, 5, 5, 5, 4]
+    assert_rows(job.batches().drop("batch_time"), [(batch, 5, 5 * batch + 5) for batch in range(23)])
+    assert_rows(job.counts(), Counter(int(row.line) for row in lines.where("batch_id < 23").collect()).items())
+    assert all("/compacted/version=5/" in file for file in job.counts().inputFiles())
+
+
+@pytest.mark.parametrize(("threshold", "admitted"), [(3, 3), (4, 3), (5, 4), (99, 6)])
+def test_short_batches_are_admitted_by_their_time_however_their_rows_arrive(spark, through_a_crash, threshold, admitted):
+    def at(millis):
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
+    rows = [(0, 5, 1), (0, -0.001, 2), (1, 35, 3), (1, 20, 4), (1, 0, 5), (1, 9.999, 6), (1, 0, None), (2, 0, 7)]
+    rows = [(batch, at(millis), item) for batch, millis, item in rows]
+    schema, parts = "batch_id bigint, sent_at timestamp_ntz, item bigint", (rows[:3], rows[3:5], rows[5:])
+    job = through_a_crash(lambda path: ShortBatchCapture(spark, path, threshold, interval_ms=10), schema, *parts)
+    batches = [(0, -10, 1, 1), (0, 0, 1, 2), (1, 0, 2, 4), (1, 20, 1, 5), (1, 30, 1, 6), (2, 0, 1, 7)][:admitted]
+    assert_rows(job.short_batches(), [(batch, at(millis), *sizes) for batch, millis, *sizes in batches])
+    stored = spark.read.parquet(f"{job.path}/items").select("item")
+    assert_rows(stored, [(item,) for item in [2, 1, 5, 6, 4, 3, 7][: batches[-1][-1]]])
+
+
+def test_a_short_batch_capture_can_end_in_its_first_micro_batch(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "batch_id bigint, sent_at timestamp_ntz, item bigint")
+    job = ShortBatchCapture(spark, f"{tmp_path}/job", 1).run(inbox.deliver([(0, LATE, 1), (0, EARLY, 2), (1, EARLY, 3)]))
+    assert job.finished
+    assert_rows(job.captured(), [(0, EARLY, 2)])
+
+
 def test_point_scoring(spark, through_a_crash):
     deliveries = [(1, [1.0], "A")], [(2, [3.0], "A"), (3, [], "B")], [(4, [9.0], None), (5, [8.0], "a")]
     schema = "point_id bigint, features array<double>, grp string"
