@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairsketch.functions.groups import group_or_other
 from fairsketch.functions.vectors import coordinates, planar
 from fairsketch.jobs.clustering import audit_report
-from fairsketch.operators import audit
+from fairsketch.operators import audit, coreset
+from fairsketch.operators.balance import assign_balanced
 from fairsketch.operators.fair import cluster_parameters
 from fairsketch.operators.moments import DailyMoments, group_moments
 from fairsketch.operators.nearest import assign, assign_each
+from fairsketch.operators.silhouette import with_silhouette
 from fairsketch.plans.inputs import (
     PICKUP_DIM,
     PROFILE_DIM,
@@ -22,16 +25,17 @@ from fairsketch.plans.inputs import (
     supplied_centers,
     supplied_sets,
 )
-from fairsketch.runtime import cached, collect_at_most, run_dir
+from fairsketch.runtime import cached, distinct_values, run_dir
 from fairsketch.sources.points import unusable_rows
 from fairsketch.sources.reports import report_lines, write_report
 from fairsketch.sources.tables import read_table, write_table
 
-MAX_DELIVERIES = 100_000
-
 # Scatter below this is what rounding leaves when equal points are merged, and is reported as 0.
 SCATTER_NOISE = 1e-15
 
+# A point with a silhouette below this would fit another cluster better.
+MISPLACED = -1e-6
+
 
 def assign_nearest_center(
     spark: SparkSession, data_dir: str, center_set: str = "profile", output_dir: str | None = None
@@ -128,13 +132,13 @@ def upsert_cluster_moments(
 ) -> DataFrame:
     """Merge the deliveries, in order, into the stored group moments per date and cluster; return that table.
 
-    One pass over the pickups summarises all deliveries. The merges then touch moments only.
+    One pass summarises the deliveries that the table lacks. The merges then touch moments only.
     """
     store = DailyMoments(spark, f"{run_dir(spark, 'upsert_cluster_moments', output_dir)}/moments")
-    dated = pickups(spark, data_dir).where(F.col("picked_at").isNotNull()).withColumn("date", F.to_date("picked_at"))
-    assigned = assign(dated, supplied_centers(spark, data_dir, center_set))
+    dated = store.unapplied(pickups(spark, data_dir)).where(F.col("picked_at").isNotNull())
+    assigned = assign(dated.withColumn("date", F.to_date("picked_at")), supplied_centers(spark, data_dir, center_set))
     with cached(group_moments(assigned, PICKUP_DIM, ["load_no", "date"])) as moments:
-        for (load_no,) in sorted(collect_at_most(moments.select("load_no").distinct(), MAX_DELIVERIES, "deliveries")):
+        for load_no in distinct_values(moments, "load_no"):
             store.upsert(moments.where(F.col("load_no") == load_no), load_no)
     sse = F.when(F.col("sse") < SCATTER_NOISE, 0.0).otherwise(F.col("sse")).alias("sse")
     return store.read().select(
@@ -142,6 +146,37 @@ def upsert_cluster_moments(
     )
 
 
+def cluster_silhouette(spark: SparkSession, data_dir: str, center_set: str = "profile") -> DataFrame:
+    """How clearly the profiles of each group belong to their clusters, and how well the clusters are separated."""
+    scored = with_silhouette(profiles(spark, data_dir), supplied_centers(spark, data_dir, center_set))
+    groups = scored.groupBy("cluster_idx", group_or_other()).agg(
+        F.count("*").alias("n"),
+        F.avg("silhouette").alias("mean_silhouette"),
+        F.count_if(F.col("silhouette") < MISPLACED).alias("n_misplaced"),
+    )
+    return groups.selectExpr("*", "sum(n * mean_silhouette) OVER () / sum(n) OVER () AS overall_silhouette")
+
+
+def balanced_assignment(
+    spark: SparkSession, data_dir: str, center_set: str = "city_next", output_dir: str | None = None
+) -> DataFrame:
+    """Store the pickups of both groups in clusters that each hold the groups roughly in proportion, at least cost."""
+    assigned = assign_balanced(pickups(spark, data_dir), supplied_centers(spark, data_dir, center_set), "point_id")
+    stored = write_table(assigned, run_dir(spark, "balanced_assignment", output_dir), "clusters")
+    return stored.select("point_id", "grp", "cluster_idx", "sq_dist", "nearest_idx")
+
+
+def group_coreset(spark: SparkSession, data_dir: str, size: int = 2000, output_dir: str | None = None) -> DataFrame:
+    """Store a summary of each delivery, and merge those into at most ``size`` weighted pickups per group."""
+    points = pickups(spark, data_dir).select("load_no", group_or_other(), "features")
+    summaries = coreset.condense(points, ["load_no", "grp"], 2 * size)
+    summaries = write_table(summaries, run_dir(spark, "group_coreset", output_dir), "summaries", ["load_no"])
+    chosen = coreset.representatives(coreset.merge_cells(summaries, ["grp"], size // 2))
+    group = Window.partitionBy("grp")
+    rep_no = (F.row_number().over(group.orderBy("features", "weight")) - 1).alias("rep_no")
+    return chosen.select("grp", rep_no, *planar("features"), "weight", F.sum("weight").over(group).alias("n"))
+
+
 def cluster_report_text(
     spark: SparkSession, data_dir: str, center_set: str = "city_next", output_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from fairsketch.plans.inputs_sql import (
     assigned_pickups,
     assigned_profiles,
     centers,
+    squared_distance,
 )
 
 ASSIGN_NEAREST_CENTER = f"""
@@ -106,3 +107,18 @@ UNION ALL SELECT 4 + i, printf('i = %d, center = (%.6f,%.6f), NA%d = %d, NB%d =
                                i, center[1], center[2], i, n_a, i, n_b)
 FROM clusters
 """
+
+CLUSTER_SILHOUETTE = f"""
+WITH points AS MATERIALIZED {assigned_profiles("profile")},
+distances AS (
+    SELECT p.profile_id, p.cluster_idx, if(p.grp IN ('A', 'B'), p.grp, 'other') AS label, q.cluster_idx AS towards,
+           avg({squared_distance("p.features", "q.features", 16)}) AS mean
+    FROM points p LEFT JOIN points q ON p.profile_id != q.profile_id GROUP BY ALL),
+scores AS (
+    SELECT cluster_idx, label, min(mean) FILTER (towards = cluster_idx) AS a, min(mean) FILTER (towards != cluster_idx) AS b,
+           coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS silhouette
+    FROM distances GROUP BY profile_id, cluster_idx, label)
+SELECT cluster_idx, label AS grp, count(*) AS n, avg(silhouette) AS mean_silhouette,
+       count(*) FILTER (silhouette < -1e-6) AS n_misplaced, (SELECT avg(silhouette) FROM scores) AS overall_silhouette
+FROM scores GROUP BY cluster_idx, label
+"""

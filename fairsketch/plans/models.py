@@ -13,6 +13,7 @@ from fairsketch.operators import per_key, seeding, training
 from fairsketch.operators.audit import cluster_audit, score_models
 from fairsketch.operators.centers import as_centers, write_centers
 from fairsketch.operators.fair import cluster_parameters, fair_step, shared_weight_step, solve_shared
+from fairsketch.operators.minimax import train_minimax
 from fairsketch.operators.nearest import assign, assign_each
 from fairsketch.plans.inputs import (
     DEFAULT_SEED,
@@ -195,6 +196,21 @@ def fair_lloyd_shared_weight(
     return cluster_audit(points, centers).select("cluster_idx", *planar("center", "center_"), "cost_a", "cost_b")
 
 
+def minimax_label_clustering(
+    spark: SparkSession, data_dir: str, center_set: str = "profile", iterations: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Train and store centres that serve the worst-off of all labels best; return the centres of every round."""
+    rounds = train_minimax(profiles(spark, data_dir), supplied_centers(spark, data_dir, center_set), iterations)
+    write_centers(spark, rounds[-1].centers, run_dir(spark, "minimax_label_clustering", output_dir))
+    rows = [
+        (round_no, i, center, phi, n_groups)
+        for round_no, (centers, phi, n_groups) in enumerate(rounds)
+        for i, center in enumerate(centers.tolist())
+    ]
+    history = local_frame(spark, rows, "round_no int, cluster_idx int, center array<double>, phi double, n_groups bigint")
+    return history.select("round_no", "cluster_idx", coordinates("center"), "phi", "n_groups")
+
+
 def fair_lloyd_per_fleet(
     spark: SparkSession, data_dir: str, center_set: str = "city", iterations: int = 5
 ) -> DataFrame:

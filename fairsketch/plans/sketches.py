@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequency import distinct_items
+from fairsketch.operators.membership import SeenFilter
 from fairsketch.operators.sketch_analysis import count_min_as_of, join_sizes, largest_changes
 from fairsketch.operators.sketch_spec import COUNT_MIN, COUNT_SKETCH, SketchSpec
 from fairsketch.operators.sketches import Sketch, count_min_for_error, merge
@@ -142,4 +143,15 @@ def feed_join_size_estimate(
     spark: SparkSession, data_dir: str, hashes: str = "wide", depth: int = 5, width: int = 2048
 ) -> DataFrame:
     """How strongly any two feeds overlap, and how skewed each is, by both sketches and exactly."""
-    return join_sizes(feed_counts(spark, data_dir), "feed", stored_spec(spark, data_dir, hashes, depth, width))
+    sizes = join_sizes(feed_counts(spark, data_dir), "feed", stored_spec(spark, data_dir, hashes, depth, width))
+    return sizes.withColumns({name: F.col(name).cast("bigint") for name in ("exact_size", "cm_estimate", "cs_estimate")})
+
+
+def seen_item_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a filter of all items ever seen, and answer from it alone whether each requested item may be one."""
+    seen = read_table(spark, data_dir, "item_history").select("item").union(events(spark, data_dir).select("item"))
+    folder = run_dir(spark, "seen_item_membership", output_dir)
+    SeenFilter.of_items(seen).save(folder)
+    stored = SeenFilter.load(spark, folder)
+    requests = read_table(spark, data_dir, "item_probes").select("probe_id", "item").distinct()
+    return stored.ask(requests).withColumn("summary_bits", F.lit(stored.bits).cast("bigint"))

@@ -39,6 +39,7 @@ STATEMENTS = {
     audits.cluster_migration: audits_sql.CLUSTER_MIGRATION,
     audits.busiest_locations: audits_sql.BUSIEST_LOCATIONS,
     audits.upsert_cluster_moments: audits_sql.UPSERT_CLUSTER_MOMENTS,
+    audits.cluster_silhouette: audits_sql.CLUSTER_SILHOUETTE,
     audits.cluster_report_text: audits_sql.CLUSTER_REPORT_TEXT,
     models.cluster_means: models_sql.CLUSTER_MEANS,
     frequencies.item_frequencies: frequencies_sql.ITEM_FREQUENCIES,
@@ -72,6 +73,7 @@ STATEMENTS = {
     streams.stream_count_min: streams_sql.STREAM_COUNT_MIN,
     streams.stream_count_sketch: streams_sql.STREAM_COUNT_SKETCH,
     streams.stream_until_threshold: streams_sql.STREAM_UNTIL_THRESHOLD,
+    streams.short_batch_capture: streams_sql.SHORT_BATCH_CAPTURE,
     streams.sketch_accuracy_report: streams_sql.SKETCH_ACCURACY_REPORT,
     streams.distinct_stream_summary: streams_sql.DISTINCT_STREAM_SUMMARY,
     point_steps.parse_points: point_steps_sql.PARSE_POINTS,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fairsketch.functions.hashing import LARGEST_PRIME, relative_error
 from fairsketch.operators.accuracy import compare_specs
 from fairsketch.operators.frequency import histogram
+from fairsketch.operators.membership import SeenFilter
+from fairsketch.operators.sketch_analysis import join_sizes
 from fairsketch.operators.sketch_spec import IncompatibleSketches, SketchSpec
 from fairsketch.operators.sketches import MAX_ARRAY_COUNTERS, Sketch, count_min_for_error, merge
 from fairsketch.plans import item_steps, item_steps_sql, sketches
@@ -153,3 +155,40 @@ def test_report_lines_of_a_recorded_day(spark, awkward_dir):
     lines = item_steps.format_report(spark, awkward_dir).orderBy("line_no").collect()
     expected = [len(items), len(set(items)), *sql_rows(awkward_dir, item_steps_sql.SKETCH_AVERAGE_ERROR)[0]]
     assert [float(row.line.split(" = ")[1]) for row in lines] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("width", "by"), [(MAX_ARRAY_COUNTERS // 2, ()), (MAX_ARRAY_COUNTERS // 2 + 1, ()), (9999, ["feed"])])
+def test_every_repeated_request_is_answered(spark, width, by):
+    def with_feed(items):
+        return items_frame(spark, items).withColumn("feed", F.lit(None).cast("string"))
+
+    sketch = Sketch.of_items(with_feed([1, 1, 2]), SketchSpec.draw(1, width, seed=1), by)
+    expected = [(1, None, 2, 2)] * 3 + [(2, None, 1, 1)] + [(None, None, None, None)] * 2
+    assert_rows(sketch.estimate(with_feed([1, 1, 1, 2, None, None])), expected)
+
+
+def test_join_sizes_exceed_64_bits_and_too_many_streams_are_refused(spark):
+    large = 3_100_000_000
+    counts = local_frame(spark, [("x", 7, large), ("y", 7, 2)], "feed string, item bigint, freq bigint")
+    expected = [("x", "x", *[large**2] * 3), ("x", "y", *[2 * large] * 3), ("y", "y", 4, 4, 4)]
+    assert_rows(join_sizes(counts, "feed", small_spec()), expected)
+    with pytest.raises(ValueError, match="more than 1 streams"):
+        join_sizes(counts, "feed", small_spec(), max_streams=1)
+
+
+def test_membership_answers_every_request_within_its_size(spark, data_dir):
+    seen = {row["item"] for name in ("item_history", "item_events") for row in bf.table(data_dir, name)} - {None}
+    answers = sketches.seen_item_membership(spark, data_dir)
+    assert_rows(answers.select("probe_id", "item"), {(r["probe_id"], r["item"]) for r in bf.table(data_dir, "item_probes")})
+    rows = answers.collect()
+    assert all(row.maybe_seen for row in rows if row.item in seen)
+    assert all((row.maybe_seen is None) == (row.item is None) and row.summary_bits <= 16 * len(seen) + 2**15 for row in rows)
+    strangers = {row.item: row.maybe_seen for row in rows if row.item is not None and row.item not in seen}
+    assert sum(strangers.values()) <= 0.01 * len(strangers) + 2
+
+
+def test_a_full_filter_rarely_takes_a_stranger_for_seen(spark):
+    numbers = spark.range(200_000).selectExpr("id * 8191 AS item", "id % 2 = 0 AS seen")
+    answers = SeenFilter.of_items(numbers.where("seen")).ask(numbers)
+    rates = dict(answers.groupBy("seen").agg(F.avg(F.col("maybe_seen").cast("int"))).collect())
+    assert rates[True] == 1 and 0 < rates[False] < 0.003

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from fairsketch.operators.frequency import ItemHistory
 from fairsketch.operators.moments import DailyMoments
+from fairsketch.operators.nearest import assign
+from fairsketch.plans import audits, audits_sql
+from fairsketch.plans.inputs import pickups
 from fairsketch.runtime import collect_at_most, local_frame, run_dir, shared_dir
 from fairsketch.sources.versions import UpsertTable, VersionedTable
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan, rows_of, settings_of
 
 NOON = datetime(2031, 5, 6, 12)
 
@@ -60,6 +63,27 @@ def test_late_moments_update_their_date_once(spark, tmp_path):
     assert sorted(rows_of(store.read())) == [(monday, 0, "A", 3, [3.0], 26.0, 3), (tuesday, 0, "A", 1, [5.0], 0.0, 3)]
 
 
+def test_moments_are_brought_up_to_date_from_the_new_deliveries_alone(spark, sample_dir, tmp_path, monkeypatch):
+    assigned = []
+    monkeypatch.setattr(audits, "assign", lambda points, centers: assigned.append(points) or assign(points, centers))
+
+    def run(delivered, folder):
+        monkeypatch.setattr(audits, "pickups", lambda *source: pickups(*source).where(delivered))
+        return audits.upsert_cluster_moments(spark, sample_dir, output_dir=f"{tmp_path}/{folder}")
+
+    run("load_no <= 3", "steady")
+    assert_matches_sql(run("true", "steady"), sample_dir, audits_sql.UPSERT_CLUSTER_MOMENTS)
+    assert assigned[-1].agg(F.min("load_no")).first()[0] == 4
+    with settings_of(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThan(load_no,3)" in executed_plan(assigned[-1])
+    run("true", "steady")
+    assert assigned[-1].isEmpty()
+
+    run("load_no IN (0, 2)", "gap")
+    with pytest.raises(ValueError, match="delivery 1 arrives after delivery 2"):
+        run("true", "gap")
+
+
 def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "name string, value int", ["name"], compact_every=2)
     expected = {}
