@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.llm.arrays import flat_lists, offsets_of, ranges, row_chunks, row_sums
+from fairsketch.llm.arrays import flat_lists, offsets_of, row_chunks
 from fairsketch.llm.components import connected_components
 from fairsketch.llm.frames import Scratch, broadcast_if_few
 from fairsketch.llm.partenum import PartEnum
+from fairsketch.llm.set_tiles import links_between_labels, similar_copies
 
 SIGNING_CHUNK = 2**17
 
@@ -97,41 +98,6 @@ def _pivot_links(sets: DataFrame, meetings: DataFrame, percent: int, tile_elemen
     return reduce(DataFrame.union, links)
 
 
-def link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare a tile's ``outsider`` sets with its others, and return just enough links between their ``label``s."""
-    elements, offsets = flat_lists(tile["elements"])
-    sizes, outsider = np.diff(offsets), tile["outsider"].to_numpy()
-    labels = tile["label"].to_numpy().copy()
-    distinct, codes = np.unique(elements, return_inverse=True)
-
-    # Only an element that occurs under two labels can help to link them. Sets with too few of those drop out.
-    element_labels = np.repeat(labels, sizes)
-    some_label, bridges = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
-    some_label[codes] = element_labels
-    bridges[codes[some_label[codes] != element_labels]] = True
-    useful = row_sums(bridges[codes], offsets, np.int64)
-    codes, offsets = codes[bridges[codes]], offsets_of(useful)
-    hopeful = 100 * useful >= percent * sizes
-
-    others = np.flatnonzero(hopeful & ~outsider)
-    marked = np.zeros(len(distinct), bool)
-    links = []
-    for row in np.flatnonzero(hopeful & outsider):
-        needed = -(-percent * (sizes[row] + sizes[others]) // (100 + percent))
-        possible = (labels[others] != labels[row]) & (np.minimum(useful[others], useful[row]) >= needed)
-        partners, own = others[possible], codes[offsets[row] : offsets[row + 1]]
-        marked[own] = True
-        hits = marked[codes[ranges(offsets[partners], useful[partners])]]
-        marked[own] = False
-        similar = row_sums(hits, offsets_of(useful[partners]), np.int64) >= needed[possible]
-        if similar.any():
-            joined = np.unique(labels[partners[similar]])
-            links += [(labels[row], label) for label in joined]
-            labels[np.isin(labels, joined) | (labels == labels[row])] = joined[0]
-    nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": nodes, "root": roots})
-
-
 def _labelled(rows: DataFrame, classes: DataFrame, node: str, label: str) -> DataFrame:
     renamed = classes.select(F.col("node").alias(node), F.col("root").alias(label))
     return rows.join(renamed, node, "left").withColumn(label, F.coalesce(label, node))
@@ -148,29 +114,27 @@ def _remaining_links(
     classes = broadcast_if_few(classes)
     members = _labelled(_labelled(meetings, classes, "pivot", "circle"), classes, "node", "label")
     members = members.select("circle", "node", "label").distinct().join(sets.select("node", "size"), "node")
-    members = scratch.store(members, "circles")
-    outside = F.col("label") != F.col("circle")
-    grids = members.groupBy("circle").agg(
-        F.ceil(F.sum(F.when(outside, F.col("size"))) / tile_elements).alias("rows"),
-        F.ceil(F.sum("size") / tile_elements).alias("columns"),
-    )
-    members = members.join(broadcast_if_few(scratch.store(grids.where("rows > 0"), "grids")), "circle")
-    places = """concat(
-        transform(sequence(0L, rows - 1), r -> struct(r AS r, pmod(xxhash64(node), columns) AS c, false AS outsider)),
-        if(label = circle, array(), transform(
-            sequence(0L, columns - 1), c -> struct(pmod(xxhash64(node), rows) AS r, c AS c, true AS outsider))))"""
-    tiles = members.join(sets.select("node", "elements"), "node")
-    tiles = tiles.selectExpr("circle", "label", "elements", f"inline({places})").groupBy("circle", "r", "c")
-    return tiles.applyInArrow(lambda tile: link_tile(tile, percent), "node bigint, root bigint")
+    members = scratch.store(members.withColumn("outside", F.col("label") != F.col("circle")), "circles")
+    return links_between_labels(members, sets, percent, tile_elements, scratch)
 
 
 def similarity_classes(sets: DataFrame, scheme: PartEnum, tile_elements: int, scratch: Scratch) -> DataFrame:
     """Add to a stored table of distinct sets the ``root``, a node that stands for all sets reachable by links.
 
-    ``sets`` has a unique ``node``, the hashes in ``elements``, and their number in ``size``, which is not 0.
+    ``sets`` has a unique ``node``, at least one hash in ``elements``, their number in ``size``, and the
+    number of documents that it stands for in ``copies``.
     """
     meetings = _meetings(_buckets(sets, scheme, scratch), scratch)
     classes = connected_components(_pivot_links(sets, meetings, scheme.percent, tile_elements, scratch), scratch)
     further = _remaining_links(sets, meetings, classes, scheme.percent, tile_elements, scratch)
     merged = broadcast_if_few(connected_components(further, scratch))
     return _labelled(_labelled(sets, broadcast_if_few(classes), "node", "label"), merged, "label", "root").drop("label")
+
+
+def count_partners(classified: DataFrame, percent: int, tile_elements: int, scratch: Scratch) -> DataFrame:
+    """Add ``partners``: the documents of all other sets that are similar. The work grows as the square of a class."""
+    shared = scratch.store(classified.groupBy("root").count().where("count > 1").select("root"), "shared")
+    members = classified.join(broadcast_if_few(shared), "root")
+    members = members.selectExpr("root AS circle", "node", "size", "node AS label", "true AS outside")
+    counts = similar_copies(members, classified, percent, tile_elements, scratch).withColumnRenamed("label", "node")
+    return classified.join(counts, "node", "left").fillna({"partners": 0})

@@ -9,6 +9,7 @@ a set that has too many shingles all to itself to be like any other need not ent
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.arrays import list_array
 from fairsketch.llm.frames import Scratch, annotate, broadcast_if_few, map_texts, unused_name, whole_text
-from fairsketch.llm.jaccard_join import similarity_classes
+from fairsketch.llm.jaccard_join import count_partners, similarity_classes
 from fairsketch.llm.partenum import PartEnum, fingerprints, shingle_sets
-from fairsketch.runtime import checkpointed, require_at_least
+from fairsketch.runtime import checkpointed
 
 SET = ["set_key", "set_check"]
 
@@ -27,6 +28,19 @@ SET = ["set_key", "set_check"]
 SCREENED_SHARE = 1.5
 
 
+@dataclass(frozen=True)
+class JoinSettings:
+    """Shingles of ``width`` words, signed by ``scheme``. A task holds about twice ``tile_elements`` of them at most."""
+
+    width: int = 5
+    scheme: PartEnum = PartEnum()
+    tile_elements: int = 2**18
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or self.tile_elements < 1:
+            raise ValueError("width and tile_elements must be at least 1")
+
+
 def _row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, whole_text(text))
 
@@ -46,66 +60,72 @@ def _private_shingles(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return holders.where("set_key = last_key").groupBy("set_key").agg(F.count("*").alias("private"))
 
 
-def _classified(
-    docs: DataFrame, doc_id: str, text: str, width: int, scheme: PartEnum, tile_elements: int, scratch: Scratch
-) -> DataFrame:
-    """Per document: ``doc_id``, ``row_key``, ``n_shingles``, and the same two keys of the ``first`` of its class."""
-    require_at_least(1, width=width, tile_elements=tile_elements)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text).alias("row_key"))
+def _classified(docs: DataFrame, doc_id: str, text: str, join: JoinSettings, links: bool, scratch: Scratch) -> DataFrame:
+    """Per document: ``doc_id``, ``row_key``, ``n_shingles``, and the same two keys of the ``first`` of its class.
+
+    ``n_links`` counts the other documents with the same set and, with ``links``, those with a similar one.
+    """
+    rows = docs.select(doc_id, text, _row_key(doc_id, text)).toDF("doc_id", "text", "row_key")
 
     def described(texts: pa.Array) -> list:
-        elements, offsets = shingle_sets(texts, width)
+        elements, offsets = shingle_sets(texts, join.width)
         return [*fingerprints(elements, offsets), np.diff(offsets), list_array(offsets, elements.view(np.int64))]
 
     schema = "set_key bigint, set_check bigint, size bigint"
     members = annotate(rows, "text", lambda texts: described(texts)[:-1], schema)
     members = scratch.store(members.drop("text"), "members")
     itself = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
-    copies = members.where("size > 0").groupBy(*SET, "size").agg(F.min(itself).alias("first"))
-
-    screened = copies.join(_private_shingles(rows, width, scheme.percent), "set_key", "left")
-    hopeful = 100 * F.coalesce("private", F.lit(0)) <= (100 - scheme.percent) * F.col("size")
-    copies = scratch.store(screened.select(*SET, "first", hopeful.alias("hopeful")), "copies")
-    chosen = rows.join(broadcast_if_few(copies.where("hopeful").select("first.row_key")), "row_key", "left_semi")
-    sets = annotate(chosen, "text", described, f"{schema}, elements array<bigint>").select(*SET, "size", "elements")
+    equal = members.where("size > 0").groupBy(*SET, "size")
+    equal = equal.agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
+
+    screened = equal.join(_private_shingles(rows, join.width, join.scheme.percent), "set_key", "left")
+    hopeful = 100 * F.coalesce("private", F.lit(0)) <= (100 - join.scheme.percent) * F.col("size")
+    equal = scratch.store(screened.select(*SET, "first", "copies", hopeful.alias("hopeful")), "equal")
+    chosen = rows.join(broadcast_if_few(equal.where("hopeful").select("first.row_key", "first", "copies")), "row_key")
+    sets = annotate(chosen, "text", described, f"{schema}, elements array<bigint>").drop(*rows.columns)
     sets = scratch.store(sets.dropDuplicates(SET).withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    roots = similarity_classes(sets, scheme, tile_elements, scratch).select(*SET, "root")
-    firsts = scratch.store(roots.join(copies, SET).groupBy("root").agg(F.min("first").alias("linked")), "firsts")
-    linked = roots.join(broadcast_if_few(firsts), "root")
-    classes = copies.join(linked, SET, "left").select(*SET, F.coalesce("linked", "first").alias("first"))
+    sets = similarity_classes(sets, join.scheme, join.tile_elements, scratch)
+    firsts = scratch.store(sets.groupBy("root").agg(F.min("first").alias("linked")), "firsts")
+    if links:
+        sets = count_partners(sets, join.scheme.percent, join.tile_elements, scratch)
+    linked = sets.join(broadcast_if_few(firsts), "root").selectExpr(*SET, "linked", "partners" if links else "0 partners")
+    classes = equal.join(linked, SET, "left")
+    classes = classes.selectExpr(*SET, "coalesce(linked, first) AS first", "copies - 1 + coalesce(partners, 0) AS links")
     return members.join(scratch.store(classes, "classes"), SET, "left").select(
-        "doc_id", "row_key", F.col("size").alias("n_shingles"), F.coalesce("first", itself).alias("first")
+        "doc_id",
+        "row_key",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first", itself).alias("first"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
     )
 
 
 def find_near_duplicates(
     docs: DataFrame,
-    width: int = 5,
-    scheme: PartEnum = PartEnum(),
+    join: JoinSettings = JoinSettings(),
     doc_id: str = "doc_id",
     text: str = "text",
-    tile_elements: int = 2**18,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``n_shingles``, and ``component_id``, the smallest id in its class.
 
-    A text with fewer than ``width`` words has them all as one shingle. One that is null or has no words has
-    none and is a class of its own. Only texts link: rows with a null or repeated id are documents like any
+    ``count_links`` adds ``n_links``, the number of other documents that it links with. Unlike the classes,
+    that takes a comparison of every two distinct texts of a class.
+
+    A text with fewer words than a shingle has them all as one. One that is null or has no words has no
+    shingle and is a class of its own. Only texts link: rows with a null or repeated id are documents like any
     other, and ``component_id`` is null only if a whole class has no id. Other columns are ignored. An empty
-    table gives no rows. No task compares much more than twice ``tile_elements`` shingles at once.
+    table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
-        classified = _classified(docs, doc_id, text, width, scheme, tile_elements, scratch)
-        return checkpointed(classified.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id"))
+        classified = _classified(docs, doc_id, text, join, count_links, scratch)
+        columns = ["doc_id", "n_shingles", "first.doc_id AS component_id", *(["n_links"] if count_links else [])]
+        return checkpointed(classified.selectExpr(*columns))
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    width: int = 5,
-    scheme: PartEnum = PartEnum(),
-    doc_id: str = "doc_id",
-    text: str = "text",
-    tile_elements: int = 2**18,
+    docs: DataFrame, join: JoinSettings = JoinSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of ``find_near_duplicates``: that with the smallest id.
 
@@ -113,14 +133,14 @@ def drop_near_duplicates(
     """
     key = unused_name()
     with Scratch(docs.sparkSession) as scratch:
-        classified = _classified(docs, doc_id, text, width, scheme, tile_elements, scratch)
+        classified = _classified(docs, doc_id, text, join, False, scratch)
         stays = (F.col("row_key") == F.col("first.row_key")).alias("stays")
         verdicts = classified.groupBy(F.struct("doc_id", "row_key").alias(key), stays).count()
         contested = checkpointed(verdicts.where("NOT stays OR count > 1"))
     keyed = docs.withColumn(key, F.struct(F.col(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("row_key")))
     kept = keyed.join(broadcast_if_few(contested.select(key)), key, "left_anti").drop(key)
     repeated = contested.where("stays").select(key)
-    if repeated.isEmpty():
+    if not repeated.count():
         return kept
     whole = F.struct(*(docs[number] for number in range(len(docs.columns))))
     repeats = keyed.join(broadcast_if_few(repeated), key, "left_semi")

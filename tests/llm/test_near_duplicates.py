@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from fairsketch.llm import queries, queries_sql
 from fairsketch.llm.arrays import offsets_of
 from fairsketch.llm.components import connected_components
 from fairsketch.llm.frames import Scratch
-from fairsketch.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from fairsketch.llm.near_duplicates import JoinSettings, drop_near_duplicates, find_near_duplicates
 from fairsketch.llm.partenum import PartEnum, shingle_sets
 from fairsketch.runtime import local_frame
 from tests.helpers import assert_rows
@@ -38,7 +39,8 @@ def brute_force(texts, width, percent):
     sets = [shingles(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and b and 100 * len(a & b) >= percent * len(a | b)]
-    return list(zip(map(len, sets), least_reachable(len(sets), links)))
+    degrees = Counter(chain.from_iterable(links))
+    return [(len(sets[n]), label, degrees[n]) for n, label in enumerate(least_reachable(len(sets), links))]
 
 
 def families(seed):
@@ -70,10 +72,10 @@ def test_query_matches_sql(spark, corpus_dir):
 )
 def test_classes_equal_brute_force(spark, width, scheme, tile_elements):
     texts = families(tile_elements)
-    found = find_near_duplicates(docs_frame(spark, texts), width, scheme, tile_elements=tile_elements)
+    found = find_near_duplicates(docs_frame(spark, texts), JoinSettings(width, scheme, tile_elements), count_links=True)
     expected = brute_force(texts, width, scheme.percent)
-    assert 10 < len({label for _, label in expected}) < len(set(texts)) - 100
-    assert by_id(found, "n_shingles", "component_id") == expected
+    assert 10 < len({label for _, label, _ in expected}) < len(set(texts)) - 100
+    assert by_id(found, "n_shingles", "component_id", "n_links") == expected
 
 
 def test_the_threshold_itself_links(spark):

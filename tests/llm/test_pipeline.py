@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     assert clean.exceptAll(distinct).isEmpty() and any(row["contaminated"] for row in overlaps)
     assert_rows(clean.select("doc_id"), [(row["doc_id"],) for row in overlaps if not row["contaminated"]])
 
-    has_secret = "text RLIKE '(?i)token ?= ?\"?[0-9a-f]{8}'"
+    has_secret = "text RLIKE '(?i)token ?= ?\"?[0-9a-f]{8}|[0-9a-f]{24}'"
     changed = masked.exceptAll(clean)
     assert masked.count() == clean.count() and changed.count() == clean.where(has_secret).count() > 0
     assert masked.where(f"{has_secret} OR n_chars != length(text)").isEmpty()
