@@ -115,6 +115,13 @@ def sum_over_texts(
     return total
 
 
+def draw_at_most(frame: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` distinct rows, drawn and ordered by their hash. Hardly more than that are ever shuffled."""
+    draw = F.xxhash64(F.lit(seed), *frame.columns)
+    chance = (1.2 * limit + 20) / max(frame.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    return frame.where(draw / 2.0**64 + 0.5 <= chance).distinct().orderBy(draw).limit(limit)
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and broadcast it if they are few. Otherwise a join shuffles it."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

@@ -4,8 +4,8 @@ Each half of a vector is quantised by its own codebook, and the pair of centroid
 visits cells in the order of the summed distances to their centroids until it has met enough entries, and those
 are ranked by exact distance. How many are enough is measured against brute force, for a stated recall.
 
-Consecutive cells form *shards* of bounded size, and a crowded cell spans several. Queries are sent to the shards
-that they visit. The codebooks and the sizes of the cells are all that is sent to every task.
+Consecutive cells form *shards* of bounded size, and a crowded cell spans several. A query is sent to the shards
+that it visits, with the *radius* at which it stopped. Only the codebooks and the cells' sizes go to every task.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.llm.arrays import flat_lists, offsets_of, ranges
-from fairsketch.llm.frames import broadcast_if_few
+from fairsketch.llm.arrays import flat_lists, offsets_of
+from fairsketch.llm.frames import broadcast_if_few, draw_at_most, with_fields
 from fairsketch.runtime import checkpointed, local_frame, require_at_least
 
 # Codebooks are sized for this many entries per cell, up to a million cells.
@@ -30,8 +30,9 @@ CELL_ENTRIES = 4
 MAX_CENTROIDS = 1024
 KMEANS_ITERATIONS = 12
 
-# At most this many distances are held at once.
+# At most this many distances, and the routes of this many queries, are held at once.
 DISTANCE_BLOCK = 2**20
+ROUTING_BLOCK = 64
 
 NEIGHBOURS_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 CANDIDATES_SCHEMA = "query_id bigint, query_key bigint, vec_id bigint, cell int, score double"
@@ -76,37 +77,38 @@ class Codebooks:
         front, back = np.split(points, [self.first.shape[1]], axis=1)
         return _nearest_centroids(front, self.first) * len(self.second) + _nearest_centroids(back, self.second)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by ascending sum of squared distances. The heap holds only the frontier of the visited pairs."""
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances from each half of a query to its centroids."""
+        front, back = np.split(query, [self.first.shape[1]])
+        return ((self.first - front) ** 2).sum(axis=1), ((self.second - back) ** 2).sum(axis=1)
+
+    def traverse(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """All cells, each after its sum of distances, ascending. The heap holds only the frontier of visited pairs."""
         ranked = []
-        for centroids, half in zip((self.first, self.second), np.split(query, [self.first.shape[1]])):
-            distances = ((centroids - half) ** 2).sum(axis=1)
+        for distances in self.distances(query):
             order = np.argsort(distances, kind="stable")
             ranked += [order.tolist(), distances[order].tolist()]
         rows, row_distances, columns, column_distances = ranked
         frontier = [(row_distances[0] + column_distances[0], 0, 0)]
         while frontier:
-            _, row, column = heapq.heappop(frontier)
-            yield rows[row] * len(columns) + columns[column]
+            radius, row, column = heapq.heappop(frontier)
+            yield radius, rows[row] * len(columns) + columns[column]
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(frontier, (row_distances[row + 1] + column_distances[0], row + 1, 0))
             if column + 1 < len(columns):
                 heapq.heappush(frontier, (row_distances[row] + column_distances[column + 1], row, column + 1))
 
 
-def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest entries by exact distance: of those in its ``cells``, or of all if it names none."""
+def _rerank(queries: pa.Table, entries: pa.Table, codebooks: Codebooks, k: int) -> pa.Table:
+    """Each query's ``k`` nearest entries by exact distance, of those whose cells lie within its ``radius``."""
     asked, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    entries = entries.sort_by("cell")
     if len(entries) and len(queries):
-        points, ids, cells = _matrix(entries["vector"]), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-        rows = np.arange(len(entries))
-        for number, (query, own_id) in enumerate(zip(_matrix(queries["vector"]), queries["query_id"].to_numpy())):
-            if "cells" in queries.column_names:
-                visited = queries["cells"][number].values.to_numpy()
-                firsts = np.searchsorted(cells, visited)
-                rows = ranges(firsts, np.searchsorted(cells, visited, "right") - firsts)
-            others = rows[ids[rows] != own_id]
+        points, ids = _matrix(entries["vector"]), entries["vec_id"].to_numpy()
+        fronts, backs = np.divmod(entries["cell"].to_numpy(), len(codebooks.second))
+        own_ids, radii = queries["query_id"].to_numpy(), queries["radius"].to_numpy() * (1 + 1e-12)
+        for number, query in enumerate(_matrix(queries["vector"])):
+            to_fronts, to_backs = codebooks.distances(query)
+            others = np.flatnonzero((to_fronts[fronts] + to_backs[backs] <= radii[number]) & (ids != own_ids[number]))
             gaps = points[others] - query
             distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
             near = np.flatnonzero(distances <= (np.partition(distances, k)[k] if len(others) > k else math.inf))
@@ -156,12 +158,12 @@ class MultiIndex:
     ) -> SearchDepth:
         """The least depth that reaches ``recall`` for up to ``max_queries`` of the queries, against all entries."""
         require_at_least(1, k=k, max_queries=max_queries)
-        sample = self._queries(queries, vec_id, vector).orderBy(F.xxhash64("query_id"), "query_key")
-        sample = sample.limit(max_queries).toArrow()
+        sample = draw_at_most(self._queries(queries, vec_id, vector), max_queries, seed=0).toArrow()
+        unbounded, codebooks = sample.append_column("radius", pa.repeat(math.inf, len(sample))), self.codebooks
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _rerank(sample, pa.table(batch), k).to_batches()
+                yield from _rerank(unbounded, pa.table(batch), codebooks, k).to_batches()
 
         true_cells = defaultdict(list)
         for row in _best(self.entries.mapInArrow(brute_force, CANDIDATES_SCHEMA), k).collect():
@@ -171,7 +173,7 @@ class MultiIndex:
             wanted, met = true_cells[query["query_id"], query["query_key"]], 0
             missing, cells = set(wanted), self.codebooks.traverse(np.array(query["vector"]))
             while missing:
-                if (cell := next(cells)) in missing:
+                if (cell := next(cells)[1]) in missing:
                     missing.remove(cell)
                     needs += [met + 1] * wanted.count(cell)
                 met += int(self.cell_sizes[cell])
@@ -201,27 +203,27 @@ class MultiIndex:
             return local_frame(queries.sparkSession, [], NEIGHBOURS_SCHEMA)
         codebooks, sizes, starts = self.codebooks, self.cell_sizes, offsets_of(self.cell_sizes)
 
-        def route(vectors: pa.Array) -> pa.Array:
-            bounds, routes = starts.tolist(), []
-            kind = pa.list_(pa.struct([("shard", pa.int64()), ("cells", pa.list_(pa.int32()))]))
-            for query in _matrix(vectors):
-                visits, met = defaultdict(list), 0
-                for cell in codebooks.traverse(query):
-                    first, stop = bounds[cell], bounds[cell + 1]
-                    if stop > first:
-                        for shard in range(first // shard_entries, (stop - 1) // shard_entries + 1):
-                            visits[shard].append(cell)
-                        if (met := met + stop - first) >= depth:
-                            break
-                routes.append(pa.array([list(visits.items())], kind))
-            return pa.concat_arrays(routes)
+        def route(query: np.ndarray, bounds: list[int]) -> tuple[float, list[int]]:
+            shards, met = set(), 0
+            for radius, cell in codebooks.traverse(query):
+                if (stop := bounds[cell + 1]) > (first := bounds[cell]):
+                    shards.update(range(first // shard_entries, (stop - 1) // shard_entries + 1))
+                    if (met := met + stop - first) >= depth:
+                        break
+            return radius, sorted(shards)
+
+        def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bounds, kind = starts.tolist(), pa.struct({"radius": pa.float64(), "shards": pa.list_(pa.int64())})
+            for batch in batches:
+                for block in np.split(_matrix(batch), range(ROUTING_BLOCK, len(batch), ROUTING_BLOCK)):
+                    yield pa.array([route(query, bounds) for query in block], kind)
 
         def shard_of(cells: pa.Array, lots: pa.Array) -> pa.Array:
             return pa.array((starts[cells.to_numpy()] + lots.to_numpy() % sizes[cells.to_numpy()]) // shard_entries)
 
-        routes = F.arrow_udf(route, "array<struct<shard bigint, cells array<int>>>")("vector")
-        routed = checkpointed(self._queries(queries, vec_id, vector).withColumn("visits", routes))
-        visits = routed.select("query_id", "query_key", "vector", F.inline("visits"))
+        found = F.arrow_udf(routes, "radius double, shards array<bigint>")("vector")
+        routed = checkpointed(with_fields(self._queries(queries, vec_id, vector), found, ["radius", "shards"]))
+        visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
         # A shard that many queries visit is copied, and each copy serves one block of them.
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
         blocks = broadcast_if_few(checkpointed(blocks))
@@ -230,7 +232,7 @@ class MultiIndex:
         shards = shards.join(blocks.toDF("shard", "copies"), "shard")
         shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         met = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-        candidates = met.applyInArrow(lambda asked, held: _rerank(asked, held, k), CANDIDATES_SCHEMA)
+        candidates = met.applyInArrow(lambda asked, held: _rerank(asked, held, codebooks, k), CANDIDATES_SCHEMA)
         return _best(candidates, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -251,9 +253,7 @@ def build_multi_index(
         empty = np.zeros((0, 0))
         return MultiIndex(vectors.withColumn("cell", F.lit(0)), Codebooks(empty, empty), np.zeros(0, np.int64))
 
-    draw = F.xxhash64(F.lit(seed), "vec_id", "vector")
-    drawn = vectors.where(draw / 2.0**64 + 0.5 <= (1.1 * max_sample + 20) / total).union(vectors.orderBy(draw).limit(1))
-    sample = _matrix(drawn.distinct().orderBy(draw).limit(max_sample).toArrow()["vector"])
+    sample = _matrix(draw_at_most(vectors, max_sample, seed).toArrow()["vector"])
     count = min(math.isqrt(total // CELL_ENTRIES) + 1, MAX_CENTROIDS, len(sample))
     codebooks = Codebooks(*(_kmeans(half, count) for half in np.split(sample, [dimensions // 2], axis=1)))
 

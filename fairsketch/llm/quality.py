@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.llm.arrays import row_numbers, row_sums, run_offsets
-from fairsketch.llm.frames import annotate, sum_over_texts
+from fairsketch.llm.frames import annotate, draw_at_most, sum_over_texts
 from fairsketch.llm.texts import Texts, byte_kinds, text_chunks
 from fairsketch.llm.training import Adam, fit_temperature, log_softmax, sample_labelled
 from fairsketch.runtime import checkpointed
@@ -179,7 +179,7 @@ def train_quality_classifier(
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
     marks = marks.where("label IN (0, 1)").distinct().join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    marks = checkpointed(marks.orderBy(F.xxhash64(F.lit(seed), "doc_id", "label")).limit(LABEL_SURPLUS * max_examples))
+    marks = checkpointed(draw_at_most(marks, LABEL_SURPLUS * max_examples, seed))
     examples = texts.join(F.broadcast(marks), "doc_id")
     sample = sample_labelled(examples, "text", "label", max_examples, max_example_bytes, seed)
 

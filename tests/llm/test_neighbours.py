@@ -58,7 +58,8 @@ def test_a_full_search_is_exact_when_one_vector_fills_many_shards(spark):
 
 
 def test_few_candidates_one_dimension_and_repeated_rows(spark):
-    rows = local_frame(spark, [(0, [1.0]), (0, [1.0]), (1, [3.0]), (1, [3.0]), (2, [-1.0])], "vec_id int, embedding array<float>")
+    vectors = [(0, [1.0]), (0, [1.0]), (1, [3.0]), (1, [3.0]), (2, [-1.0])]
+    rows = local_frame(spark, vectors, "vec_id int, embedding array<float>")
     found = build_multi_index(rows).search(rows.where("vec_id = 0"), 10, 20)
     assert_rows(found, [(0, 1, 1, 2.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0)])
 
@@ -67,4 +68,4 @@ def test_the_heap_visits_every_cell_once_by_summed_distance():
     draw = np.random.default_rng(2)
     first, second, query = draw.normal(size=(9, 2)), draw.normal(size=(9, 3)), draw.normal(size=5)
     distances = [np.linalg.norm(np.append(front, back) - query) for front in first for back in second]
-    assert list(Codebooks(first, second).traverse(query)) == np.argsort(distances).tolist()
+    assert [cell for _, cell in Codebooks(first, second).traverse(query)] == np.argsort(distances).tolist()
