@@ -60,9 +60,9 @@ def _quotas(points: DataFrame, centers: Centers, fairness: float, tolerance: flo
             costs = np.column_stack([sse + n * ((means - center) ** 2).sum(axis=1) for center in centers])
             shares, surcharge = solve_on_cells(costs, n, groups, fairness, tolerance / 10)
             if (shares * costs).sum() <= (1 + tolerance) * bound + 1e-15 * costs.max():
-                amounts = shares * n[:, None]
-                for group in (0, 1):
-                    amounts[groups == group] = round_keeping_sums(amounts[groups == group], (costs / n[:, None])[groups == group])
+                amounts, point_costs = shares * n[:, None], costs / n[:, None]
+                for group in (groups == 0, groups == 1):
+                    amounts[group] = round_keeping_sums(amounts[group], point_costs[group])
                 return list(zip(cells.tolist(), amounts.astype(np.int64).cumsum(axis=1).tolist())), surcharges
             surcharges.append(surcharge)
     raise RuntimeError(f"found no assignment within {tolerance} of the best in {MAX_PASSES} passes")

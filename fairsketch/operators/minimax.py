@@ -37,7 +37,8 @@ class GroupMoments:
     def __init__(self, rows: list):
         clusters, labels, n, means, sse = zip(*sorted(rows))
         numbers = {label: number for number, label in enumerate(dict.fromkeys(labels))}
-        self.clusters, self.groups, self.means = np.array(clusters), np.array([*map(numbers.get, labels)]), np.array(means)
+        self.clusters, self.means = np.array(clusters), np.array(means)
+        self.groups = np.array([numbers[label] for label in labels])
         sizes = np.bincount(self.groups, n)
         self.shares, self.fixed = n / sizes[self.groups], np.bincount(self.groups, sse) / sizes
 
@@ -77,7 +78,8 @@ def train_minimax(
     with training_set(points.where(F.col("grp").isNotNull())) as data:
         for round_no in range(iterations + 1):
             moments = assign(data, centers).groupBy("cluster_idx", "grp").agg(*moment_columns(dim))
-            large = moments.withColumn("size", F.sum("n").over(Window.partitionBy("grp"))).where(f"size >= {min_group_size:d}")
+            sized = moments.withColumn("size", F.sum("n").over(Window.partitionBy("grp")))
+            large = sized.where(F.col("size") >= min_group_size)
             rows = collect_at_most(large.drop("size"), MAX_COORDINATES // dim, "pairs of cluster and group")
             if not rows:
                 return [Round(centers, 0.0, 0)] * (iterations + 1)

@@ -17,7 +17,7 @@ from fairsketch.operators.nearest import assign
 
 
 def with_silhouette(points: DataFrame, centers: Centers) -> DataFrame:
-    """Assign the points and add each one's ``silhouette``. It is 0 for a lone point, and if only one cluster has any."""
+    """Assign the points and add each one's ``silhouette``. It is 0 for a lone point and for a lone cluster."""
     centers = as_centers(centers)
     assigned = assign(points, centers)
     clusters = [tuple(row) for row in assigned.groupBy("cluster_idx").agg(*moment_columns(centers.shape[1])).collect()]

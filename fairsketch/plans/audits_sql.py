@@ -115,7 +115,8 @@ distances AS (
            avg({squared_distance("p.features", "q.features", 16)}) AS mean
     FROM points p LEFT JOIN points q ON p.profile_id != q.profile_id GROUP BY ALL),
 scores AS (
-    SELECT cluster_idx, label, min(mean) FILTER (towards = cluster_idx) AS a, min(mean) FILTER (towards != cluster_idx) AS b,
+    SELECT cluster_idx, label, min(mean) FILTER (towards = cluster_idx) AS a,
+           min(mean) FILTER (towards != cluster_idx) AS b,
            coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS silhouette
     FROM distances GROUP BY profile_id, cluster_idx, label)
 SELECT cluster_idx, label AS grp, count(*) AS n, avg(silhouette) AS mean_silhouette,

@@ -207,8 +207,8 @@ def minimax_label_clustering(
         for round_no, (centers, phi, n_groups) in enumerate(rounds)
         for i, center in enumerate(centers.tolist())
     ]
-    history = local_frame(spark, rows, "round_no int, cluster_idx int, center array<double>, phi double, n_groups bigint")
-    return history.select("round_no", "cluster_idx", coordinates("center"), "phi", "n_groups")
+    schema = "round_no int, cluster_idx int, center array<double>, phi double, n_groups bigint"
+    return local_frame(spark, rows, schema).select("round_no", "cluster_idx", coordinates("center"), "phi", "n_groups")
 
 
 def fair_lloyd_per_fleet(

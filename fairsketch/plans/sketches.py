@@ -144,7 +144,7 @@ def feed_join_size_estimate(
 ) -> DataFrame:
     """How strongly any two feeds overlap, and how skewed each is, by both sketches and exactly."""
     sizes = join_sizes(feed_counts(spark, data_dir), "feed", stored_spec(spark, data_dir, hashes, depth, width))
-    return sizes.withColumns({name: F.col(name).cast("bigint") for name in ("exact_size", "cm_estimate", "cs_estimate")})
+    return sizes.withColumns({name: F.col(name).cast("bigint") for name in sizes.columns[2:]})
 
 
 def seen_item_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -155,7 +155,7 @@ def short_batch_capture(
     interval_ms: int = 50,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Capture all events, in batches of ``interval_ms`` by their senders' clocks, up to ``share`` of the table's rows."""
+    """Capture all events, in batches of ``interval_ms`` by their senders' clocks, up to ``share`` of the rows."""
     output = run_dir(spark, "short_batch_capture", output_dir)
     recorded = events(spark, data_dir).select("batch_id", "sent_at", "item")
     job = ShortBatchCapture(spark, output, _threshold(recorded.count(), share), interval_ms)

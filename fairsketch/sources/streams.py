@@ -52,7 +52,8 @@ class Replay:
         self.table = table
         self.order_by = order_by
         self.min_deliveries = min_deliveries
-        self.delivery_rows = delivery_rows or DELIVERY_ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        self.delivery_rows = delivery_rows or DELIVERY_ROWS_PER_CORE * cores
         require_at_least(1, min_deliveries=min_deliveries, delivery_rows=self.delivery_rows)
         self.inbox = inbox
 

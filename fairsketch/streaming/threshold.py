@@ -48,7 +48,8 @@ class ThresholdJob(StreamJob):
         self.streams = streams
         schema = f"{key_schema(by)}batch_id bigint, batch_time timestamp_ntz, batch_size bigint, stream_length bigint"
         self.keys = [*self.by, "batch_id"]
-        self.ledger = UpsertTable(spark, f"{path}/ledger", f"{schema}, since bigint, last boolean, closed boolean", self.keys)
+        progress = "since bigint, last boolean, closed boolean"
+        self.ledger = UpsertTable(spark, f"{path}/ledger", f"{schema}, {progress}", self.keys)
         self.finished = self.next_version() > 0 and self._all_closed(self.frontier())
 
     def store(self, admitted: DataFrame, version: int) -> None:

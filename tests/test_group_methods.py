@@ -27,7 +27,8 @@ def balanced_lower_bound(distances, in_b):
     for step in np.geomspace(0.2, 1e-4, 3000) * distances.min(axis=1).mean():
         costs = distances - (effects.T @ prices)[group]
         best = max(best, costs.min(axis=1).sum())
-        surplus = effects @ np.array([np.bincount(costs.argmin(axis=1)[group == g], minlength=len(prices.T)) for g in (0, 1)])
+        counts = [np.bincount(costs.argmin(axis=1)[group == g], minlength=len(prices.T)) for g in (0, 1)]
+        surplus = effects @ counts
         squares = 0.9 * squares + 0.1 * surplus**2 + 1e-12
         prices = np.maximum(prices - 10 * step * surplus / np.sqrt(squares), 0)
     return best
@@ -37,7 +38,8 @@ def test_a_balanced_assignment_meets_its_bounds_at_nearly_the_least_cost(spark,
     points, centers = bf.pickups(data_dir).where(lambda row: row["grp"] in ("A", "B")), bf.start(data_dir, "city_next")
     result = audits.balanced_assignment(spark, data_dir)
     chosen = dict(result.select("point_id", "cluster_idx").collect())
-    clusters, distances = np.array([chosen[row["point_id"]] for row in points.rows]), squared_distances(points.x, centers)
+    clusters = np.array([chosen[row["point_id"]] for row in points.rows])
+    distances = squared_distances(points.x, centers)
     costs = distances[np.arange(len(clusters)), clusters]
     columns = zip(points.rows, clusters.tolist(), costs.tolist(), distances.argmin(axis=1).tolist())
     assert_rows(result, [(row["point_id"], row["grp"], *rest) for row, *rest in columns])
@@ -54,7 +56,8 @@ def test_equal_points_part_where_the_balance_needs_it(spark):
 
 @pytest.mark.parametrize("labels", ["", "AAA", "CC"])
 def test_one_group_or_none_stays_with_its_nearest_centres(spark, labels):
-    assigned = assign_balanced(points_frame(spark, [([n], label) for n, label in enumerate(labels)]), [[0], [2]], "point_id")
+    points = points_frame(spark, [([n], label) for n, label in enumerate(labels)])
+    assigned = assign_balanced(points, [[0], [2]], "point_id")
     assert assigned.where("cluster_idx = nearest_idx OR point_id = 1").count() == labels.count("A")
 
 
@@ -81,7 +84,8 @@ def test_minimax_rounds_lower_the_worst_cost_and_the_model_is_stored(spark, data
 
 
 def test_one_minimax_centre_is_that_of_the_smallest_circle_around_the_groups(spark):
-    places = {"a": ([3, 4], 500), "b": ([-5, 0], 5), "": ([3, -4], 50), "inside": ([1, 1], 900), "few": ([90, 0], 4), None: ([9, 9], 9)}
+    places = {"a": ([3, 4], 500), "b": ([-5, 0], 5), "": ([3, -4], 50), "inside": ([1, 1], 900)}
+    places |= {"few": ([90, 0], 4), None: ([9, 9], 9)}
     points = points_frame(spark, [(place, label) for label, (place, count) in places.items() for _ in range(count)])
     last = train_minimax(points, [[2, 2], [1000, 1000]], iterations=1)[-1]
     assert last.n_groups == 4 and 25 <= last.phi <= 25.025 and last.centers[1].tolist() == [1000, 1000]

@@ -157,7 +157,9 @@ def test_report_lines_of_a_recorded_day(spark, awkward_dir):
     assert [float(row.line.split(" = ")[1]) for row in lines] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("width", "by"), [(MAX_ARRAY_COUNTERS // 2, ()), (MAX_ARRAY_COUNTERS // 2 + 1, ()), (9999, ["feed"])])
+@pytest.mark.parametrize(
+    ("width", "by"), [(MAX_ARRAY_COUNTERS // 2, ()), (MAX_ARRAY_COUNTERS // 2 + 1, ()), (9999, ["feed"])]
+)
 def test_every_repeated_request_is_answered(spark, width, by):
     def with_feed(items):
         return items_frame(spark, items).withColumn("feed", F.lit(None).cast("string"))
@@ -179,10 +181,12 @@ def test_join_sizes_exceed_64_bits_and_too_many_streams_are_refused(spark):
 def test_membership_answers_every_request_within_its_size(spark, data_dir):
     seen = {row["item"] for name in ("item_history", "item_events") for row in bf.table(data_dir, name)} - {None}
     answers = sketches.seen_item_membership(spark, data_dir)
-    assert_rows(answers.select("probe_id", "item"), {(r["probe_id"], r["item"]) for r in bf.table(data_dir, "item_probes")})
+    requests = {(row["probe_id"], row["item"]) for row in bf.table(data_dir, "item_probes")}
+    assert_rows(answers.select("probe_id", "item"), requests)
     rows = answers.collect()
     assert all(row.maybe_seen for row in rows if row.item in seen)
-    assert all((row.maybe_seen is None) == (row.item is None) and row.summary_bits <= 16 * len(seen) + 2**15 for row in rows)
+    assert all((row.maybe_seen is None) == (row.item is None) for row in rows)
+    assert all(row.summary_bits <= 16 * len(seen) + 2**15 for row in rows)
     strangers = {row.item: row.maybe_seen for row in rows if row.item is not None and row.item not in seen}
     assert sum(strangers.values()) <= 0.01 * len(strangers) + 2
 

@@ -235,7 +235,7 @@ def test_a_census_stops_within_one_delivery_and_its_work_per_micro_batch_stays_l
 
 
 @pytest.mark.parametrize(("threshold", "admitted"), [(3, 3), (4, 3), (5, 4), (99, 6)])
-def test_short_batches_are_admitted_by_their_time_however_their_rows_arrive(spark, through_a_crash, threshold, admitted):
+def test_short_batches_are_admitted_by_time_however_their_rows_arrive(spark, through_a_crash, threshold, admitted):
     def at(millis):
         return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
@@ -251,7 +251,8 @@ def test_short_batches_are_admitted_by_their_time_however_their_rows_arrive(spar
 
 def test_a_short_batch_capture_can_end_in_its_first_micro_batch(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "batch_id bigint, sent_at timestamp_ntz, item bigint")
-    job = ShortBatchCapture(spark, f"{tmp_path}/job", 1).run(inbox.deliver([(0, LATE, 1), (0, EARLY, 2), (1, EARLY, 3)]))
+    stream = inbox.deliver([(0, LATE, 1), (0, EARLY, 2), (1, EARLY, 3)])
+    job = ShortBatchCapture(spark, f"{tmp_path}/job", 1).run(stream)
     assert job.finished
     assert_rows(job.captured(), [(0, EARLY, 2)])
 
