@@ -85,7 +85,8 @@ class Crf:
         sums = np.append(0, np.cumsum(gain, dtype=np.float64))
         best_run = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
         open_places = np.flatnonzero(best_run + moves[OUTSIDE, BEGIN] + moves[BEGIN:, OUTSIDE].max() - step > -1e-3)
-        stretches = run_offsets(open_places - np.arange(len(open_places)), np.searchsorted(offsets, open_places, "right"))
+        sequences = np.searchsorted(offsets, open_places, "right")
+        stretches = run_offsets(open_places - np.arange(len(open_places)), sequences)
         tags = np.zeros(len(emissions), np.int8)
         tags[open_places] = viterbi(emissions[open_places], stretches, self.transitions)
         return tags

@@ -60,7 +60,9 @@ def _private_shingles(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return holders.where("set_key = last_key").groupBy("set_key").agg(F.count("*").alias("private"))
 
 
-def _classified(docs: DataFrame, doc_id: str, text: str, join: JoinSettings, links: bool, scratch: Scratch) -> DataFrame:
+def _classified(
+    docs: DataFrame, doc_id: str, text: str, join: JoinSettings, links: bool, scratch: Scratch
+) -> DataFrame:
     """Per document: ``doc_id``, ``row_key``, ``n_shingles``, and the same two keys of the ``first`` of its class.
 
     ``n_links`` counts the other documents with the same set and, with ``links``, those with a similar one.
@@ -89,9 +91,12 @@ def _classified(docs: DataFrame, doc_id: str, text: str, join: JoinSettings, lin
     firsts = scratch.store(sets.groupBy("root").agg(F.min("first").alias("linked")), "firsts")
     if links:
         sets = count_partners(sets, join.scheme.percent, join.tile_elements, scratch)
-    linked = sets.join(broadcast_if_few(firsts), "root").selectExpr(*SET, "linked", "partners" if links else "0 partners")
-    classes = equal.join(linked, SET, "left")
-    classes = classes.selectExpr(*SET, "coalesce(linked, first) AS first", "copies - 1 + coalesce(partners, 0) AS links")
+    else:
+        sets = sets.withColumn("partners", F.lit(0))
+    linked = sets.join(broadcast_if_few(firsts), "root").select(*SET, "linked", "partners")
+    classes = equal.join(linked, SET, "left").selectExpr(
+        *SET, "coalesce(linked, first) AS first", "copies - 1 + coalesce(partners, 0) AS links"
+    )
     return members.join(scratch.store(classes, "classes"), SET, "left").select(
         "doc_id",
         "row_key",
@@ -142,6 +147,6 @@ def drop_near_duplicates(
     repeated = contested.where("stays").select(key)
     if not repeated.count():
         return kept
-    whole = F.struct(*(docs[number] for number in range(len(docs.columns))))
-    repeats = keyed.join(broadcast_if_few(repeated), key, "left_semi")
-    return kept.union(repeats.groupBy(key).agg(F.min_by(whole, F.to_json(whole)).alias("row")).select("row.*"))
+    repeats = keyed.select(key, F.struct("*").alias("row")).join(broadcast_if_few(repeated), key, "left_semi")
+    chosen = repeats.groupBy(key).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.union(chosen.select("row.*").drop(key))

@@ -33,7 +33,9 @@ ahead AS (
 stretches AS (
     SELECT doc, place, width, array_to_string(run[1:width], ' ') AS phrase
     FROM ahead JOIN (SELECT DISTINCT width FROM windows) ON len(run) >= width),
-hits AS (SELECT doc, item_id, unnest(range(place, place + width)) AS hit FROM stretches JOIN windows USING (width, phrase)),
+hits AS (
+    SELECT doc, item_id, unnest(range(place, place + width)) AS hit
+    FROM stretches JOIN windows USING (width, phrase)),
 found AS (
     SELECT doc, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS listed
@@ -48,12 +50,13 @@ WITH RECURSIVE docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, {_SPACED_WORDS} AS words FROM documents),
 placed AS (SELECT doc, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc,
-           string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM placed QUALIFY place <= greatest(n - 4, 1)),
 sizes AS (SELECT doc, count(*) AS size FROM shingles GROUP BY doc),
 commons AS (
-    SELECT a.doc AS one, b.doc AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc AS one, b.doc AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT one, other FROM commons JOIN sizes a ON a.doc = one JOIN sizes b ON b.doc = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)),

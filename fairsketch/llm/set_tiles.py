@@ -97,7 +97,9 @@ def links_between_labels(
     return _tiles(members, sets, tile_elements, scratch).applyInArrow(link, "node bigint, root bigint")
 
 
-def similar_copies(members: DataFrame, sets: DataFrame, percent: int, tile_elements: int, scratch: Scratch) -> DataFrame:
+def similar_copies(
+    members: DataFrame, sets: DataFrame, percent: int, tile_elements: int, scratch: Scratch
+) -> DataFrame:
     """Per ``label`` with any, the sum of ``copies`` over the similar sets of other labels, as ``partners``."""
 
     def count(tile: pa.Table) -> pa.Table:

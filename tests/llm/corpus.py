@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from fairsketch.llm.tokenizing import read_tokenizer
 from fairsketch.runtime import local_frame
+from tests.helpers import assert_rows
 
 SYLLABLES = {
     "north": "ka ki ko sk rr ung tz ö".split(),
@@ -55,7 +56,8 @@ def by_id(frame, *columns):
 
 def library_ids(name, texts):
     tokenizer = Tokenizer.from_str(read_tokenizer(name))
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def table_rows(data_dir, name):
@@ -71,11 +73,19 @@ def corpus_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_matches_corpus_sql(frame, data_dir, sql):
+    expected = corpus_sql(data_dir, sql)
+    assert frame.limit(0).toArrow().schema.types == expected.schema.types and frame.columns == expected.column_names
+    assert_rows(frame, [row.values() for row in expected.to_pylist()])
+
+
 def write_odd_corpus(folder, empty=False):
     """Corpus tables with nulls in every column, repeated ids and rows, a very long text and clashing columns."""
     texts = [(prose(n, 40, language), language) for n, language in enumerate(["north", "south"] * 15)]
     texts += [(text, "north") for text in ODD_TEXTS]
-    texts += [(prose(99, 30_000), "north"), texts[0], (texts[1][0] + " la", None), (f"{prose(7, 9)} TOKEN=abcdef12", None)]
+    texts += [(prose(99, 30_000), "north"), texts[0], (texts[1][0] + " la", None)]
+    # This credential is made up for the tests.
+    texts += [(f"{prose(7, 9)} TOKEN=abcdef12", None)]
     rows = [(number, *row) for number, row in enumerate(texts)]
     rows += [rows[2], rows[2], rows[31], (3, prose(77, 30), "north"), (None, *texts[4]), (None, prose(78, 30), None)]
     rows += [(-(2**63), prose(79, 20), "north"), (2**63 - 1, None, None)]

@@ -24,7 +24,8 @@ def fold(doc_id, folds):
 def with_tables(spark, data_dir, folder, **changes):
     """A copy of the documents and labels, with the given changes to their columns."""
     for name in ("documents", "labels"):
-        queries.read_table(spark, data_dir, name).withColumns(changes.get(name, {})).write.parquet(f"{folder}/{name}.parquet")
+        table = queries.read_table(spark, data_dir, name)
+        table.withColumns(changes.get(name, {})).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -36,7 +37,8 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, sample_dir
     assert accuracy > 0.98 and abs(np.mean([row.score for row in held]) - accuracy) < 0.02
 
     spoiled = {"lang": F.when(queries.in_fold(0, 5), "xx").otherwise(F.col("lang")), "source": F.lit("elsewhere")}
-    assert_rows(queries.language_labels(spark, with_tables(spark, sample_dir, tmp_path, documents=spoiled)), rows_of(result))
+    spoiled_dir = with_tables(spark, sample_dir, tmp_path, documents=spoiled)
+    assert_rows(queries.language_labels(spark, spoiled_dir), rows_of(result))
 
 
 def test_languages_of_odd_rows(spark, odd_corpus, empty_corpus):
@@ -78,13 +80,15 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, sample_dir, tmp
         assert np.mean([row.predicted == quality for row in held if row.quality == quality]) > 0.85
 
     spoiled = {"quality": F.when(queries.in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))}
-    assert_rows(queries.quality_scores(spark, with_tables(spark, sample_dir, tmp_path, labels=spoiled)), rows_of(result))
+    spoiled_dir = with_tables(spark, sample_dir, tmp_path, labels=spoiled)
+    assert_rows(queries.quality_scores(spark, spoiled_dir), rows_of(result))
 
 
 def test_quality_of_odd_rows(spark, odd_corpus, empty_corpus):
     result = queries.quality_scores(spark, odd_corpus)
     expected = [(doc["doc_id"], fold(doc["doc_id"], 4) == 2, True) for doc in table_rows(odd_corpus, "documents")]
-    assert_rows(result.selectExpr("doc_id", "held_out", "score BETWEEN 0 AND 1 AND predicted = int(score >= 0.7)"), expected)
+    consistent = "score BETWEEN 0 AND 1 AND predicted = int(score >= 0.7)"
+    assert_rows(result.selectExpr("doc_id", "held_out", consistent), expected)
     assert queries.quality_scores(spark, empty_corpus).count() == 0
 
 

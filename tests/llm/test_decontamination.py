@@ -7,8 +7,8 @@ import pytest
 from fairsketch.llm import queries, queries_sql
 from fairsketch.llm.decontamination import MatchRule, find_benchmark_passages
 from fairsketch.runtime import local_frame
-from tests.helpers import assert_rows, executed_plan
-from tests.llm.corpus import by_id, corpus_sql, docs_frame, prose
+from tests.helpers import executed_plan
+from tests.llm.corpus import assert_matches_corpus_sql, by_id, docs_frame, prose
 
 
 def items_frame(spark, texts):
@@ -35,9 +35,8 @@ def brute_force(text, items, rule):
 
 
 def test_query_matches_sql(spark, corpus_dir):
-    result, expected = queries.benchmark_overlap(spark, corpus_dir), corpus_sql(corpus_dir, queries_sql.BENCHMARK_OVERLAP)
-    assert result.columns == expected.column_names
-    assert_rows(result, [row.values() for row in expected.to_pylist()])
+    result = queries.benchmark_overlap(spark, corpus_dir)
+    assert_matches_corpus_sql(result, corpus_dir, queries_sql.BENCHMARK_OVERLAP)
 
 
 @pytest.mark.parametrize(
@@ -52,7 +51,8 @@ def test_query_matches_sql(spark, corpus_dir):
 def test_matches_equal_brute_force(spark, rule, max_index_bytes):
     # With so few words, chance makes many near matches and windows with repeated shingles.
     draw = random.Random(1)
-    items = [" ".join(draw.choices("abc", k=draw.randint(5, 14))) for _ in range(12)] + ["", "e", "d a", "a a a a a a a"]
+    items = [" ".join(draw.choices("abc", k=draw.randint(5, 14))) for _ in range(12)]
+    items += ["", "e", "d a", "a a a a a a a"]
     texts = [" ".join(draw.choices("abcde", [30, 30, 30, 2, 1], k=draw.randint(0, 40))) for _ in range(200)]
     docs, benchmark = docs_frame(spark, texts), items_frame(spark, items)
     found = find_benchmark_passages(docs, benchmark, rule, max_index_bytes=max_index_bytes)

@@ -19,7 +19,9 @@ from fairsketch.llm.near_duplicates import JoinSettings, drop_near_duplicates, f
 from fairsketch.llm.partenum import PartEnum, shingle_sets
 from fairsketch.runtime import local_frame
 from tests.helpers import assert_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus_sql, docs_frame, prose
+from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, by_id, docs_frame, prose
+
+SCHEMES = [PartEnum(), PartEnum(60, parts=4, tolerance=2, surplus=1), PartEnum(90, parts=2, tolerance=0, surplus=1)]
 
 
 def shingles(text, width):
@@ -61,9 +63,8 @@ def families(seed):
 
 
 def test_query_matches_sql(spark, corpus_dir):
-    result, expected = queries.near_duplicate_classes(spark, corpus_dir), corpus_sql(corpus_dir, queries_sql.NEAR_DUPLICATE_CLASSES)
-    assert result.columns == expected.column_names
-    assert_rows(result, [row.values() for row in expected.to_pylist()])
+    result = queries.near_duplicate_classes(spark, corpus_dir)
+    assert_matches_corpus_sql(result, corpus_dir, queries_sql.NEAR_DUPLICATE_CLASSES)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,8 @@ def test_classes_equal_brute_force(spark, width, scheme, tile_elements):
 
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(200)]
-    texts = [words[:8], words[:9], words[100:111], words[100:113], words[20:84], words[20:99], words[120:183], words[120:199]]
+    texts = [words[:8], words[:9], words[100:111], words[100:113]]
+    texts += [words[20:84], words[20:99], words[120:183], words[120:199]]
     found = find_near_duplicates(docs_frame(spark, list(map(" ".join, texts))))
     assert by_id(found, "component_id") == [0, 0, 2, 3, 4, 4, 6, 7]
 
@@ -99,7 +101,7 @@ def test_set_sizes_of_odd_texts():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 700), st.floats(0, 1), st.sampled_from([PartEnum(), PartEnum(60, 4, 2, 1), PartEnum(90, 2, 0, 1)]))
+@given(st.integers(1, 700), st.floats(0, 1), st.sampled_from(SCHEMES))
 def test_sets_at_the_threshold_share_a_signature(common, share, scheme):
     differences = common * (100 - scheme.percent) // scheme.percent
     core = np.random.default_rng(common).integers(2**64, size=common, dtype=np.uint64)

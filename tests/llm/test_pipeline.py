@@ -13,7 +13,8 @@ from tests.llm.corpus import corpus_sql, library_ids
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path):
     packed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
     docs = read_table(spark, corpus_dir, "documents")
-    known, distinct, clean, masked = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    tables = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES]
+    known, distinct, clean, masked, _ = tables
     assert known.dtypes == distinct.dtypes == clean.dtypes == masked.dtypes == docs.dtypes
 
     lettered = docs.where(r"text RLIKE '\\p{L}'")

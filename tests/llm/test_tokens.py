@@ -21,7 +21,8 @@ from fairsketch.llm.tokenizing import LibraryEncoder, WordwiseEncoder, read_toke
 from tests.helpers import assert_rows, executed_plan
 from tests.llm.corpus import by_id, docs_frame, library_ids, prose, table_rows
 
-FRAGMENTS = [*" \n\t\r\x00\x0b\x1c\x85\xa0 ́.,'!aAsé1Σİ漢", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+CHARACTERS = " \n\t\r\x00\x0b\x1c\x85\xa0\u2003\u0301.,'!aAséÉßЖ1Σİ漢"
+FRAGMENTS = [*CHARACTERS, "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
 
 
@@ -78,7 +79,9 @@ def test_stored_tokens(spark, corpus_dir):
     assert rows == sorted(rows, key=lambda row: (row.doc_id is not None, row.doc_id))
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_a_store_has_its_layout_and_reads_selectively(spark, tmp_path, encoding, stored_as):
     texts = [prose(seed, seed % 90) for seed in range(600)]
     docs, path = docs_frame(spark, texts).repartition(5), str(tmp_path / "store")
