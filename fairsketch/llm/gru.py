@@ -17,57 +17,66 @@ from itertools import pairwise
 
 import numpy as np
 
-from fairsketch.llm.arrays import offsets_of, ranges, row_numbers
+from fairsketch.llm.arrays import offsets_of, row_numbers
 from fairsketch.llm.training import Adam
 
-WINDOW_STEPS = 16
-TRAINING_LANES = 256
-SCORING_LANES = 1024
+LANES = 256
+TRAINING_STEPS = 16
+SCORING_STEPS = 64
 
-# Logits are capped so that their exponentials stay finite in single precision.
-MAX_LOGIT = 60.0
+# Output weights are held to where no logit exceeds this, so exponentials stay finite in single precision.
+MAX_LOGIT = 80.0
+MAX_BIAS = 24.0
 
 
 @dataclass(frozen=True)
 class Window:
-    """Per step and lane: the place of the symbol to predict, -1 past a lane's end, and whether a document goes on."""
+    """Per step and lane: the symbol to predict and the one before it. Either is -1 where there is none."""
 
     places: np.ndarray
-    continued: np.ndarray
+    targets: np.ndarray
+    inputs: np.ndarray
 
 
-def windows(offsets: np.ndarray, max_lanes: int, steps: int) -> Iterator[Window]:
-    """Deal whole documents into lanes of about equal length, and read them. Lanes that end drop off the back."""
-    lengths = np.diff(offsets)
-    loads = [(0, lane) for lane in range(min(max_lanes, len(lengths)))]
-    lanes = np.zeros(len(lengths), np.int64)
+def windows(symbols: np.ndarray, offsets: np.ndarray, lanes: np.ndarray, steps: int) -> Iterator[Window]:
+    """Read documents, given by ``offsets``, in the stretches between the offsets ``lanes``."""
+    targets, inputs = np.append(symbols, np.int32(-1)), np.append(np.int32(-1), symbols)
+    inputs[offsets] = -1
+    longest = np.diff(lanes).max()
+    for first in range(0, longest, steps):
+        places = lanes[:-1] + np.arange(first, min(first + steps, longest))[:, None]
+        places[places >= lanes[1:]] = len(symbols)
+        yield Window(places, targets[places], inputs[places])
+
+
+def _deal_whole(lengths: np.ndarray) -> list[list[int]]:
+    """Whole documents in lanes of about equal length, which is at least that of the longest document."""
+    lanes = [[] for _ in range(min(LANES, -(-lengths.sum() // lengths.max())))]
+    loads = [(0, lane) for lane in range(len(lanes))]
     for doc in np.argsort(-lengths, kind="stable").tolist():
-        load, lanes[doc] = loads[0]
-        heapq.heapreplace(loads, (load + int(lengths[doc]), loads[0][1]))
-    totals = np.bincount(lanes, lengths).astype(np.int64)
-    docs = np.lexsort([lanes, -totals[lanes]])
-    tape, continued = ranges(offsets[docs], lengths[docs]), np.ones(offsets[-1], bool)
-    continued[offsets[:-1]] = False
-    totals = -np.sort(-totals)
-    starts = offsets_of(totals)
-    for first in range(0, totals[0], steps):
-        running = np.count_nonzero(totals > first)
-        step = np.arange(first, min(first + steps, totals[0]))[:, None]
-        places = np.where(step < totals[:running], tape.take(starts[:running] + step, mode="clip"), -1)
-        yield Window(places, continued[places])
-
-
-def _softmax_loss(weights: np.ndarray, states: np.ndarray, targets: np.ndarray, learn: bool) -> tuple:
-    """The log probability of each column's target and, to ``learn``, the gradient of the loss by the logits."""
-    odds = weights @ states
-    np.exp(np.clip(odds, -MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
-    totals, chosen = odds.sum(axis=0), (targets, np.arange(len(targets)))
-    scores = np.log(odds[chosen]) - np.log(totals)
+        load, lane = loads[0]
+        lanes[lane].append(doc)
+        heapq.heapreplace(loads, (load + int(lengths[doc]), lane))
+    return lanes
+
+
+def _softmax(weights: np.ndarray, features: np.ndarray, targets: np.ndarray, learn: bool) -> tuple:
+    """The probability of each row's target and, to ``learn``, the loss's gradient by the logits, a column per row."""
+    odds = weights @ features.T
+    np.exp(odds, out=odds)
+    totals, chosen, flat = odds.sum(axis=0), targets * len(targets) + np.arange(len(targets)), odds.reshape(-1)
     if not learn:
-        return scores, None
+        return np.divide(flat[chosen], totals, dtype=np.float64), None
     odds /= totals
-    odds[chosen] -= 1
-    return scores, odds
+    flat[chosen] -= 1
+    return None, odds
+
+
+def _sigmoid_of_negative(values: np.ndarray) -> None:
+    """Replace each value x by the logistic function of -x."""
+    np.exp(values, out=values)
+    values += 1
+    np.divide(1, values, out=values)
 
 
 class GruModel:
@@ -75,16 +84,15 @@ class GruModel:
 
     def __init__(self, class_offsets: np.ndarray, units: int, vector: np.ndarray | None = None):
         self.class_offsets, self.units = class_offsets, units
-        self.classes = row_numbers(class_offsets).astype(np.int16)
         symbols, classes = class_offsets[-1], len(class_offsets) - 1
-        # The last embedding begins a document. The last column of a softmax's weights is its bias.
-        shapes = [(symbols + 1, units), (3 * units, units), (3 * units, units), (3 * units, 1)]
-        shapes += [(classes, units + 1), (symbols, units + 1)]
+        # Symbol -1 sorts after all classes, and its embedding begins a document. Last columns act as biases.
+        self.classes = np.append(row_numbers(class_offsets), classes).astype(np.int16)
+        shapes = [(symbols + 1, units + 1), (3 * units, units + 1), (3 * units, units), (classes + symbols, units + 1)]
         cuts = offsets_of(np.prod(shapes, axis=1))
         self.vector = np.zeros(cuts[-1], np.float32) if vector is None else vector
         views = [self.vector[first:stop].reshape(shape) for (first, stop), shape in zip(pairwise(cuts), shapes)]
-        self.embeddings, self.input_weights, self.state_weights, self.bias = views[:4]
-        self.class_weights, self.symbol_weights = views[4:]
+        self.embeddings, self.input_weights, self.state_weights, self.output_weights = views
+        self.class_weights, self.symbol_weights = self.output_weights[:classes], self.output_weights[classes:]
 
     def __reduce__(self) -> tuple:
         return GruModel, (self.class_offsets, self.units, self.vector)
@@ -97,123 +105,120 @@ class GruModel:
         """An untrained model, which gives each symbol its share of ``frequencies`` whatever comes before it."""
         model, draw = cls(class_offsets, units), np.random.default_rng(seed)
         model.embeddings[:] = draw.normal(0, 0.1, model.embeddings.shape)
-        for weights in (model.input_weights, model.state_weights):
+        for weights in (model.input_weights[:, :-1], model.state_weights):
             weights[:] = draw.normal(0, 0.5 * units**-0.5, weights.shape)
         # The units start out with memories that range from short to long.
-        model.bias[:units, 0] = np.linspace(-2, 3, units)
+        model.embeddings[:, -1], model.input_weights[:units, -1] = 1, np.linspace(-2, 3, units)
         class_totals = np.add.reduceat(frequencies, class_offsets[:-1])
         model.class_weights[:, -1] = np.log(class_totals / class_totals.sum())
-        model.symbol_weights[:, -1] = np.log(frequencies / class_totals[model.classes])
+        model.symbol_weights[:, -1] = np.log(frequencies / class_totals[model.classes[:-1]])
         return model
 
-    def _recur(self, symbols: np.ndarray, window: Window, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after each step of a window, and what backpropagation needs of the way there."""
+    def _recur(self, window: Window, state: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """The state after each step of a window. ``trace`` gets what backpropagation needs of each step."""
         units = self.units
-        inputs = np.where(window.continued, symbols[window.places - 1], len(self.embeddings) - 1)
-        embedded = self.embeddings.take(inputs, axis=0)
-        # In place, these become the keep gate, the reset gate and the candidate state.
-        gates = self.input_weights @ embedded.transpose(0, 2, 1)
-        gates += self.bias
-        before, states, echoes = np.empty((3, len(gates), units, inputs.shape[1]), gates.dtype)
-        carried = window.continued.astype(gates.dtype)
-        for step, gate in enumerate(gates):
-            previous = np.multiply(state[:, : inputs.shape[1]], carried[step], out=before[step])
-            echo = self.state_weights @ previous
-            sigmoids, candidate, state = gate[: 2 * units], gate[2 * units :], states[step]
-            sigmoids += echo[: 2 * units]
-            sigmoids *= 0.5
-            np.tanh(sigmoids, out=sigmoids)
-            sigmoids *= 0.5
-            sigmoids += 0.5
-            echoes[step] = echo[2 * units :]
-            candidate += sigmoids[units:] * echoes[step]
-            np.tanh(candidate, out=candidate)
-            np.subtract(previous, candidate, out=state)
-            state *= sigmoids[:units]
-            state += candidate
-        return states, (inputs, embedded, gates, before, echoes, carried)
-
-    def _predict(self, symbols: np.ndarray, window: Window, states: np.ndarray, gradient: GruModel | None) -> tuple:
-        """The places and log probabilities of a window's symbols; with a ``gradient`` to fill, also that by state."""
-        places = window.places.ravel()
-        live = np.flatnonzero(places >= 0)
-        live = live[np.argsort(self.classes[symbols[places[live]]], kind="stable")]
-        targets, learn = symbols[places[live]], gradient is not None
-        classes = self.classes[targets]
-        features = np.ones((*window.places.shape, self.units + 1), states.dtype)
+        # Both gates and the candidate's tanh are computed from exponentials, which NumPy does twice as fast.
+        signs = np.repeat(np.array([-1, -1, -2], state.dtype), units)[:, None]
+        input_weights, state_weights = signs * self.input_weights, signs * self.state_weights
+        states = np.empty((len(window.inputs), *state.shape), state.dtype)
+        with np.errstate(over="ignore"):
+            for inputs, carried, after in zip(window.inputs, (window.inputs >= 0).astype(state.dtype), states):
+                embedded, before = self.embeddings.take(inputs, axis=0), state * carried
+                given, echo = input_weights @ embedded.T, state_weights @ before
+                gates, candidate = given[: 2 * units], given[2 * units :]
+                gates += echo[: 2 * units]
+                _sigmoid_of_negative(gates)
+                keep, reset = gates[:units], gates[units:]
+                recalled = reset * echo[2 * units :]
+                candidate += recalled
+                _sigmoid_of_negative(candidate)
+                candidate += candidate
+                candidate -= 1
+                kept = before - candidate
+                kept *= keep
+                state = np.add(candidate, kept, out=after)
+                if trace is not None:
+                    trace.append((embedded, carried, before, keep, reset, recalled, candidate, kept))
+        return states
+
+    def _predict(self, window: Window, states: np.ndarray, gradient: GruModel | None = None) -> np.ndarray:
+        """Per step and lane, the target's probability; or, given a ``gradient`` to fill, the loss's by the state."""
+        classes, learn = self.classes[window.targets.ravel()], gradient is not None
+        order = np.argsort(classes, kind="stable")
+        runs = np.searchsorted(classes[order], np.arange(len(self.class_offsets), dtype=np.int16)).tolist()
+        order = order[: runs[-1]]
+        targets = window.targets.ravel()[order].astype(np.int64)
+        features = np.ones((*window.targets.shape, self.units + 1), states.dtype)
         features[:, :, :-1] = states.transpose(0, 2, 1)
-        features = features.reshape(len(places), -1).take(live, axis=0)
+        features = features.reshape(len(classes), -1).take(order, axis=0)
 
-        scores, errors = _softmax_loss(self.class_weights, features.T, classes, learn)
+        chances, errors = _softmax(self.class_weights, features, classes[order].astype(np.int64), learn)
         if learn:
-            gradient.class_weights[:], pulls = errors @ features, errors.T @ self.class_weights
-        runs = pairwise(np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist())
-        for (first, stop), (low, high) in zip(runs, pairwise(self.class_offsets.tolist())):
+            gradient.class_weights[:], pulls = errors @ features, errors.T @ self.class_weights[:, :-1]
+        for (first, stop), (low, high) in zip(pairwise(runs), pairwise(self.class_offsets.tolist())):
             if stop > first and high - low > 1:
                 weights, own = self.symbol_weights[low:high], features[first:stop]
-                within, errors = _softmax_loss(weights, own.T, targets[first:stop] - low, learn)
-                scores[first:stop] += within
+                within, errors = _softmax(weights, own, targets[first:stop] - low, learn)
                 if learn:
-                    gradient.symbol_weights[low:high] = errors @ own
-                    pulls[first:stop] += errors.T @ weights
-        if not learn:
-            return places[live], scores, None
-        by_state = np.zeros((len(places), self.units), states.dtype)
-        by_state[live] = pulls[:, :-1]
-        return places[live], scores, by_state.reshape(*window.places.shape, -1).transpose(0, 2, 1)
-
-    def backpropagate(self, symbols: np.ndarray, window: Window, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                    np.matmul(errors, own, out=gradient.symbol_weights[low:high])
+                    pulls[first:stop] += errors.T @ weights[:, :-1]
+                else:
+                    chances[first:stop] *= within
+        result = np.zeros((len(classes), self.units), states.dtype) if learn else np.ones(len(classes))
+        result[order] = pulls if learn else chances
+        return result.reshape(*window.targets.shape, *result.shape[1:])
+
+    def backpropagate(self, window: Window, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's negative log-likelihood by ``vector``, and the state that it ends in."""
-        units, gradient = self.units, self.with_vector(np.zeros_like(self.vector))
-        states, (inputs, embedded, gates, before, echoes, carried) = self._recur(symbols, window, state)
-        by_state = self._predict(symbols, window, states, gradient)[2]
-        by_embedding, by_gate, flow = np.empty_like(embedded), np.empty_like(gates[0]), np.zeros_like(states[0])
-        for step in reversed(range(len(gates))):
-            keep, reset, candidate = gates[step].reshape(3, units, -1)
-            flow += by_state[step]
-            kept = flow * keep
-            flow -= kept
-            by_candidate = flow * (1 - candidate * candidate)
-            by_echo = by_candidate * reset
-            by_gate[:units] = flow * keep * (before[step] - candidate)
-            by_gate[units : 2 * units] = by_echo * echoes[step] * (1 - reset)
-            by_gate[2 * units :] = by_candidate
-            gradient.input_weights += by_gate @ embedded[step]
-            gradient.bias += by_gate.sum(axis=1, keepdims=True)
-            np.matmul(by_gate.T, self.input_weights, out=by_embedding[step])
-            by_gate[2 * units :] = by_echo
-            gradient.state_weights += by_gate @ before[step].T
-            flow = (kept + self.state_weights.T @ by_gate) * carried[step]
-        cells = inputs[:, :, None] * units + np.arange(units)
+        units, gradient, trace = self.units, self.with_vector(np.zeros_like(self.vector)), []
+        states = self._recur(window, state, trace)
+        by_state = self._predict(window, states, gradient)
+        by_embedding = np.empty((*window.inputs.shape, units + 1), state.dtype)
+        by_gates, flow = np.empty((3 * units, state.shape[1]), state.dtype), np.zeros_like(state)
+        by_keep, by_reset, by_candidate = by_gates.reshape(3, units, -1)
+        for step in reversed(range(len(trace))):
+            embedded, carried, before, keep, reset, recalled, candidate, kept = trace[step]
+            flow += by_state[step].T
+            passed = flow * keep
+            flow -= passed
+            np.multiply(flow, kept, out=by_keep)
+            np.multiply(flow, 1 - candidate * candidate, out=by_candidate)
+            # What the reset gate recalled still has the factor -2 of the exponential.
+            np.multiply(by_candidate * recalled, 0.5 * (reset - 1), out=by_reset)
+            gradient.input_weights += by_gates @ embedded
+            np.matmul(by_gates.T, self.input_weights, out=by_embedding[step])
+            by_candidate *= reset
+            gradient.state_weights += by_gates @ before.T
+            flow = self.state_weights.T @ by_gates
+            flow += passed
+            flow *= carried
+        cells = window.inputs[:, :, None] * (units + 1) + np.arange(units + 1)
         np.add.at(gradient.embeddings.reshape(-1), cells.ravel(), by_embedding.ravel())
         return gradient.vector, states[-1]
 
     def learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
-        """Train on batches of symbols and document offsets, with a step of Adam per window. Returns the symbols read."""
+        """Train on batches of symbols and document offsets, by a step of Adam per window. Returns the symbols read."""
         adam, seen = Adam([self.vector], rate), 0
-        full_window = TRAINING_LANES * WINDOW_STEPS
-        pending, waiting = np.zeros_like(self.vector), 0
+        limits = np.full(self.output_weights.shape, (MAX_LOGIT - MAX_BIAS) / self.units, self.vector.dtype)
+        limits[:, -1] = MAX_BIAS
         for symbols, offsets in batches:
-            state = np.zeros((self.units, TRAINING_LANES), self.vector.dtype)
-            for window in windows(offsets, TRAINING_LANES, WINDOW_STEPS):
-                gradient, state = self.backpropagate(symbols, window, state)
-                pending += gradient
-                waiting += window.places.size
-                # The thin windows at the end of a very long document share a step.
-                if 2 * waiting >= full_window:
-                    adam.step([pending / full_window])
-                    pending[:], waiting = 0, 0
+            state = np.zeros((self.units, LANES), self.vector.dtype)
+            for window in windows(symbols, offsets, np.arange(LANES + 1) * len(symbols) // LANES, TRAINING_STEPS):
+                gradient, state = self.backpropagate(window, state)
+                adam.step([gradient])
+                np.maximum(np.minimum(self.output_weights, limits), -limits, out=self.output_weights)
             seen += len(symbols)
-        if waiting:
-            adam.step([pending / full_window])
         return seen
 
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray, steps: int = WINDOW_STEPS) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, given all earlier symbols of its document."""
-        result = np.zeros(len(symbols))
-        state = np.zeros((self.units, SCORING_LANES), self.vector.dtype)
-        for window in windows(offsets, SCORING_LANES, steps):
-            states, _ = self._recur(symbols, window, state)
-            places, scores, _ = self._predict(symbols, window, states, None)
-            result[places], state = scores, states[-1]
-        return result
+    def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray, steps: int = SCORING_STEPS) -> np.ndarray:
+        """The natural logarithm of the probability of each document, none of which is empty."""
+        lengths = np.diff(offsets)
+        lanes = _deal_whole(lengths)
+        docs = np.concatenate(lanes)
+        dealt = np.concatenate([symbols[offsets[doc] : offsets[doc + 1]] for doc in docs])
+        starts, logs = offsets_of(lengths[docs]), np.zeros(len(symbols) + 1)
+        state = np.zeros((self.units, len(lanes)), self.vector.dtype)
+        for window in windows(dealt, starts, starts[offsets_of(list(map(len, lanes)))], steps):
+            states = self._recur(window, state)
+            logs[window.places], state = np.log(self._predict(window, states)), states[-1]
+        return np.add.reduceat(logs, starts[:-1])[np.argsort(docs)]

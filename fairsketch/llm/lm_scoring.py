@@ -1,9 +1,9 @@
 """Scoring whole documents with a gated recurrent language model, next to an add-one unigram model.
 
 Texts are lower-cased in A-Z and split at ASCII white space, and every text has one more token for its end.
-Tokens are counted exactly over all training texts. The commonest are symbols of the network. Any other token
-is read as a symbol for its *ending*, and shares that symbol's probability with the other tokens of the ending
-in proportion to their counts plus one; one more share is kept for tokens never seen.
+Tokens are known by 64-bit hashes and counted over all training texts. The commonest are symbols of the network.
+Any other token is read as a symbol for its *ending*, and shares that symbol's probability with the other tokens
+of the ending in proportion to their counts plus one; one more share is kept for tokens never seen.
 
 The network trains on all training texts too. They are dealt into rounds. In a round, each task trains a copy
 on its own texts, and the copies are averaged. The counts stay a table: tasks get those of a bounded number of
@@ -17,8 +17,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,49 +29,42 @@ from fairsketch.llm.texts import Texts, text_chunks
 from fairsketch.runtime import checkpointed, require_at_least, run_dir
 from fairsketch.sources.tables import write_table
 
-# No word is empty, so the empty string can stand for the end of a text.
-END = ""
+# The hash that stands for the end of a text.
+END = 0
 ENDINGS = 256
 
-# Longer tokens are always looked up by a join, which bounds the size of what is sent to the tasks.
-MAX_COMMON_BYTES = 64
-
-BATCH_BYTES = 2**23
+BATCH_BYTES = 2**24
 LEARNING_RATE = 0.01
 
-# Each round of training takes in so many times as many texts as all rounds before it, less one.
+# Each round of training multiplies the number of texts that have been read by this.
 ROUND_GROWTH = 6
 
 
-def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of the texts, each token's number among those, and the offsets of each text's tokens."""
-    parts, counts = [pa.array([END])], []
-    for chunk in text_chunks([texts]):
-        words = Texts.of(chunk).lowered().words()
-        parts.append(words.strings())
-        counts.append(words.counts())
-    numbered, offsets = pc.dictionary_encode(pa.concat_arrays(parts)), offsets_of(np.concatenate(counts))
-    codes = np.insert(numbered.indices.to_numpy()[1:], offsets[1:], 0)
-    return numbered.dictionary, codes, offsets + np.arange(len(offsets))
-
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the ending of every token, and the offsets of each text's tokens.
 
-def endings(tokens: pa.Array) -> np.ndarray:
-    """A hash of the last two bytes of each token, which tell its punctuation and often its language."""
-    batch = Texts.of(tokens)
-    data, ends, lengths = np.frombuffer(b"  " + batch.data, np.uint8), batch.offsets[1:], np.diff(batch.offsets)
-    last_two = (data[ends] * (lengths > 1)).astype(np.uint64) << 8 | data[ends + 1] * (lengths > 0)
-    return (mix(last_two) % ENDINGS).astype(np.int32)
+    An ending is a hash of the last two bytes, which tell a token's punctuation and often its language.
+    """
+    words = Texts.of(texts).lowered().words()
+    data = np.frombuffer(words.data, np.uint8)
+    last_two = data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64) << 8 | data[words.ends - 1]
+    tokens, endings = words.hashes().view(np.int64), (mix(last_two) & (ENDINGS - 1)).astype(np.int32)
+    ends = words.offsets[1:]
+    return np.insert(tokens, ends, END), np.insert(endings, ends, 0), words.offsets + np.arange(len(words.offsets))
 
 
 def count_training_tokens(docs: DataFrame, text: str) -> DataFrame:
-    """Every distinct ``token`` with its ``ending`` and exact ``count``."""
+    """Every distinct ``token`` with its ``ending`` and its ``count``."""
 
-    def counted(chunks: Iterator[pa.Array]) -> Iterator[Sequence]:
-        for texts in chunks:
-            tokens, codes, _ = tokenize(texts)
-            yield tokens, endings(tokens), np.bincount(codes)
+    def counted(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
+        for texts in batches:
+            tokens, endings, _ = map(np.concatenate, zip(*map(tokenize, text_chunks([texts]))))
+            codes, distinct = pd.factorize(tokens, size_hint=len(tokens) // 8)
+            ending = np.empty(len(distinct), np.int32)
+            ending[codes] = endings
+            yield distinct, ending, np.bincount(codes)
 
-    partial = map_texts(docs, text, counted, "token string, ending int, count bigint", BATCH_BYTES)
+    partial = map_texts(docs, text, counted, "token bigint, ending int, count bigint", BATCH_BYTES)
     return partial.groupBy("token").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
 
 
@@ -80,12 +73,12 @@ class Lexicon:
 
     def __init__(self, common: pa.Table, ending_totals: np.ndarray, symbols: int):
         """``common`` has tokens by descending count. ``ending_totals`` sums count plus one over all tokens."""
-        self.tokens = common["token"].combine_chunks().cast(pa.string())
+        self.tokens = pd.Index(common["token"].to_numpy())
         self.counts = np.append(common["count"].to_numpy(), 0)
         self.own = min(symbols, len(common))
         taken = np.bincount(common["ending"].to_numpy()[: self.own], self.counts[: self.own] + 1, ENDINGS)
-        self.ending_shares = ending_totals - taken + 1
-        frequencies = np.append(self.counts[: self.own] + 1, self.ending_shares)
+        # A token has the share of its symbol's probability that its count plus one has of the symbol's frequency.
+        frequencies = np.append(self.counts[: self.own] + 1, ending_totals - taken + 1)
         order = np.argsort(-frequencies, kind="stable")
         self.frequencies, self.symbols = frequencies[order], np.argsort(order).astype(np.int32)
 
@@ -94,12 +87,10 @@ class Lexicon:
         roots = np.sqrt(self.frequencies)
         return run_offsets(((np.cumsum(roots) - roots) / roots.sum() * math.isqrt(len(roots) // 2)).astype(np.int64))
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its symbol; its count if it is common, else 0; and the shares of its symbol if shared, else 0."""
-        places = pc.index_in(tokens, value_set=self.tokens).fill_null(len(self.tokens)).to_numpy()
-        ending, shared = endings(tokens), places >= self.own
-        symbols = self.symbols[np.where(shared, self.own + ending, places)]
-        return symbols, self.counts[places], self.ending_shares[ending] * shared
+    def look_up(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per token: its symbol, and its place among the common tokens or -1."""
+        places = self.tokens.get_indexer(tokens)
+        return self.symbols[np.where((places < 0) | (places >= self.own), self.own + endings, places)], places
 
 
 def _train_round(docs: DataFrame, lexicon: Lexicon, network: GruModel, rate: float) -> GruModel:
@@ -107,8 +98,11 @@ def _train_round(docs: DataFrame, lexicon: Lexicon, network: GruModel, rate: flo
 
     def batches(chunks: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for texts in chunks:
-            tokens, codes, offsets = tokenize(texts)
-            yield lexicon.look_up(tokens)[0][codes], offsets
+            symbols, lengths = [], []
+            for tokens, endings, offsets in map(tokenize, text_chunks([texts])):
+                symbols.append(lexicon.look_up(tokens, endings)[0])
+                lengths.append(np.diff(offsets))
+            yield np.concatenate(symbols), offsets_of(np.concatenate(lengths))
 
     def trained(chunks: Iterator[pa.Array]) -> np.ndarray:
         copy = network.with_vector(network.vector.copy())
@@ -123,20 +117,17 @@ def _partial_scores(docs: DataFrame, lexicon: Lexicon, network: GruModel) -> Dat
     """Add the sums of logarithms to base 10 per text, as if its tokens that are not common, ``rare``, were unseen."""
 
     def scored(texts: pa.Array) -> Sequence:
-        tokens, codes, offsets = tokenize(texts)
-        symbols, counts, shares = lexicon.look_up(tokens)
-        weights = np.log10(counts + 1.0)
-        within_symbol = np.where(shares > 0, weights - np.log10(np.maximum(shares, 1)), 0)
-        model = row_sums(network.log_probabilities(symbols[codes], offsets), offsets) / math.log(10)
-        rare = np.flatnonzero((counts == 0)[codes])
-        return (
-            np.diff(offsets),
-            row_sums(weights[codes], offsets),
-            model + row_sums(within_symbol[codes], offsets),
-            list_array(np.searchsorted(rare, offsets), tokens.take(codes[rare])),
-        )
-
-    return annotate(docs, "text", scored, "n_tokens bigint, weight double, score double, rare array<string>", BATCH_BYTES)
+        weights, frequencies, parts = np.log10(lexicon.counts + 1.0), np.log10(lexicon.frequencies), []
+        for tokens, endings, offsets in map(tokenize, text_chunks([texts])):
+            symbols, places = lexicon.look_up(tokens, endings)
+            sums = [row_sums(values, offsets, float) for values in (weights[places], frequencies[symbols], places < 0)]
+            parts.append((symbols, tokens[places < 0], np.diff(offsets), *sums))
+        symbols, rare, lengths, weight, frequency, n_rare = map(np.concatenate, zip(*parts))
+        score = network.log_likelihoods(symbols, offsets_of(lengths)) / math.log(10) + weight - frequency
+        return lengths, weight, score, list_array(offsets_of(n_rare), rare)
+
+    schema = "n_tokens bigint, weight double, score double, rare array<bigint>"
+    return annotate(docs, "text", scored, schema, BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -212,12 +203,11 @@ def train_language_model(
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The short tokens whose count at most ``limit`` of them reach, by descending count.
+    """The tokens whose count at most ``limit`` tokens reach, by descending count.
 
     The cut is found among the distinct counts, of which N tokens have fewer than the root of 2 N.
     """
-    short = counts.where(F.octet_length("token") <= MAX_COMMON_BYTES)
-    levels = short.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
+    levels = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
     beyond = levels["count"].to_numpy()[np.cumsum(levels["tokens"].to_numpy()) > limit]
-    common = short.where(F.col("count") > int(beyond.max(initial=0))).toArrow()
+    common = counts.where(F.col("count") > int(beyond.max(initial=0))).toArrow()
     return common.sort_by([("count", "descending"), ("token", "ascending")])

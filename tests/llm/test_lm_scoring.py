@@ -1,5 +1,7 @@
 """The recurrent model against a plain restatement and numerical gradients; the unigram scores against SQL."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from fairsketch.llm import queries, queries_sql
 from fairsketch.llm.gru import GruModel, windows
 from fairsketch.llm.lm_scoring import train_language_model
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus import by_id, corpus_sql, docs_frame, prose
+from tests.llm.corpus import assert_matches_corpus_sql, by_id, docs_frame, prose
 
 CLASS_OFFSETS = np.array([0, 1, 3, 7])
 
@@ -23,13 +25,13 @@ def step_by_step(network, symbols):
     """The log probabilities of one document's symbols, by the textbook equations."""
     state, previous, scores = np.zeros(network.units), -1, []
     for symbol in symbols:
-        given = (network.input_weights @ network.embeddings[previous] + network.bias[:, 0]).reshape(3, -1)
+        given = (network.input_weights @ network.embeddings[previous]).reshape(3, -1)
         echo = (network.state_weights @ state).reshape(3, -1)
         keep, reset = 1 / (1 + np.exp(-given[:2] - echo[:2]))
         state = keep * state + (1 - keep) * np.tanh(given[2] + reset * echo[2])
         own = network.classes[symbol]
         classes, words = (np.exp(w @ np.append(state, 1)) for w in (network.class_weights, network.symbol_weights))
-        scores.append(np.log(classes[own] / classes.sum() * words[symbol] / words[network.classes == own].sum()))
+        scores.append(np.log(classes[own] / classes.sum() * words[symbol] / words[network.classes[:-1] == own].sum()))
         previous = symbol
     return scores
 
@@ -38,31 +40,30 @@ def step_by_step(network, symbols):
 def test_state_is_carried_across_windows_but_not_across_documents(network, steps):
     draw = np.random.default_rng(1)
     docs = [draw.integers(7, size=length) for length in [1, 90, 2, 17, *draw.integers(1, 6, size=1100)]]
-    scores = network.log_probabilities(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), steps)
-    np.testing.assert_allclose(scores, np.concatenate([step_by_step(network, doc) for doc in docs]))
+    scores = network.log_likelihoods(np.concatenate(docs), np.cumsum([0, *map(len, docs)]), steps)
+    np.testing.assert_allclose(scores, [sum(step_by_step(network, doc)) for doc in docs])
 
 
-def test_probabilities_of_the_next_symbol_add_up_to_one(network):
-    symbols = np.array([[4, 0, last] for last in range(7)]).ravel()
-    assert np.exp(network.log_probabilities(symbols, np.arange(0, 22, 3))[2::3]).sum() == pytest.approx(1)
+def test_probabilities_of_all_documents_of_one_length_add_up_to_one(network):
+    symbols = np.ravel(list(product(range(7), repeat=3)))
+    assert np.exp(network.log_likelihoods(symbols, np.arange(0, len(symbols) + 1, 3))).sum() == pytest.approx(1)
 
 
 def test_backpropagation_equals_numerical_gradients(network):
     symbols, offsets = np.random.default_rng(2).integers(7, size=17), np.array([0, 6, 9, 10, 17])
-    (window,) = windows(offsets, max_lanes=2, steps=20)
-    gradient, _ = network.backpropagate(symbols, window, np.zeros((3, 2)))
+    (window,) = windows(symbols, offsets, lanes=np.array([0, 9, 17]), steps=20)
+    gradient, _ = network.backpropagate(window, np.zeros((3, 2)))
 
     def loss(change):
-        return -network.with_vector(network.vector + change).log_probabilities(symbols, offsets).sum()
+        return -network.with_vector(network.vector + change).log_likelihoods(symbols, offsets).sum()
 
     numerical = [(loss(change) - loss(-change)) / 2e-6 for change in 1e-6 * np.eye(len(gradient))]
     np.testing.assert_allclose(gradient, numerical, atol=1e-6)
 
 
 def test_counts_and_base_scores_match_sql(spark, corpus_dir):
-    result, expected = queries.text_likelihoods(spark, corpus_dir), corpus_sql(corpus_dir, queries_sql.UNIGRAM_LIKELIHOODS)
-    assert result.columns == [*expected.column_names, "score"]
-    assert_rows(result.drop("score"), [row.values() for row in expected.to_pylist()])
+    result = queries.text_likelihoods(spark, corpus_dir)
+    assert_matches_corpus_sql(result.drop("score"), corpus_dir, queries_sql.UNIGRAM_LIKELIHOODS)
     assert all(-np.inf < row.score < 0 for row in result.collect())
 
 
