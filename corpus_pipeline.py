@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost
 executor costs no more than part of one stage. All stages but the last return the columns of their input.
+
+Texts are read whole, and further columns pass through untouched whatever their names. Null and empty texts go
+in the first stage; a later stage that is given one keeps it. Repeated rows are copies, so one of them stays. Ids
+may be null or repeat: they only decide which document of a class stays. No documents give no sequences.
 """
 
 from __future__ import annotations
