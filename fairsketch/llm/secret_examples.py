@@ -57,9 +57,21 @@ HARMLESS_FORMS = (
     "<word>.<digit 1 3>@<word><digit 1 1>.example.com",
     "https://<word>.example.org/<word>/<word>-<word>?page=<digit 1 3>",
     "/<word>/<word>/<word>_<word>.<lower 2 3>",
+    "./<Word>/_<word><digit 1 1>/<Word>_<WORD><digit 1 1>-<word>.<lower 1 3>",
+    "<word>-<word>-<word>-<word>",
+    "<word><word><word><word><word>",
+    "<WORD><WORD><WORD><WORD>",
+)
+IDENTIFIERS = (
     "<word>_<word>_<word>",
+    "_<word>_<word>",
+    "self._<word>_<word>",
+    "<Word>.__<word>__",
     "get<Word><Word><Word>",
-    "<word><word><word><word><word>",
+    "<WORD><Word><Word><Word>",
+    "<Word><Word><Word><Word><Word><Word>",
+    "<word>.<word><digit 1 2>.<Word><Word>.<word>_<word>",
+    "<WORD>_<WORD><digit 1 3>_<WORD>",
 )
 PLACEHOLDERS = ("null", "None", "true", "****", "${<WORD>}", "{{ <word> }}", "[REDACTED]", "<digit 1 4>")
 
@@ -84,6 +96,7 @@ ASSIGNMENTS = (
 )
 CREDENTIAL_PLACES = ("Authorization: Bearer {value}", "Authorization: Basic {value}", "<word>://<word>:{value}@<word>")
 BARE_PLACES = ("{value}", "{value}", "{value}.", "{value},", '"{value}"', "({value})", "{value}!!")
+CODE_PLACES = ("<word> = {value}", "key = {value}", "{name}({value})", "{name}.{value}", "{name}_{value}")
 
 FIELD = re.compile(r"<(\w+)(?: (\d+) (\d+))?>")
 WORD_CASES = {"word": str.lower, "Word": str.capitalize, "WORD": str.upper}
@@ -121,6 +134,7 @@ class ExampleMaker:
                 (False, ASSIGNMENTS, HARMLESS_NAMES, HARMLESS_FORMS),
                 (False, BARE_PLACES, HARMLESS_NAMES, HARMLESS_FORMS),
                 (False, ASSIGNMENTS, SECRET_NAMES, PLACEHOLDERS),
+                (False, BARE_PLACES + CODE_PLACES, SECRET_NAMES, IDENTIFIERS),
                 (False, ("{name} {value}", "the {name} is {value}", "{name}, {value}"), SECRET_NAMES, ("<word>",)),
                 (False, BARE_PLACES, HARMLESS_NAMES, ("<word>", "<Word>", "<WORD>")),
             ]

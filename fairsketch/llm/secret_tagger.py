@@ -27,10 +27,12 @@ ALPHANUMERIC, EQUALS, KINDS = 1, 6, 10
 BYTE_BITS = bytes(
     (1 << kind) >> 1 for kind in byte_kinds(rb"[a-f]", rb"[g-z]", rb"[A-F]", rb"[G-Z]", rb"\d", rb"[\x80-\xFF]", rb"\S")
 )
-BYTE_CASES = byte_kinds(rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"\d")
-SHAPES = 128
+BYTE_CASES = byte_kinds(rb"[a-z]", rb"[A-Z]", rb"\d")
 
-# Lengths, and changes between lower case, upper case, digits and marks, are graded at these values.
+# Words can be pronounced and keys cannot. Letters beyond ASCII count as vowels, since keys have none.
+VOWELS = byte_kinds(rb"[aeiouAEIOU\x80-\xFF]")
+
+# Lengths, and changes between a-z, A-Z and digits, are graded at these values.
 LENGTH_GRADES = np.searchsorted([2, 4, 6, 8, 12, 16, 20, 24, 32, 37, 48], np.arange(49), "right").astype(np.int32)
 CHANGE_GRADES = np.searchsorted([1, 2, 3, 5, 8, 12, 18], np.arange(19), "right").astype(np.int32)
 LENGTHS, CHANGES = 12, 8
@@ -77,7 +79,8 @@ def _templates(batch: Texts, tokens: Words) -> Iterator[np.ndarray]:
     kind = batch.translated(TOKEN_KINDS)[starts].astype(np.int32)
     shape = np.bitwise_or.reduceat(batch.translated(BYTE_BITS), starts).astype(np.int32)
     cases = batch.translated(BYTE_CASES)
-    changes = np.cumsum(cases != np.roll(cases, 1), dtype=np.int32)
+    cases_before = np.roll(cases, 1)
+    changes = np.cumsum((cases != cases_before) & (cases * cases_before > 0), dtype=np.int32)
     length = LENGTH_GRADES.take(ends - starts, mode="clip")
     attached = (starts == previous(ends)) & (previous(kind) > 0)
     role = kind.copy()
@@ -91,6 +94,8 @@ def _templates(batch: Texts, tokens: Words) -> Iterator[np.ndarray]:
     string_length = LENGTH_GRADES.take(ends[tails] - starts[heads], mode="clip")[string]
     inner_changes = changes[ends - 1] - changes[starts]
     string_changes = CHANGE_GRADES.take(np.add.reduceat(inner_changes, heads), mode="clip")[string]
+    vowels = np.add.reduceat(batch.translated(VOWELS), starts[heads], dtype=np.int64)
+    vowel_tenths = (10 * vowels // (ends[tails] - starts[heads])).astype(np.int32)[string]
     longest = np.maximum.reduceat(length, heads)[string]
     # Whether the token opens its string, closes it, or both.
     place = 2 * opens.astype(np.int32) + ~following(~opens)
@@ -116,6 +121,7 @@ def _templates(batch: Texts, tokens: Words) -> Iterator[np.ndarray]:
     yield string_shape * CHANGES + string_changes
     yield (string_length * CHANGES + string_changes) * 4 + place
     yield string_length * LENGTHS + longest
+    yield vowel_tenths * LENGTHS + string_length
     yield (previous(role) * KINDS + kind) * 2 + attached
     yield (following(role) * KINDS + kind) * 2 + following(attached)
     yield ((previous(string_changes) * KINDS + kind) * 2 + attached) * 2 + (length > 0)
