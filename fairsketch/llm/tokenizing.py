@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fairsketch.llm.arrays import flat_lists, list_array, offsets_of
+from fairsketch.llm.arrays import flat_lists, list_array
 from fairsketch.llm.texts import Texts, byte_kinds, text_chunks
 
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -40,9 +40,8 @@ WORDWISE_NORMALIZERS = (
 SPACE, LINE_SPACE, LETTER, STOP = 1, 2, 3, 4
 SPACING = byte_kinds(rb" ", rb"[\t\n\r]", rb"[A-Za-z]", rb"[.,]", rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 
-# The library takes this many words in one call, each followed by the separator.
-WORDS_PER_CALL = 64
-SEPARATOR = "\x00"
+# Latin and Cyrillic letters that those normalizers treat one by one. Any run of them is a single pre-token.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
 
 
 def read_tokenizer(path: str) -> str:
@@ -73,14 +72,15 @@ def is_wordwise(definition: str) -> bool:
         and not any(step.get("add_prefix_space") for step in [first, *later])
         and all(step in WORDWISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and not any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
+        and not any(re.search(rf"[\s.,]|^[{PLAIN_LETTERS}]+$", token["content"]) for token in settings["added_tokens"])
     )
 
 
 def _cut_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, and the offsets of each text's pieces.
 
-    A piece is a word with the white space before it. A full stop or comma after a letter begins a piece too.
+    A piece is a word with the white space before it. A full stop or comma after a letter begins a piece too,
+    and a lone line break between two words is a piece of its own.
     """
     kinds = texts.translated(SPACING)
     visible, space = kinds >= LETTER, kinds == SPACE
@@ -88,6 +88,7 @@ def _cut_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     edges[:-2] = space[:-1] & visible[1:]
     edges[1:-1] |= visible[:-1] & (space[1:] | (kinds[1:] == LINE_SPACE))
     edges[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == STOP)
+    edges[2:-1] |= visible[:-2] & (kinds[1:-1] == LINE_SPACE) & visible[2:]
     edges[texts.offsets] = True
     cuts = np.flatnonzero(edges)
     return Texts(texts.data, cuts).strings(), np.searchsorted(cuts, texts.offsets)
@@ -126,42 +127,41 @@ class LibraryEncoder:
     def __init__(self, definition: str):
         self.definition = definition
 
-    def _load(self, *special_tokens: str) -> Tokenizer:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.add_special_tokens(list(special_tokens))
         return tokenizer
 
     @cached_property
-    def _plain(self) -> Tokenizer:
-        return self._load()
+    def _spelling(self) -> dict[int, str]:
+        """What the library's normalizer and pre-tokenizer make of each plain letter, and of a space before one."""
+        normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer is not None else str
 
-    @cached_property
-    def _separating(self) -> Tokenizer:
-        return self._load(SEPARATOR)
+        def spelled(word: str) -> str:
+            return self._tokenizer.pre_tokenizer.pre_tokenize_str(normalize(word))[0][0]
+
+        letters = re.findall(f"[{PLAIN_LETTERS}]", "".join(map(chr, range(ord(max(PLAIN_LETTERS)) + 1))))
+        return str.maketrans({letter: spelled(letter) for letter in letters} | {" ": spelled(" a")[:-1]})
 
     def texts(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = _encode(self._plain, texts.to_pylist())
-        return list_array(offsets, ids)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def words(self, words: pa.Array) -> pa.ListArray:
-        """The same as ``texts``, in half the time for short ones. The library's cost per call exceeds that per word."""
-        if pc.any(pc.match_substring(words, SEPARATOR)).as_py():
-            return self.texts(words)
-        groups = list_array(np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)), words)
-        lines = [line + SEPARATOR for line in pc.binary_join(groups, SEPARATOR).to_pylist()]
-        ids, _ = _encode(self._separating, lines)
-        ends = np.flatnonzero(ids == self._separating.token_to_id(SEPARATOR))
-        return list_array(np.append(0, ends - np.arange(len(words))), np.delete(ids, ends))
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-    return np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets
+        """The same as ``texts``, but three times as fast for plain words, which go straight to the library's model."""
+        plain = pc.match_substring_regex(words, f"^ ?[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        lines = pc.binary_join(list_array([0, plain.sum()], words.filter(plain)), "\n")[0].as_py()
+        tokens, offsets = [], [0]
+        for found in map(self._tokenizer.model.tokenize, lines.translate(self._spelling).splitlines()):
+            tokens += found
+            offsets.append(len(tokens))
+        ids = list_array(offsets, np.fromiter(map(attrgetter("id"), tokens), np.int32, len(tokens)))
+        places = np.where(plain, np.cumsum(plain), len(ids) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([ids, self.texts(words.filter(~plain))]).take(places)
 
 
 def document_encoder(tokenizer_path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
