@@ -57,6 +57,8 @@ class ThresholdJob(StreamJob):
         raise NotImplementedError
 
     def commit(self, batch: DataFrame, version: int) -> None:
+        if self.ledger.changes.has(version):
+            return
         numbered = "batch_id" in batch.columns
         if not numbered:
             batch = batch.withColumn("batch_id", F.lit(version).cast("bigint"))

@@ -257,6 +257,13 @@ def test_a_short_batch_capture_can_end_in_its_first_micro_batch(spark, tmp_path)
     assert_rows(job.captured(), [(0, EARLY, 2)])
 
 
+def test_a_short_batch_capture_resumes_after_a_stop_that_spark_did_not_record(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "batch_id bigint, sent_at timestamp_ntz, item bigint")
+    crash_after_commit(ShortBatchCapture(spark, f"{tmp_path}/job", 9), inbox.deliver([(0, EARLY, 1)]))
+    job = ShortBatchCapture(spark, f"{tmp_path}/job", 9).run([]).run(inbox.deliver([(1, LATE, 2)]))
+    assert_rows(job.captured(), [(0, EARLY, 1), (1, LATE, 2)])
+
+
 def test_point_scoring(spark, through_a_crash):
     deliveries = [(1, [1.0], "A")], [(2, [3.0], "A"), (3, [], "B")], [(4, [9.0], None), (5, [8.0], "a")]
     schema = "point_id bigint, features array<double>, grp string"
