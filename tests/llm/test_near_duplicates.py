@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 from itertools import chain, combinations
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +13,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairsketch.llm import queries, queries_sql
+from fairsketch.llm import frames, queries, queries_sql
 from fairsketch.llm.arrays import offsets_of
 from fairsketch.llm.components import connected_components
 from fairsketch.llm.frames import Scratch
 from fairsketch.llm.near_duplicates import JoinSettings, drop_near_duplicates, find_near_duplicates
 from fairsketch.llm.partenum import PartEnum, shingle_sets
-from fairsketch.runtime import local_frame
+from fairsketch.runtime import local_frame, shared_dir
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, by_id, docs_frame, prose
 
@@ -87,7 +89,9 @@ def test_the_threshold_itself_links(spark):
     assert by_id(found, "component_id") == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("limit", [frames.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_one_row_of_each_class_stays(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
     text, other = prose(1, 60), prose(2, 60)
     rows = [(5, text, "b"), (5, text, "a"), (6, text + " x", "c"), (None, text, "d"), (5, other, "e")]
     rows += [(7, None, "f"), (8, "", "g"), (None, prose(3, 9), "h"), (None, prose(3, 9), "i")]
@@ -119,3 +123,11 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark):
     with Scratch(spark) as scratch:
         stars = connected_components(local_frame(spark, edges, "node bigint, root bigint"), scratch)
         assert_rows(stars, [(node, root) for node, root in enumerate(least_reachable(73, edges)) if node != root])
+
+
+def test_work_tables_lie_in_the_shared_folder_and_go_when_their_block_ends(spark):
+    before = spark.conf.get(frames.SHUFFLE_CLEANUP)
+    with Scratch(spark) as scratch:
+        file = Path(urlsplit(scratch.store(spark.range(5), "numbers").inputFiles()[0]).path)
+        assert file.exists() and file.is_relative_to(urlsplit(shared_dir(spark)).path)
+    assert not file.parent.exists() and spark.conf.get(frames.SHUFFLE_CLEANUP) == before
