@@ -8,6 +8,7 @@ stream of tokens. It is written last, so a store that has it is complete.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ from fairsketch.sources.tables import write_table
 
 ENCODINGS = ("dictionary", "delta")
 
+# Unless their number is given, shards hold the ids of at most about this much text.
+SHARD_TEXT_BYTES = 2**27
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -98,6 +102,11 @@ class TokenStore:
         )
 
 
+def _shards_for(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_TEXT_BYTES / cores)
+
+
 def write_tokens(
     docs: DataFrame,
     path: str,
@@ -110,7 +119,7 @@ def write_tokens(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and write a new store at ``path`` in ascending order of ids.
 
-    Texts are shuffled once, into ``shards`` ranges or as many as Spark sees fit, and encoded once.
+    Texts are shuffled once, into ``shards`` ranges or else equally many for each core, and encoded once.
     A null or empty text is just ``end_id``. Null ids come first. Rows with one id are all stored, ordered
     by a hash of their texts. Other columns are ignored. An empty table gives an empty store. A store that
     exists already is never overwritten: that is an error.
@@ -118,7 +127,7 @@ def write_tokens(
     encode = document_encoder(tokenizer_path, end_id)
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*([shards] if shards else []), *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shards or _shards_for(rows), *order).sortWithinPartitions(*order)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0

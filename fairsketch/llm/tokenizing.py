@@ -11,7 +11,6 @@ import os
 import re
 from collections.abc import Callable
 from functools import cached_property
-from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -36,9 +35,21 @@ WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Marks that end a pre-token when they follow a letter.
+STOPS = r'!"#$%&()*,.:;?'
+
 # From LETTER on, a byte begins a character that is white space in no version of Unicode.
-SPACE, LINE_SPACE, LETTER, STOP = 1, 2, 3, 4
-SPACING = byte_kinds(rb" ", rb"[\t\n\r]", rb"[A-Za-z]", rb"[.,]", rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+# LATIN_LEAD and then LATIN_TAIL are the two bytes of a letter from À to ÿ.
+SPACE, LINE_SPACE, LATIN_TAIL, LETTER, STOP, LATIN_LEAD = range(1, 7)
+SPACING = byte_kinds(
+    rb" ",
+    rb"[\t\n\r]",
+    rb"[\x80-\x96\x98-\xB6\xB8-\xBF]",
+    rb"[A-Za-z]",
+    f"[{STOPS}]".encode(),
+    rb"\xC3",
+    rb"[\x21-\x7E\xC4-\xE0\xE4-\xF4]",
+)
 
 # Latin and Cyrillic letters that those normalizers treat one by one. Any run of them is a single pre-token.
 PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
@@ -60,6 +71,7 @@ def _steps(component: dict | None, key: str) -> list[dict]:
 def is_wordwise(definition: str) -> bool:
     """Whether this tokenizer is known to give the same ids for a text as for its words one by one."""
     settings = json.loads(definition)
+    added = settings["added_tokens"]
     first, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     splits_words = (first["type"] == "ByteLevel" and first.get("use_regex", True)) or (
         first["type"] == "Split"
@@ -71,15 +83,15 @@ def is_wordwise(definition: str) -> bool:
         and all(step["type"] == "ByteLevel" for step in later)
         and not any(step.get("add_prefix_space") for step in [first, *later])
         and all(step in WORDWISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and not any(re.search(rf"[\s.,]|^[{PLAIN_LETTERS}]+$", token["content"]) for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.search(rf"[\s{STOPS}]|^[{PLAIN_LETTERS}]+$", token["content"]) for token in added)
     )
 
 
 def _cut_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, and the offsets of each text's pieces.
 
-    A piece is a word with the white space before it. A full stop or comma after a letter begins a piece too,
+    A piece is a word with the white space before it. One of the ``STOPS`` after a letter begins a piece too,
     and a lone line break between two words is a piece of its own.
     """
     kinds = texts.translated(SPACING)
@@ -88,6 +100,7 @@ def _cut_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     edges[:-2] = space[:-1] & visible[1:]
     edges[1:-1] |= visible[:-1] & (space[1:] | (kinds[1:] == LINE_SPACE))
     edges[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == STOP)
+    edges[2:-1] |= (kinds[:-2] == LATIN_LEAD) & (kinds[1:-1] == LATIN_TAIL) & (kinds[2:] == STOP)
     edges[2:-1] |= visible[:-2] & (kinds[1:-1] == LINE_SPACE) & visible[2:]
     edges[texts.offsets] = True
     cuts = np.flatnonzero(edges)
@@ -152,14 +165,11 @@ class LibraryEncoder:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def words(self, words: pa.Array) -> pa.ListArray:
-        """The same as ``texts``, but three times as fast for plain words, which go straight to the library's model."""
+        """The same as ``texts``, but faster for plain words, which go straight to the library's model."""
         plain = pc.match_substring_regex(words, f"^ ?[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
         lines = pc.binary_join(list_array([0, plain.sum()], words.filter(plain)), "\n")[0].as_py()
-        tokens, offsets = [], [0]
-        for found in map(self._tokenizer.model.tokenize, lines.translate(self._spelling).splitlines()):
-            tokens += found
-            offsets.append(len(tokens))
-        ids = list_array(offsets, np.fromiter(map(attrgetter("id"), tokens), np.int32, len(tokens)))
+        found = map(self._tokenizer.model.tokenize, lines.translate(self._spelling).splitlines())
+        ids = pa.array([[token.id for token in tokens] for tokens in found], pa.list_(pa.int32()))
         places = np.where(plain, np.cumsum(plain), len(ids) + np.cumsum(~plain)) - 1
         return pa.concat_arrays([ids, self.texts(words.filter(~plain))]).take(places)
 

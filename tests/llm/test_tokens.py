@@ -21,7 +21,7 @@ from fairsketch.llm.tokenizing import LibraryEncoder, WordwiseEncoder, read_toke
 from tests.helpers import assert_rows, executed_plan
 from tests.llm.corpus import by_id, docs_frame, library_ids, prose, table_rows
 
-CHARACTERS = " \n\t\r\x00\x0b\x1c\x85\xa0\u2003\u0301.,'!aAséÉßЖ1Σİ漢"
+CHARACTERS = " \n\t\r\x00\x0b\x1c\x85\xa0\u2003\u0301.,'!#*×aAséÉßЖ1Σİ漢"
 FRAGMENTS = [*CHARACTERS, "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
 
