@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.arrays import flat_lists, offsets_of
 from fairsketch.llm.frames import broadcast_if_few, draw_at_most, with_fields
-from fairsketch.runtime import checkpointed, local_frame, require_at_least
+from fairsketch.runtime import checkpointed, local_frame, require_at_least, spread
 
 # Codebooks are sized for this many entries per cell, up to a million cells.
 CELL_ENTRIES = 4
@@ -222,7 +222,8 @@ class MultiIndex:
             return pa.array((starts[cells.to_numpy()] + lots.to_numpy() % sizes[cells.to_numpy()]) // shard_entries)
 
         found = F.arrow_udf(routes, "radius double, shards array<bigint>")("vector")
-        routed = checkpointed(with_fields(self._queries(queries, vec_id, vector), found, ["radius", "shards"]))
+        # Queries are few bytes and much work, so they are spread however small they are.
+        routed = checkpointed(with_fields(spread(self._queries(queries, vec_id, vector)), found, ["radius", "shards"]))
         visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
         # A shard that many queries visit is copied, and each copy serves one block of them.
         blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
