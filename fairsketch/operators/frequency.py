@@ -89,25 +89,24 @@ def frequency_cuts(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
 def growth_by_batch(items: DataFrame) -> DataFrame:
     """Per ``batch_id``: its size, its distinct and new items, and the seen set's size and maximum so far.
 
-    An item is new in the lowest batch that holds it, so running figures need one row per batch only.
+    An item is new in the lowest batch that holds it. The items are read once, and each window sees
+    at most one row per batch, however frequent an item is.
     """
-    sizes = histogram(items, ["batch_id"]).groupBy("batch_id").agg(
-        F.sum("freq").alias("batch_size"), F.count("*").alias("n_distinct"), F.max("item").alias("largest_item")
+    new = F.col("batch_id") == F.min("batch_id").over(Window.partitionBy("item"))
+    sizes = histogram(items, ["batch_id"]).withColumn("new", new).groupBy("batch_id").agg(
+        F.sum("freq").alias("batch_size"),
+        F.count("*").alias("n_distinct"),
+        F.count_if("new").alias("n_new"),
+        F.max("item").alias("largest_item"),
     )
-    arrivals = readable(items).groupBy("item").agg(F.min("batch_id").alias("batch_id"))
-    new = arrivals.groupBy("batch_id").agg(F.count("*").alias("n_new"))
     so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sizes.join(new, "batch_id", "left")
-        .fillna({"n_new": 0})
-        .select(
-            "batch_id",
-            "batch_size",
-            "n_distinct",
-            "n_new",
-            F.sum("n_new").over(so_far).alias("n_seen"),
-            F.max("largest_item").over(so_far).alias("largest_item"),
-        )
+    return sizes.select(
+        "batch_id",
+        "batch_size",
+        "n_distinct",
+        "n_new",
+        F.sum("n_new").over(so_far).alias("n_seen"),
+        F.max("largest_item").over(so_far).alias("largest_item"),
     )
 
 

@@ -13,7 +13,7 @@ from fairsketch.operators.sketch_analysis import answers_as_of
 from fairsketch.operators.sketch_spec import COUNT_MIN, SketchSpec
 from fairsketch.operators.sketches import Sketch
 from fairsketch.operators.training import lloyd_step, move_centers
-from fairsketch.plans import audits, point_steps
+from fairsketch.plans import audits, frequencies, point_steps
 from fairsketch.plans.inputs import events, feed_counts, pickups, supplied_centers
 from fairsketch.runtime import cached, checkpointed
 from tests.helpers import executed_plan, shuffled_rows
@@ -85,6 +85,12 @@ def test_top_k_neither_sorts_nor_reshuffles_the_histogram(spark, sample_dir, by)
     assert set(feeding_shuffles(plan)) == {"HashAggregate"}
 
 
+def test_growth_reads_the_items_once_and_shuffles_only_aggregates(spark, sample_dir):
+    plan = executed_plan(frequencies.distinct_growth(spark, sample_dir))
+    assert operators(plan).count("FileScan") == 1 and "Join" not in plan
+    assert set(feeding_shuffles(plan)) == {"HashAggregate"}
+
+
 def test_a_sketch_is_built_from_one_column_and_read_without_a_shuffle(spark, sample_dir):
     sketch = Sketch.of_items(events(spark, sample_dir), SketchSpec.draw(3, 16, seed=1))
     building = executed_plan(sketch.cells)
