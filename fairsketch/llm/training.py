@@ -15,6 +15,9 @@ from fairsketch.runtime import cached, collect_at_most, local_frame, require_at_
 
 MAX_CLASSES = 1000
 
+# A text is very long if it takes more than this share of the bytes that its class may have in a sample.
+VERY_LONG_SHARE = 1 / 16
+
 # Every fifth example of a class is kept out of the fit, to calibrate it.
 CALIBRATION_STRIDE = 5
 TEMPERATURES = np.geomspace(0.02, 20, 241)
@@ -42,6 +45,7 @@ def sample_labelled(rows: DataFrame, text: str, label: str, max_rows: int, max_b
 
     Texts are drawn by hash, so the sample depends neither on partitioning nor on how often a text is copied.
     Rows without a label are passed over, and so is a text that exceeds what is left of its class's allowance.
+    Very long texts have the last turn, so that a few of them cannot leave a class without other examples.
     """
     require_at_least(1, max_rows=max_rows, max_bytes=max_bytes)
     spark = rows.sparkSession
@@ -55,9 +59,9 @@ def sample_labelled(rows: DataFrame, text: str, label: str, max_rows: int, max_b
         drawn = tickets.join(F.broadcast(local_frame(spark, totals.items(), counts.schema)), "label")
         drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= chance).select("draw", "label", "size").collect()
 
-    chosen = []
-    allowance = dict.fromkeys(totals, (quota, max_bytes // max(len(totals), 1)))
-    for draw, name, size in sorted(drawn):
+    chosen, byte_quota = [], max_bytes // max(len(totals), 1)
+    allowance = dict.fromkeys(totals, (quota, byte_quota))
+    for draw, name, size in sorted(drawn, key=lambda ticket: (ticket.size > VERY_LONG_SHARE * byte_quota, ticket.draw)):
         rows_left, bytes_left = allowance[name]
         if rows_left and size <= bytes_left:
             allowance[name] = rows_left - 1, bytes_left - size

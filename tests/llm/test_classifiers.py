@@ -122,3 +122,11 @@ def test_the_temperature_undoes_overconfidence():
     logits = draw.normal(0, 2, (5000, 3))
     labels = (draw.random((5000, 1)) > np.exp(log_softmax(logits)).cumsum(axis=1)).sum(axis=1)
     assert fit_temperature(4 * logits, labels) == pytest.approx(4, rel=0.1)
+
+
+def test_very_long_texts_do_not_crowd_the_others_out_of_a_sample(spark):
+    rows = [(f"short text {n:09d}", "mixed") for n in range(20)]
+    rows += [(f"{n:02d}".ljust(990, "x"), label) for n in range(40) for label in ("mixed", "long")]
+    sample = sample_labelled(local_frame(spark, rows, "text string, label string"), "text", "label", 200, 2000, seed=0)
+    names = [sample.classes[label] for label in sample.labels]
+    assert (names.count("mixed"), names.count("long")) == (20, 1)
