@@ -61,7 +61,7 @@ def sample_labelled(rows: DataFrame, text: str, label: str, max_rows: int, max_b
 
     chosen, byte_quota = [], max_bytes // max(len(totals), 1)
     allowance = dict.fromkeys(totals, (quota, byte_quota))
-    for draw, name, size in sorted(drawn, key=lambda ticket: (ticket.size > VERY_LONG_SHARE * byte_quota, ticket.draw)):
+    for draw, name, size in sorted(drawn, key=lambda row: (row.size > VERY_LONG_SHARE * byte_quota, row.draw)):
         rows_left, bytes_left = allowance[name]
         if rows_left and size <= bytes_left:
             allowance[name] = rows_left - 1, bytes_left - size

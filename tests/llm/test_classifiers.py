@@ -127,6 +127,8 @@ def test_the_temperature_undoes_overconfidence():
 def test_very_long_texts_do_not_crowd_the_others_out_of_a_sample(spark):
     rows = [(f"short text {n:09d}", "mixed") for n in range(20)]
     rows += [(f"{n:02d}".ljust(990, "x"), label) for n in range(40) for label in ("mixed", "long")]
-    sample = sample_labelled(local_frame(spark, rows, "text string, label string"), "text", "label", 200, 2000, seed=0)
-    names = [sample.classes[label] for label in sample.labels]
-    assert (names.count("mixed"), names.count("long")) == (20, 1)
+    labelled = local_frame(spark, rows, "text string, label string")
+    # Some of these seeds draw a very long text first.
+    for seed in range(4):
+        sample = sample_labelled(labelled, "text", "label", max_rows=200, max_bytes=2000, seed=seed)
+        assert Counter(sample.classes[label] for label in sample.labels) == {"mixed": 20, "long": 1}
