@@ -1,7 +1,7 @@
 """The nearest-neighbour join of points to centres: Euclidean, exact, ties to the lowest index.
 
 It is a map step with no shuffle. Small sets become arithmetic in whole-stage generated code.
-That code grows with ``k * dim`` until the JVM no longer compiles it, so larger sets are
+That code grows with ``k`` and ``dim`` until the JVM no longer compiles it, so larger sets are
 searched by matrix products on Arrow batches. Both ways give the same bits, and both refuse
 a row whose features are not as many finite numbers as a centre has.
 """
@@ -21,9 +21,11 @@ from fairsketch.operators import center_search
 from fairsketch.operators.centers import Centers, as_centers
 
 BY_MODEL = ("model",)
-MAX_GENERATED_TERMS = 64
 NOT_A_POINT = "points and centres differ in dimension, or a coordinate is null or not finite"
 
+# The JVM only interprets a method of over 8,000 bytes. The steps around the search need some of them too.
+MAX_GENERATED_BYTES = 7000
+
 # Executors then need only NumPy, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(center_search)
 
@@ -31,7 +33,7 @@ cloudpickle.register_pickle_by_value(center_search)
 def assign(points: DataFrame, centers: Centers, cluster: str = "cluster_idx", cost: str = "sq_dist") -> DataFrame:
     """Add each point's nearest centre and its squared distance to it, under the given names."""
     centers = as_centers(centers)
-    if centers.size > MAX_GENERATED_TERMS:
+    if not _compiles(*centers.shape):
         return _unpacked(points.withColumn("_found", _searched(centers)), cluster, cost)
     with_centers = points.selectExpr("*", _coordinate_rows([centers], len(centers), "_model"))
     return _by_generated_code(with_centers, *centers.shape, cluster, cost).drop("_model")
@@ -46,7 +48,7 @@ def assign_each(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
     if len({centers.shape[1] for centers in models}) != 1:
         raise ValueError("all sets of centres must have the same dimension")
     k, dim = max(len(centers) for centers in models), models[0].shape[1]
-    if k * dim <= MAX_GENERATED_TERMS:
+    if _compiles(k, dim):
         return _by_generated_code(points.selectExpr("*", _coordinate_rows(models, k, "model")), k, dim)
     # The array is built inside the generator. From an array column, Catalyst would infer a filter that searches again.
     searches = {f"_found{model}": _searched(centers) for model, centers in enumerate(models)}
@@ -57,7 +59,7 @@ def assign_each(points: DataFrame, models: Sequence[Centers]) -> DataFrame:
 
 def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:
     """Replace each row's own ``centers``, an array of ``k`` vectors, by ``cluster_idx`` and ``sq_dist``."""
-    if k * dim <= MAX_GENERATED_TERMS:
+    if _compiles(k, dim, from_array=True):
         spelled_out = [f"coalesce(centers[{i}][{j}], 0D) AS _c{i}_{j}" for i in range(k) for j in range(dim)]
         return _by_generated_code(points.selectExpr("* EXCEPT (centers)", *spelled_out), k, dim)
     candidate = f"struct({squared_distance_sql('features', 'c')} AS sq_dist, i AS cluster_idx)"
@@ -65,6 +67,16 @@ def assign_own(points: DataFrame, k: int, dim: int) -> DataFrame:
     return _unpacked(points.selectExpr("* EXCEPT (centers)", f"{closest} AS _found"))
 
 
+def _compiles(k: int, dim: int, from_array: bool = False) -> bool:
+    """Whether the generated search is short enough for the JVM to compile it.
+
+    The bytes are fitted to what ``explain("codegen")`` reports. Centres that are read ``from_array`` take more.
+    """
+    checking_point = 280 * dim
+    per_center = 160 + 240 * dim if from_array else 80 + 90 * dim
+    return checking_point + k * per_center <= MAX_GENERATED_BYTES
+
+
 def _if_point(value: str, dim: int) -> str:
     """SQL for ``value`` if the features are ``dim`` finite numbers, and else for an error. NaN sorts above infinity."""
     magnitudes = ", ".join(f"abs({_coordinate(j)})" for j in range(dim))

@@ -27,7 +27,7 @@ def on_a_grid(rng, count, dim):
     return 1e6 + rng.integers(0, 4, size=(count, dim)) / 10
 
 
-@pytest.mark.parametrize(("k", "dim"), [(1, 1), (5, 2), (32, 2), (33, 2), (4, 16), (40, 5), (1, 100)])
+@pytest.mark.parametrize(("k", "dim"), [(1, 1), (5, 2), (32, 2), (33, 2), (4, 16), (40, 5), (1, 100), (24, 2)])
 def test_every_form_gives_the_bits_of_brute_force(spark, k, dim):
     rng = np.random.default_rng(k)
     places, centers = on_a_grid(rng, 300, dim), on_a_grid(rng, k, dim)
@@ -71,7 +71,7 @@ def test_centres_of_another_dimension_are_refused(spark, k):
         assign(points_frame(spark, [([1, 2, 3], "A")]), np.zeros((k, 2))).collect()
 
 
-@pytest.mark.parametrize("k", [32, 33])
+@pytest.mark.parametrize("k", [10, 24, 32, 33])
 @pytest.mark.parametrize(
     "features",
     [[[None, 1.0]], [[1.0, float("nan")]], [[float("-inf"), 1.0]], [None], [[]], [[1.0], [1.0, 2.0, 3.0]]],

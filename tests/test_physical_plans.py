@@ -2,12 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from fairsketch.operators import per_key
 from fairsketch.operators.audit import cluster_audit
 from fairsketch.operators.fair import fair_step, shared_weight_step
-from fairsketch.operators.nearest import assign, assign_each
+from fairsketch.operators.nearest import assign, assign_each, assign_own
 from fairsketch.operators.ranking import top_k
 from fairsketch.operators.sketch_analysis import answers_as_of
 from fairsketch.operators.sketch_spec import COUNT_MIN, SketchSpec
@@ -37,6 +38,17 @@ def test_assignment_is_a_map_step(spark, sample_dir, center_set, uses_python):
     assert operators(plan).count("ArrowEvalPython") == uses_python
 
 
+@pytest.mark.parametrize(
+    ("k", "dim"), [(10, 2), (24, 2), (32, 2), (16, 1), (39, 1), (64, 1), (8, 6), (4, 16), (1, 13), (1, 18), (1, 64)]
+)
+def test_every_search_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, k, dim):
+    points, centers = pickups(spark, sample_dir), np.random.default_rng(0).normal(size=(k, dim))
+    with_own = points.selectExpr("*", f"array_repeat(features, {k}) AS centers")
+    for found in (assign(points, centers), assign_each(points, [centers[:1], centers]), assign_own(with_own, k, dim)):
+        found.explain("codegen")
+        assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_several_large_sets_share_one_trip_to_python(spark, sample_dir):
     sites = supplied_centers(spark, sample_dir, "city_dense")[:100]
     earlier = assign(pickups(spark, sample_dir), sites, "earlier_idx", "earlier_cost")
