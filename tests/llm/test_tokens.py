@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from fairsketch.llm import queries, tokenizing
+from fairsketch.llm import queries, token_store, tokenizing
 from fairsketch.llm.queries import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER
 from fairsketch.llm.token_counts import ArrayEncoder, MergeTable
 from fairsketch.llm.token_store import Layout, write_tokens
@@ -79,6 +79,26 @@ def test_stored_tokens(spark, corpus_dir):
     assert rows == sorted(rows, key=lambda row: (row.doc_id is not None, row.doc_id))
 
 
+def test_long_documents_are_stored_and_read_back_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def bounded(function):
+        def checked(values, *more):
+            if (values[0] if isinstance(values, list) else values).nbytes > 2**22:
+                raise MemoryError("a batch has over 4 MB")
+            return function(values, *more)
+
+        return checked
+
+    for name in ("text_chunks", "flat_lists"):
+        monkeypatch.setattr(token_store, name, bounded(getattr(token_store, name)))
+    text, count = prose(0, 10_000), 600
+    pq.write_table(pa.table({"doc_id": range(count), "text": [text] * count}), tmp_path / "documents.parquet")
+    ids = np.array([*library_ids(WORD_TOKENIZER, [text])[0], END_ID], "<u4")
+    before = spark.conf.getAll
+    result = queries.stored_tokens(spark, str(tmp_path))
+    assert spark.conf.getAll == before
+    assert_rows(result, [(number, number * len(ids), len(ids), zlib.crc32(ids)) for number in range(count)])
+
+
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
