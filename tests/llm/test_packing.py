@@ -53,6 +53,11 @@ def test_a_plan_holds_exactly_the_pieces_asked_for(counts):
     assert plan.lower_bound <= plan.sequences <= 1.02 * plan.lower_bound + 2
 
 
+def test_the_lower_bound_gives_each_piece_over_half_the_capacity_its_own_sequence():
+    plan = plan_packing(np.array([0, 0, 0, 12, 31, 0, 0, 0]))
+    assert plan.lower_bound == plan.sequences == 31
+
+
 def test_the_program_finds_the_optimum_where_best_fit_does_not():
     # The lengths fill sequences exactly as 51 + 26 + 23 and as 27 + 27 + 23 + 23.
     demand = np.zeros(101, np.int64)
